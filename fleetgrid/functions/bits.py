@@ -1,11 +1,12 @@
 """Bit interleaving as Spark column expressions.
 
 Geohash cells and Z-order keys interleave the bits of two integer
-coordinates. Spark has no bit-deposit function, so spreading uses the usual
-mask-and-shift steps. Each step names its input twice, so callers pass plain
-column references (stage larger inputs into their own column first); the
-expression then stays a few hundred nodes and inside whole-stage codegen.
-Only bitwise operators are used, which never raise overflow errors.
+coordinates. Spark has no bit-deposit function, so the bits are spread as
+binary text: ``bin`` and ``lpad`` give fixed-width binary digits,
+``regexp_replace`` inserts a zero after (or before) every digit, and ``conv``
+reads the result back as a number. Every input is named exactly once, so the
+expression stays small even when Catalyst inlines it into pushed-down filters
+or join conditions, and it runs entirely in the JVM.
 """
 
 from __future__ import annotations
@@ -18,13 +19,6 @@ def _num(n) -> Column:
     return n if isinstance(n, Column) else F.lit(n)
 
 
-def _long(v: int) -> Column:
-    """A BIGINT literal from an unsigned 64-bit pattern."""
-    if v >= 1 << 63:
-        v -= 1 << 64
-    return F.lit(v).cast("bigint")
-
-
 def shl(v: Column, n) -> Column:
     """v << n; n may be an int or a column."""
     return F.call_function("shiftleft", v, _num(n))
@@ -40,34 +34,37 @@ def shru(v: Column, n) -> Column:
     return F.call_function("shiftrightunsigned", v, _num(n))
 
 
-# Masks for spreading 32 bits over the even positions of 64 (and back).
-_SPREAD_STEPS = [
-    (16, 0x0000FFFF0000FFFF),
-    (8, 0x00FF00FF00FF00FF),
-    (4, 0x0F0F0F0F0F0F0F0F),
-    (2, 0x3333333333333333),
-    (1, 0x5555555555555555),
-]
+def binary_digits(v: Column, width: int) -> Column:
+    """The low ``width`` bits of a non-negative value as binary text, zero-padded."""
+    return F.lpad(F.bin(v), width, "0")
+
+
+def from_binary(digits: Column) -> Column:
+    """A BIGINT from up to 64 binary digits (64 digits starting with 1 read as negative)."""
+    return F.conv(digits, 2, -10).cast("bigint")
+
+
+def interleave(hi: Column, lo: Column, width: int = 32) -> Column:
+    """2*width-bit value whose odd bits come from ``hi`` and even bits from ``lo``.
+
+    Both inputs must be in [0, 2^width). The higher bit of each pair is
+    ``hi``'s, so the result's top bit is ``hi``'s top bit.
+    """
+    h = F.regexp_replace(binary_digits(hi, width), "(.)", "$10")
+    low = F.regexp_replace(binary_digits(lo, width), "(.)", "0$1")
+    return from_binary(h).bitwiseOR(from_binary(low))
 
 
-def spread32(v: Column) -> Column:
-    """Move bit i of a 32-bit value to bit 2i of a 64-bit value."""
-    out = v.cast("bigint").bitwiseAND(_long(0xFFFFFFFF))
-    for shift, mask in _SPREAD_STEPS:
-        out = out.bitwiseOR(shl(out, shift)).bitwiseAND(_long(mask))
-    return out
+def pair_digits(code: Column, width: int = 64) -> Column:
+    """The binary text of a ``width``-bit code (two's complement for 64 bits)."""
+    return F.lpad(F.bin(code), width, "0")
 
 
-def compact64(v: Column) -> Column:
-    """Gather the even bits (0, 2, ..., 62) of a 64-bit value into 32 bits."""
-    out = v.bitwiseAND(_long(0x5555555555555555))
-    steps = [(1, 0x3333333333333333), (2, 0x0F0F0F0F0F0F0F0F), (4, 0x00FF00FF00FF00FF),
-             (8, 0x0000FFFF0000FFFF), (16, 0x00000000FFFFFFFF)]
-    for shift, mask in steps:
-        out = out.bitwiseOR(shru(out, shift)).bitwiseAND(_long(mask))
-    return out
+def odd_digits(digits: Column) -> Column:
+    """Every first digit of each pair: the ``hi`` bits of an interleaved code."""
+    return F.regexp_replace(digits, "(.).", "$1")
 
 
-def interleave(hi: Column, lo: Column) -> Column:
-    """64-bit value whose odd bits come from ``hi`` and even bits from ``lo``."""
-    return shl(spread32(hi), 1).bitwiseOR(spread32(lo))
+def even_digits(digits: Column) -> Column:
+    """Every second digit of each pair: the ``lo`` bits of an interleaved code."""
+    return F.regexp_replace(digits, ".(.)", "$1")

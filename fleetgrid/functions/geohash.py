@@ -17,14 +17,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetgrid.functions.bits import compact64, interleave, shl, shr
+from fleetgrid.functions.bits import even_digits, interleave, odd_digits, shl
 from fleetgrid.functions.coords import is_finite, valid_lat, wrap_lon
 from fleetgrid.functions.stages import staged, temp_name
 
 # The geohash base-32 alphabet: digits, then lower-case letters without a, i, l, o.
 ALPHABET = "0123456789bcdefghjkmnpqrstuvwxyz"
-# Spark's own base-32 digits, used to read a cell with conv().
-_CONV_DIGITS = "0123456789abcdefghijklmnopqrstuv"
+# Spark's own base-32 digits as conv() writes them, and as it reads them.
+_CONV_OUT = "0123456789ABCDEFGHIJKLMNOPQRSTUV"
+_CONV_IN = "0123456789abcdefghijklmnopqrstuv"
 MAX_LEN = 12
 VALID_CELL_PATTERN = "^[0-9b-hjkmnp-z]{1,12}$"
 
@@ -34,14 +35,13 @@ SELF_POS = 8
 
 
 def code_to_text(code60: Column) -> Column:
-    """Twelve characters from a 60-bit interleaved code (pass a column reference)."""
-    alphabet = F.lit(ALPHABET)
-    chars = [
-        F.substr(alphabet, (shr(code60, 55 - 5 * k).bitwiseAND(F.lit(31).cast("bigint")) + 1).cast("int"),
-                 F.lit(1))
-        for k in range(MAX_LEN)
-    ]
-    return F.concat(*chars)
+    """Twelve characters from a 60-bit interleaved code."""
+    return F.translate(F.lpad(F.conv(code60, 10, 32), MAX_LEN, "0"), _CONV_OUT, ALPHABET)
+
+
+def xy_to_cell(x30: Column, y30: Column) -> Column:
+    """The length-12 cell of 30-bit grid coordinates (longitude x, latitude y)."""
+    return code_to_text(interleave(x30, y30, 30))
 
 
 def with_cell12(df: DataFrame, lat: str, lon: str, out: str = "cell12") -> DataFrame:
@@ -49,16 +49,15 @@ def with_cell12(df: DataFrame, lat: str, lon: str, out: str = "cell12") -> DataF
 
     Cells of any shorter length are ``prefix(out, p)``.
     """
-    w, x, y, code = (temp_name(n) for n in ("w", "x", "y", "code"))
+    w = temp_name("w")
     top = (1 << 30) - 1
+    x = F.least(F.floor(F.col(w) / F.lit(180.0) * F.lit(float(1 << 29))) + F.lit(1 << 29), F.lit(top))
+    y = F.least(F.floor(F.col(lat) / F.lit(90.0) * F.lit(float(1 << 29))) + F.lit(1 << 29), F.lit(top))
     return staged(
         df,
         {w: F.when(valid_lat(F.col(lat)) & is_finite(F.col(lon)), wrap_lon(F.col(lon)))},
-        {x: F.least(F.floor(F.col(w) / F.lit(180.0) * F.lit(float(1 << 29))) + F.lit(1 << 29), F.lit(top)),
-         y: F.least(F.floor(F.col(lat) / F.lit(90.0) * F.lit(float(1 << 29))) + F.lit(1 << 29), F.lit(top))},
-        {code: interleave(F.col(x).cast("bigint"), F.col(y).cast("bigint"))},
-        {out: F.when(F.col(w).isNotNull(), code_to_text(F.col(code)))},
-        drop=[w, x, y, code],
+        {out: F.when(F.col(w).isNotNull(), xy_to_cell(x, y))},
+        drop=[w],
     )
 
 
@@ -73,8 +72,7 @@ def prefix(cell12: Column, length: int | Column) -> Column:
 
 def is_valid(cell: Column) -> Column:
     """True for a cell of 1-12 characters, all from the alphabet (case matters)."""
-    return (cell.isNotNull() & (F.length(cell) >= 1) & (F.length(cell) <= MAX_LEN)
-            & cell.rlike(VALID_CELL_PATTERN))
+    return F.coalesce(cell.rlike(VALID_CELL_PATTERN) & (F.length(cell) <= MAX_LEN), F.lit(False))
 
 
 def validation_reason(cell: Column) -> Column:
@@ -90,19 +88,19 @@ def with_xy(df: DataFrame, cell: str, out: str = "xy") -> DataFrame:
 
     NULL for an invalid cell.
     """
-    code = temp_name("code")
+    digits = temp_name("digits")
     p = F.length(F.col(cell))
-    raw = F.conv(F.translate(F.col(cell), ALPHABET, _CONV_DIGITS), 32, 10).cast("bigint")
+    raw = F.lpad(F.conv(F.translate(F.col(cell), ALPHABET, _CONV_IN), 32, 2), p * 5, "0")
     nx = F.floor((p * 5 + 1) / 2).cast("int")
     ny = F.floor(p * 5 / 2).cast("int")
     return staged(
         df,
-        {code: F.when(is_valid(F.col(cell)), shl(raw, F.lit(60) - p * 5))},
-        {out: F.when(F.col(code).isNotNull(), F.struct(
-            shr(compact64(shr(F.col(code), 1)), F.lit(30) - nx).alias("x"),
-            shr(compact64(F.col(code)), F.lit(30) - ny).alias("y"),
+        {digits: F.when(is_valid(F.col(cell)), F.rpad(raw, 60, "0"))},
+        {out: F.when(F.col(digits).isNotNull(), F.struct(
+            F.conv(F.substr(odd_digits(F.col(digits)), F.lit(1), nx), 2, 10).cast("bigint").alias("x"),
+            F.conv(F.substr(even_digits(F.col(digits)), F.lit(1), ny), 2, 10).cast("bigint").alias("y"),
             nx.alias("nx"), ny.alias("ny")))},
-        drop=[code],
+        drop=[digits],
     )
 
 
@@ -142,20 +140,14 @@ def with_neighbors(df: DataFrame, cell: str, out: str = "neighbors",
     g = F.col(xy)
     cols = shl(F.lit(1).cast("bigint"), g["nx"])
     rows = shl(F.lit(1).cast("bigint"), g["ny"])
-    moved, codes = {}, {}
+    length = F.length(F.col(cell))
+    items = []
     for i, (dx, dy) in enumerate(NEIGHBOR_OFFSETS):
         x2 = F.pmod(g["x"] + F.lit(dx), cols)
         y2 = g["y"] + F.lit(dy)
+        member = F.substr(xy_to_cell(shl(x2, F.lit(30) - g["nx"]), shl(y2, F.lit(30) - g["ny"])), F.lit(1), length)
         ok = g.isNotNull() & (y2 >= 0) & (y2 < rows)
-        moved[f"{xy}_x{i}"] = F.when(ok, shl(x2, F.lit(30) - g["nx"]))
-        moved[f"{xy}_y{i}"] = F.when(ok, shl(y2, F.lit(30) - g["ny"]))
-        codes[f"{xy}_{i}"] = interleave(F.col(f"{xy}_x{i}"), F.col(f"{xy}_y{i}"))
-    length = F.length(F.col(cell))
-    items = [F.struct(F.lit(i).alias("pos"),
-                      F.when(F.col(name).isNotNull(),
-                             F.substr(code_to_text(F.col(name)), F.lit(1), length)).alias("member"))
-             for i, name in enumerate(codes)]
+        items.append(F.struct(F.lit(i).alias("pos"), F.when(ok, member).alias("member")))
     if include_self:
         items.append(F.struct(F.lit(SELF_POS).alias("pos"), F.when(g.isNotNull(), F.col(cell)).alias("member")))
-    return staged(df, moved, codes, {out: F.filter(F.array(*items), lambda s: s["member"].isNotNull())},
-                  drop=[xy, *moved, *codes])
+    return staged(df, {out: F.filter(F.array(*items), lambda s: s["member"].isNotNull())}, drop=[xy])

@@ -13,6 +13,7 @@ from __future__ import annotations
 import itertools
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 _counter = itertools.count()
 
@@ -22,9 +23,25 @@ def temp_name(label: str) -> str:
 
 
 def staged(df: DataFrame, *stages: dict[str, Column], drop: list[str] | None = None) -> DataFrame:
-    """Add each stage's columns in its own projection, then drop ``drop``."""
+    """Add each stage's columns in its own projection, drop ``drop``, fence the last stage."""
     for stage in stages:
         df = df.withColumns(stage)
     if drop:
         df = df.drop(*drop)
-    return df
+    return fence(df, list(stages[-1])) if stages else df
+
+
+def fence(df: DataFrame, names: list[str]) -> DataFrame:
+    """Pass the computed columns ``names`` through a one-row ``inline``.
+
+    Catalyst pushes filters below projections by substituting the column's
+    defining expression, which would evaluate an expensive column (a JSON
+    parse, a grid code) once in the filter and again in the projection.
+    Predicates on generator output stay above the generator, so after the
+    fence every filter reads the computed value. Predicates on the other
+    columns still move down to the scan.
+    """
+    order = df.columns
+    others = [c for c in order if c not in names]
+    packed = F.array(F.struct(*[F.col(n) for n in names]))
+    return df.select(*others, F.inline(packed)).select(*order)

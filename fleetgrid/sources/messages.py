@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fleetgrid.functions.coords import is_finite, valid_lat, wrap_lon
+from fleetgrid.functions.stages import fence
 from fleetgrid.functions.text import to_double, to_int, to_timestamp_utc
 
 WIRE_KEYS = ("id", "route_tag", "direction_tag", "latitude", "longitude", "seconds_since_report",
@@ -40,6 +41,9 @@ WIRE_SCHEMA = T.StructType(
 PING_COLUMNS = ("msg_id", "agency", "vehicle_id", "route_tag", "direction_tag", "lat", "lon",
                 "heading", "seconds_since_report", "predictable", "leading_vehicle_id", "observed_at")
 
+_PARSED = ("agency", "vehicle_id", "is_object", "has_keys", "route_tag", "direction_tag", "lat", "lon_raw",
+           "heading", "seconds_since_report", "predictable", "leading_vehicle_id", "observed_at", "reason")
+
 REASONS = ("not_json", "bad_time", "bad_latitude", "bad_longitude", "bad_heading")
 
 
@@ -84,7 +88,8 @@ def with_parsed(messages: DataFrame, value: str = "value") -> DataFrame:
                    .when(~is_finite(lon), F.lit("bad_longitude"))
                    .when(heading.isNull(), F.lit("bad_heading"))),
     }).drop(j)
-    return df.withColumn("lon", F.when(F.col("reason").isNull(), wrap_lon(F.col("lon_raw"))))
+    df = fence(df, list(_PARSED))
+    return fence(df.withColumn("lon", F.when(F.col("reason").isNull(), wrap_lon(F.col("lon_raw")))), ["lon"])
 
 
 def pings(messages: DataFrame) -> DataFrame:
