@@ -134,3 +134,62 @@ def stationary_vehicle_hours(spark: SparkSession, data_dir: str, min_pings: int
     return (g.where((F.col("pings") >= min_pings) & (F.col("lat") == F.col("lat_max"))
                     & (F.col("lon") == F.col("lon_max")))
             .select("agency", "vehicle_id", "hour", "pings", "lat", "lon"))
+
+
+# DuckDB statement of the ping rules over a ``feed_messages`` view, used to
+# check ``pings_from_messages`` (times are naive UTC there).
+PINGS_FROM_MESSAGES_SQL = r"""
+WITH m AS (
+  SELECT msg_id, value,
+         json_valid(value) AND json_type(value) = 'OBJECT' AS is_object
+  FROM feed_messages
+), f AS (
+  SELECT msg_id,
+    CASE WHEN is_object THEN json_type(value, '$.latitude') END AS lat_t,
+    CASE WHEN is_object THEN json_extract_string(value, '$.latitude') END AS lat_s,
+    CASE WHEN is_object THEN json_type(value, '$.longitude') END AS lon_t,
+    CASE WHEN is_object THEN json_extract_string(value, '$.longitude') END AS lon_s,
+    CASE WHEN is_object THEN json_type(value, '$.heading') END AS hd_t,
+    CASE WHEN is_object THEN json_extract_string(value, '$.heading') END AS hd_s,
+    CASE WHEN is_object THEN json_type(value, '$.seconds_since_report') END AS ssr_t,
+    CASE WHEN is_object THEN json_extract_string(value, '$.seconds_since_report') END AS ssr_s,
+    CASE WHEN is_object THEN json_extract_string(value, '$.timestamp') END AS ts_s,
+    CASE WHEN is_object THEN json_type(value, '$.timestamp') END AS ts_t,
+    CASE WHEN is_object THEN json_extract_string(value, '$.a_tag') END AS agency,
+    CASE WHEN is_object THEN json_extract_string(value, '$.id') END AS vehicle_id,
+    CASE WHEN is_object THEN json_extract_string(value, '$.route_tag') END AS route_tag,
+    CASE WHEN is_object THEN json_extract_string(value, '$.direction_tag') END AS direction_tag,
+    CASE WHEN is_object THEN json_extract_string(value, '$.leading_vehicle_id') END AS leading_vehicle_id,
+    CASE WHEN is_object THEN json_type(value, '$.predictable') = 'BOOLEAN'
+         AND json_extract(value, '$.predictable')::VARCHAR = 'true' ELSE false END AS predictable,
+    is_object
+  FROM m
+), n AS (
+  SELECT *,
+    CASE WHEN lat_t IN ('DOUBLE', 'BIGINT', 'UBIGINT') THEN TRY_CAST(lat_s AS DOUBLE)
+         WHEN lat_t = 'VARCHAR' AND regexp_full_match(lat_s, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
+         THEN TRY_CAST(lat_s AS DOUBLE) END AS lat,
+    CASE WHEN lon_t IN ('DOUBLE', 'BIGINT', 'UBIGINT') THEN TRY_CAST(lon_s AS DOUBLE)
+         WHEN lon_t = 'VARCHAR' AND regexp_full_match(lon_s, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
+         THEN TRY_CAST(lon_s AS DOUBLE) END AS lon_raw,
+    CASE WHEN hd_t IN ('DOUBLE', 'BIGINT', 'UBIGINT') THEN TRY_CAST(hd_s AS DOUBLE)
+         WHEN hd_t = 'VARCHAR' AND regexp_full_match(hd_s, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
+         THEN TRY_CAST(hd_s AS DOUBLE) END AS heading,
+    CASE WHEN ssr_t IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(ssr_s AS INTEGER)
+         WHEN ssr_t = 'VARCHAR' AND regexp_full_match(ssr_s, '[+-]?[0-9]+') THEN TRY_CAST(ssr_s AS INTEGER)
+    END AS seconds_since_report,
+    CASE WHEN ts_t = 'VARCHAR'
+          AND regexp_full_match(ts_s, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?')
+         THEN TRY_CAST(ts_s AS TIMESTAMP) END AS observed_at
+  FROM f
+)
+SELECT msg_id, agency, vehicle_id, route_tag, direction_tag, lat,
+       CASE WHEN lon_raw >= -180 AND lon_raw < 180 THEN lon_raw
+            ELSE lon_raw - 360 * floor((lon_raw + 180) / 360) END AS lon,
+       heading, seconds_since_report, predictable, leading_vehicle_id, observed_at
+FROM n
+WHERE is_object AND observed_at IS NOT NULL
+  AND lat IS NOT NULL AND isfinite(lat) AND lat >= -90 AND lat < 90
+  AND lon_raw IS NOT NULL AND isfinite(lon_raw)
+  AND heading IS NOT NULL
+"""
