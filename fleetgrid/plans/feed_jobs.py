@@ -136,15 +136,16 @@ def stationary_vehicle_hours(spark: SparkSession, data_dir: str, min_pings: int
             .select("agency", "vehicle_id", "hour", "pings", "lat", "lon"))
 
 
-# DuckDB statement of the ping rules over a ``feed_messages`` view, used to
-# check ``pings_from_messages`` (times are naive UTC there).
-PINGS_FROM_MESSAGES_SQL = r"""
+# DuckDB statements of the feed jobs, used as independent checks in tests.
+# Every feed_messages row with its typed fields and the first reason it is
+# not a ping (NULL for a ping); times are naive UTC there.
+CLASSIFIED_MESSAGES_SQL = r"""
 WITH m AS (
-  SELECT msg_id, value,
-         json_valid(value) AND json_type(value) = 'OBJECT' AS is_object
+  SELECT msg_id, published_at, value,
+         CASE WHEN json_valid(value) THEN json_type(value) = 'OBJECT' ELSE false END AS is_object
   FROM feed_messages
 ), f AS (
-  SELECT msg_id,
+  SELECT msg_id, published_at,
     CASE WHEN is_object THEN json_type(value, '$.latitude') END AS lat_t,
     CASE WHEN is_object THEN json_extract_string(value, '$.latitude') END AS lat_s,
     CASE WHEN is_object THEN json_type(value, '$.longitude') END AS lon_t,
@@ -183,13 +184,94 @@ WITH m AS (
          THEN TRY_CAST(ts_s AS TIMESTAMP) END AS observed_at
   FROM f
 )
-SELECT msg_id, agency, vehicle_id, route_tag, direction_tag, lat,
+SELECT msg_id, published_at, agency, vehicle_id, route_tag, direction_tag, lat,
        CASE WHEN lon_raw >= -180 AND lon_raw < 180 THEN lon_raw
             ELSE lon_raw - 360 * floor((lon_raw + 180) / 360) END AS lon,
-       heading, seconds_since_report, predictable, leading_vehicle_id, observed_at
+       heading, seconds_since_report, predictable, leading_vehicle_id, observed_at,
+       CASE WHEN NOT is_object THEN 'not_json'
+            WHEN observed_at IS NULL THEN 'bad_time'
+            WHEN lat IS NULL OR NOT isfinite(lat) OR lat < -90 OR lat >= 90 THEN 'bad_latitude'
+            WHEN lon_raw IS NULL OR NOT isfinite(lon_raw) THEN 'bad_longitude'
+            WHEN heading IS NULL THEN 'bad_heading' END AS reason
 FROM n
-WHERE is_object AND observed_at IS NOT NULL
-  AND lat IS NOT NULL AND isfinite(lat) AND lat >= -90 AND lat < 90
-  AND lon_raw IS NOT NULL AND isfinite(lon_raw)
-  AND heading IS NOT NULL
+"""
+
+# The typed pings: classified messages without a reason.
+PINGS_SQL_CTE = f"pings AS (SELECT * FROM ({CLASSIFIED_MESSAGES_SQL}) WHERE reason IS NULL)"
+
+PINGS_FROM_MESSAGES_SQL = f"""
+WITH {PINGS_SQL_CTE}
+SELECT msg_id, agency, vehicle_id, route_tag, direction_tag, lat, lon, heading, seconds_since_report,
+       predictable, leading_vehicle_id, observed_at
+FROM pings
+"""
+
+MESSAGE_QUARANTINE_SQL = f"""
+SELECT msg_id, reason FROM ({CLASSIFIED_MESSAGES_SQL}) WHERE reason IS NOT NULL
+"""
+
+REJECT_REASON_SUMMARY_SQL = f"""
+WITH c AS (SELECT date_trunc('hour', published_at) AS hour, reason FROM ({CLASSIFIED_MESSAGES_SQL})),
+published AS (SELECT hour, count(*) AS published FROM c GROUP BY hour)
+SELECT hour, reason, count(*) AS rejected, any_value(published) AS published
+FROM c JOIN published USING (hour)
+WHERE reason IS NOT NULL
+GROUP BY hour, reason
+"""
+
+DUPLICATE_MESSAGES_SQL = """
+SELECT min(msg_id) AS first_msg_id, count(*) AS copies, min(published_at) AS first_published_at,
+       max(published_at) AS last_published_at
+FROM feed_messages GROUP BY value HAVING count(*) >= 2
+"""
+
+POLLED_AGENCY_PINGS_SQL = f"""
+WITH {PINGS_SQL_CTE}
+SELECT msg_id, agency FROM pings
+WHERE agency IN (SELECT agency_tag FROM agencies WHERE polled)
+"""
+
+TIME_RANGE_FILTER_SQL = f"""
+WITH {PINGS_SQL_CTE}
+SELECT msg_id, observed_at FROM pings
+WHERE observed_at >= TIMESTAMP '2026-03-03 09:00:00' AND observed_at < TIMESTAMP '2026-03-03 10:00:00'
+"""
+
+PREVIOUS_HOUR_SLICE_SQL = f"""
+WITH {PINGS_SQL_CTE}
+SELECT msg_id, TIMESTAMP '2026-03-03 09:00:00' AS window_start, TIMESTAMP '2026-03-03 10:00:00' AS window_end
+FROM pings
+WHERE observed_at >= TIMESTAMP '2026-03-03 09:00:00' AND observed_at < TIMESTAMP '2026-03-03 10:00:00'
+"""
+
+LATE_PING_AUDIT_SQL = f"""
+WITH {PINGS_SQL_CTE}, h AS (SELECT *, date_trunc('hour', observed_at) AS hour FROM pings)
+SELECT hour, count(*) AS pings,
+       count(*) FILTER (WHERE published_at >= hour + INTERVAL 70 MINUTE) AS late_pings,
+       max(CAST(floor((epoch_us(published_at) - epoch_us(observed_at)) / 1e6) AS BIGINT)) AS max_delay_seconds
+FROM h GROUP BY hour
+"""
+
+AGENCY_HOURLY_ACTIVITY_SQL = f"""
+WITH {PINGS_SQL_CTE}
+SELECT agency, date_trunc('hour', observed_at) AS hour, count(*) AS pings,
+       count(DISTINCT vehicle_id) AS vehicles,
+       count(*) FILTER (WHERE seconds_since_report > 120) AS stale_pings
+FROM pings GROUP BY agency, hour
+"""
+
+ROUTE_HOURLY_PINGS_SQL = f"""
+WITH {PINGS_SQL_CTE}
+SELECT agency, route_tag, date_trunc('hour', observed_at) AS hour, count(*) AS pings,
+       count(DISTINCT vehicle_id) AS vehicles
+FROM pings GROUP BY agency, route_tag, hour
+"""
+
+STATIONARY_VEHICLE_HOURS_SQL = f"""
+WITH {PINGS_SQL_CTE}
+SELECT agency, vehicle_id, date_trunc('hour', observed_at) AS hour, count(*) AS pings,
+       min(lat) AS lat, min(lon) AS lon
+FROM pings WHERE vehicle_id IS NOT NULL
+GROUP BY agency, vehicle_id, hour
+HAVING count(*) >= 3 AND count(DISTINCT lat) = 1 AND count(DISTINCT lon) = 1
 """
