@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetgrid.functions import geohash
+from fleetgrid.functions import geohash_sql as gsql
 from fleetgrid.operators import density as dens
 from fleetgrid.operators.common import hour_of, ts_literal
-from fleetgrid.plans.feed_jobs import previous_hour_bounds
+from fleetgrid.plans.feed_jobs import PINGS_SQL_CTE, previous_hour_bounds
 from fleetgrid.session import scratch_path
 from fleetgrid.sources import tables
 from fleetgrid.sources.feed import read_pings
@@ -189,3 +190,83 @@ def heatmap_for_hour(spark: SparkSession, data_dir: str, density_path: str | Non
     return (req.join(dens_rows, tables.DENSITY_PARTITION)
             .select("request_id", "cell", "lat", "lon",
                     (F.col("ping_count") * F.lit(dens.HEAT_SCALE)).cast("bigint").alias("weight")))
+
+
+# DuckDB statements of the density jobs, used as independent checks in tests.
+# ``pings12`` adds each ping's 30-bit grid coordinates (gx, gy) and its
+# length-12 cell; a cell's centre is computed from the coordinates of any
+# ping in it, since all share the same leading bits.
+PINGS12_SQL_CTE = f"""{PINGS_SQL_CTE}, pings12 AS (
+  SELECT *, {gsql.cell12('gx', 'gy')} AS cell12
+  FROM (SELECT *, {gsql.x30('lon')} AS gx, {gsql.y30('lat')} AS gy FROM pings)
+)"""
+
+
+def _counted_cells_sql(bucket: str, where: str, lengths) -> str:
+    """SELECT bucket, cell_len, cell, ping_count, gx, gy over pings12 rows matching ``where``."""
+    parts = " UNION ALL ".join(
+        f"SELECT {bucket} AS bucket, {n} AS cell_len, substr(cell12, 1, {n}) AS cell, gx, gy "
+        f"FROM pings12 WHERE {where}" for n in lengths)
+    return (f"SELECT bucket, cell_len, cell, count(*) AS ping_count, any_value(gx) AS gx, any_value(gy) AS gy "
+            f"FROM ({parts}) GROUP BY bucket, cell_len, cell")
+
+
+def _centre_sql(*names: str) -> str:
+    b = gsql.bounds("gx", "gy", "cell_len")
+    return ", ".join(f"{b[n]} AS {n}" for n in names)
+
+
+def _density_sql(bucket: str, where: str) -> str:
+    return f"""
+WITH {PINGS12_SQL_CTE}, c AS ({_counted_cells_sql(bucket, where, (7, 8))})
+SELECT bucket AS window_start, cell_len, cell, ping_count, {_centre_sql('lat', 'lon', 'lat_err', 'lon_err')}
+FROM c
+"""
+
+
+CELL_COUNTS_SQL = f"""
+WITH {PINGS12_SQL_CTE}
+SELECT substr(cell12, 1, 7) AS cell, count(*) AS ping_count FROM pings12 GROUP BY 1
+"""
+
+MULTI_LENGTH_DENSITY_SQL = _density_sql(
+    "TIMESTAMP '2026-03-02 06:00:00'",
+    "observed_at >= TIMESTAMP '2026-03-02 06:00:00' AND observed_at < TIMESTAMP '2026-03-04 06:00:00'")
+
+DENSITY_BACKFILL_SQL = _density_sql("date_trunc('hour', observed_at)", "true")
+
+HOURLY_DENSITY_JOB_SQL = _density_sql(
+    "TIMESTAMP '2026-03-03 09:00:00'",
+    "observed_at >= TIMESTAMP '2026-03-03 09:00:00' AND observed_at < TIMESTAMP '2026-03-03 10:00:00'")
+
+DENSEST_CELLS_PER_HOUR_SQL = f"""
+WITH {PINGS12_SQL_CTE}, c AS ({_counted_cells_sql("date_trunc('hour', observed_at)", "true", (7,))}),
+ranked AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY bucket ORDER BY ping_count DESC, cell ASC) AS INTEGER) AS rank
+  FROM c
+)
+SELECT bucket AS hour, rank, cell, ping_count, {_centre_sql('lat', 'lon')}
+FROM ranked WHERE rank <= 10
+"""
+
+MULTI_RESOLUTION_HEATMAP_SQL = f"""
+WITH {PINGS12_SQL_CTE}, c AS ({_counted_cells_sql("date_trunc('hour', observed_at)", "true", (5, 6, 7, 8))})
+SELECT bucket AS hour, cell_len, cell, {_centre_sql('lat', 'lon')}, ping_count * 20 AS weight
+FROM c
+"""
+
+HEAVY_HITTER_CELLS_SQL = f"""
+WITH {PINGS12_SQL_CTE}, c AS (SELECT substr(cell12, 1, 8) AS cell, count(*) AS n FROM pings12 GROUP BY 1)
+SELECT cell, n AS count_est FROM c WHERE n >= 0.01 * (SELECT count(*) FROM pings12)
+"""
+
+HEATMAP_FOR_HOUR_SQL = f"""
+WITH {PINGS12_SQL_CTE}, c AS ({_counted_cells_sql("date_trunc('hour', observed_at)", "true", (7,))}),
+req AS (
+  SELECT request_id, try_strptime(datetime_param, '%Y-%m-%d %H:%M:%S') AS h
+  FROM heatmap_requests
+  WHERE regexp_full_match(datetime_param, '[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}} [0-9]{{1,2}}:[0-9]{{1,2}}:[0-9]{{1,2}}')
+)
+SELECT request_id, cell, {_centre_sql('lat', 'lon')}, ping_count * 20 AS weight
+FROM req JOIN c ON c.bucket = req.h
+"""

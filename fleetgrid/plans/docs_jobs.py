@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetgrid.functions import geohash_sql as gsql
 from fleetgrid.sources import location_docs as ld
 from fleetgrid.sources.catalog import read_table
 
@@ -26,3 +27,36 @@ def location_docs_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     Distinct reports that merely share a vehicle and a position stay.
     """
     return ld.typed_docs(ld.first_copies(read_table(spark, data_dir, "location_docs")))
+
+
+# DuckDB statements of the document jobs, used as independent checks in tests.
+LOCATION_DOCS_TYPED_SQL = f"""
+WITH d AS (
+  SELECT *, loc.coordinates[1] AS lat, loc.coordinates[2] AS lon_raw,
+         CASE WHEN regexp_full_match(datetime,
+                   '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}(\\.[0-9]{{1,6}})?')
+              THEN TRY_CAST(datetime AS TIMESTAMP) END AS observed_at
+  FROM location_docs
+  WHERE loc.coordinates IS NOT NULL AND len(loc.coordinates) = 2
+)
+SELECT doc_id, bus_id AS vehicle_id, a_tag AS agency, route_tag, direction_tag, lat,
+       {gsql.wrap_lon('lon_raw')} AS lon, heading, observed_at
+FROM d
+WHERE {gsql.usable('lat', 'lon_raw')} AND observed_at IS NOT NULL
+"""
+
+REPLAYED_LOCATION_DOCS_SQL = """
+SELECT min(doc_id) AS first_doc_id, count(*) AS copies
+FROM location_docs
+GROUP BY bus_id, a_tag, route_tag, direction_tag, loc, heading, datetime
+HAVING count(*) >= 2
+"""
+
+LOCATION_DOCS_DEDUP_SQL = f"""
+WITH typed AS ({LOCATION_DOCS_TYPED_SQL}),
+firsts AS (
+  SELECT min(doc_id) AS doc_id FROM location_docs
+  GROUP BY bus_id, a_tag, route_tag, direction_tag, loc, heading, datetime
+)
+SELECT typed.* FROM typed JOIN firsts USING (doc_id)
+"""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetgrid.functions import geohash
+from fleetgrid.functions import geohash_sql as gsql
 from fleetgrid.operators.common import (distinct_vehicles, hour_of, seconds_between,
                                         ts_literal)
 from fleetgrid.sources import messages
@@ -275,3 +276,10 @@ FROM pings WHERE vehicle_id IS NOT NULL
 GROUP BY agency, vehicle_id, hour
 HAVING count(*) >= 3 AND count(DISTINCT lat) = 1 AND count(DISTINCT lon) = 1
 """
+
+LOCATION_RECORDS_SINGLE_SQL = f"""
+WITH {PINGS_SQL_CTE}
+SELECT msg_id, vehicle_id, route_tag, direction_tag, lat, lon, heading,
+       substr({gsql.cell12(gsql.x30('lon'), gsql.y30('lat'))}, 1, 7) AS geohash, observed_at
+FROM pings
+"""
