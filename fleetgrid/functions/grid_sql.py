@@ -1,4 +1,4 @@
-"""The grid rules as DuckDB SQL text, for independent statements of the grid jobs.
+"""The grid rules (geohash cells, Z-order keys) as DuckDB SQL text, for independent statements of the grid jobs.
 
 The Spark jobs encode cells with column expressions; tests restate each job
 in plain SQL over the same tables and compare the results row by row. These
@@ -99,3 +99,28 @@ def bounds(x_30: str, y_30: str, length: str) -> dict[str, str]:
         "lat": f"({south} + {height} / 2)", "lon": f"({west} + {width} / 2)",
         "lat_err": f"({height} / 2)", "lon_err": f"({width} / 2)",
     }
+
+
+def zkey(lat: str, lon: str) -> str:
+    """The signed 64-bit Z-order key of a usable point (wrapped longitude).
+
+    x and y are 32-bit; bits interleave from the top with x in the higher
+    bit of each pair; the unsigned key minus 2^63 is the signed key.
+    """
+    full, cap = float(1 << 32), (1 << 32) - 1
+    x = f"CAST(least(floor(({lon} + 180.0) / 360.0 * {full}), {cap}) AS BIGINT)"
+    y = f"CAST(least(floor(({lat} + 90.0) / 180.0 * {full}), {cap}) AS BIGINT)"
+    terms = []
+    for j in range(32):
+        terms.append(f"(CAST(({x} >> {31 - j}) & 1 AS HUGEINT) << {63 - 2 * j})")
+        terms.append(f"(CAST(({y} >> {31 - j}) & 1 AS HUGEINT) << {62 - 2 * j})")
+    return f"CAST(({' + '.join(terms)}) - {1 << 63} AS BIGINT)"
+
+
+def neighbor_cell(x_30: str, y_30: str, length: str, dx: int, dy: int) -> str:
+    """The same-length cell at (x + dx mod 2^nx, y + dy), or NULL beyond a pole."""
+    bx, by = nx(length), ny(length)
+    x = f"(({x_30} >> ({BITS} - {bx})) + {dx} + (1 << {bx})) % (1 << {bx})"
+    y = f"(({y_30} >> ({BITS} - {by})) + {dy})"
+    cell = cell12(f"(({x}) << ({BITS} - {bx}))", f"(({y}) << ({BITS} - {by}))")
+    return f"CASE WHEN {y} >= 0 AND {y} < (1 << {by}) THEN substr({cell}, 1, {length}) END"

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetgrid.functions import geohash
-from fleetgrid.functions import geohash_sql as gsql
+from fleetgrid.functions import grid_sql as gsql
 from fleetgrid.operators import density as dens
 from fleetgrid.operators.common import hour_of, ts_literal
 from fleetgrid.plans.feed_jobs import PINGS_SQL_CTE, previous_hour_bounds
@@ -202,7 +202,7 @@ PINGS12_SQL_CTE = f"""{PINGS_SQL_CTE}, pings12 AS (
 )"""
 
 
-def _counted_cells_sql(bucket: str, where: str, lengths) -> str:
+def counted_cells_sql(bucket: str, where: str, lengths) -> str:
     """SELECT bucket, cell_len, cell, ping_count, gx, gy over pings12 rows matching ``where``."""
     parts = " UNION ALL ".join(
         f"SELECT {bucket} AS bucket, {n} AS cell_len, substr(cell12, 1, {n}) AS cell, gx, gy "
@@ -211,15 +211,15 @@ def _counted_cells_sql(bucket: str, where: str, lengths) -> str:
             f"FROM ({parts}) GROUP BY bucket, cell_len, cell")
 
 
-def _centre_sql(*names: str) -> str:
+def centre_sql(*names: str) -> str:
     b = gsql.bounds("gx", "gy", "cell_len")
     return ", ".join(f"{b[n]} AS {n}" for n in names)
 
 
 def _density_sql(bucket: str, where: str) -> str:
     return f"""
-WITH {PINGS12_SQL_CTE}, c AS ({_counted_cells_sql(bucket, where, (7, 8))})
-SELECT bucket AS window_start, cell_len, cell, ping_count, {_centre_sql('lat', 'lon', 'lat_err', 'lon_err')}
+WITH {PINGS12_SQL_CTE}, c AS ({counted_cells_sql(bucket, where, (7, 8))})
+SELECT bucket AS window_start, cell_len, cell, ping_count, {centre_sql('lat', 'lon', 'lat_err', 'lon_err')}
 FROM c
 """
 
@@ -240,18 +240,18 @@ HOURLY_DENSITY_JOB_SQL = _density_sql(
     "observed_at >= TIMESTAMP '2026-03-03 09:00:00' AND observed_at < TIMESTAMP '2026-03-03 10:00:00'")
 
 DENSEST_CELLS_PER_HOUR_SQL = f"""
-WITH {PINGS12_SQL_CTE}, c AS ({_counted_cells_sql("date_trunc('hour', observed_at)", "true", (7,))}),
+WITH {PINGS12_SQL_CTE}, c AS ({counted_cells_sql("date_trunc('hour', observed_at)", "true", (7,))}),
 ranked AS (
   SELECT *, CAST(row_number() OVER (PARTITION BY bucket ORDER BY ping_count DESC, cell ASC) AS INTEGER) AS rank
   FROM c
 )
-SELECT bucket AS hour, rank, cell, ping_count, {_centre_sql('lat', 'lon')}
+SELECT bucket AS hour, rank, cell, ping_count, {centre_sql('lat', 'lon')}
 FROM ranked WHERE rank <= 10
 """
 
 MULTI_RESOLUTION_HEATMAP_SQL = f"""
-WITH {PINGS12_SQL_CTE}, c AS ({_counted_cells_sql("date_trunc('hour', observed_at)", "true", (5, 6, 7, 8))})
-SELECT bucket AS hour, cell_len, cell, {_centre_sql('lat', 'lon')}, ping_count * 20 AS weight
+WITH {PINGS12_SQL_CTE}, c AS ({counted_cells_sql("date_trunc('hour', observed_at)", "true", (5, 6, 7, 8))})
+SELECT bucket AS hour, cell_len, cell, {centre_sql('lat', 'lon')}, ping_count * 20 AS weight
 FROM c
 """
 
@@ -261,12 +261,21 @@ SELECT cell, n AS count_est FROM c WHERE n >= 0.01 * (SELECT count(*) FROM pings
 """
 
 HEATMAP_FOR_HOUR_SQL = f"""
-WITH {PINGS12_SQL_CTE}, c AS ({_counted_cells_sql("date_trunc('hour', observed_at)", "true", (7,))}),
+WITH {PINGS12_SQL_CTE}, c AS ({counted_cells_sql("date_trunc('hour', observed_at)", "true", (7,))}),
 req AS (
   SELECT request_id, try_strptime(datetime_param, '%Y-%m-%d %H:%M:%S') AS h
   FROM heatmap_requests
   WHERE regexp_full_match(datetime_param, '[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}} [0-9]{{1,2}}:[0-9]{{1,2}}:[0-9]{{1,2}}')
 )
-SELECT request_id, cell, {_centre_sql('lat', 'lon')}, ping_count * 20 AS weight
+SELECT request_id, cell, {centre_sql('lat', 'lon')}, ping_count * 20 AS weight
 FROM req JOIN c ON c.bucket = req.h
 """
+
+# A cell is final when it is reached (length 4, or its parent holds more
+# than 500 pings) and not split (500 or fewer pings, or length 8).
+ADAPTIVE_DENSITY_CELLS_SQL = f"""
+WITH {PINGS12_SQL_CTE}, c AS ({counted_cells_sql("0", "true", (4, 5, 6, 7, 8))})
+SELECT c.cell, c.cell_len, c.ping_count
+FROM c LEFT JOIN c AS parent ON parent.cell = substr(c.cell, 1, c.cell_len - 1)
+WHERE (c.cell_len = 4 OR parent.ping_count > 500) AND (c.ping_count <= 500 OR c.cell_len = 8)
+"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetgrid.functions import geohash_sql as gsql
+from fleetgrid.functions import grid_sql as gsql
 from fleetgrid.sources import location_docs as ld
 from fleetgrid.sources.catalog import read_table
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetgrid.functions import geohash
-from fleetgrid.functions import geohash_sql as gsql
+from fleetgrid.functions import grid_sql as gsql
 from fleetgrid.operators.common import (distinct_vehicles, hour_of, seconds_between,
                                         ts_literal)
 from fleetgrid.sources import messages
