@@ -9,6 +9,7 @@ from fleetgrid.functions import geohash
 from fleetgrid.functions import grid_sql as gsql
 from fleetgrid.operators import density as dens
 from fleetgrid.operators.common import hour_of, ts_literal
+from fleetgrid.plans.docs_jobs import LOCATION_DOCS_TYPED_SQL
 from fleetgrid.plans.feed_jobs import PINGS_SQL_CTE, previous_hour_bounds
 from fleetgrid.session import scratch_path
 from fleetgrid.sources import tables
@@ -279,3 +280,16 @@ SELECT c.cell, c.cell_len, c.ping_count
 FROM c LEFT JOIN c AS parent ON parent.cell = substr(c.cell, 1, c.cell_len - 1)
 WHERE (c.cell_len = 4 OR parent.ping_count > 500) AND (c.ping_count <= 500 OR c.cell_len = 8)
 """
+
+DOCS_RANGE_DENSITY_SQL = f"""
+WITH typed AS ({LOCATION_DOCS_TYPED_SQL}),
+pings12 AS (
+  SELECT *, {gsql.cell12('gx', 'gy')} AS cell12
+  FROM (SELECT *, {gsql.x30('lon')} AS gx, {gsql.y30('lat')} AS gy FROM typed)
+),
+c AS ({counted_cells_sql("TIMESTAMP '2026-03-03 09:00:00'",
+                         "observed_at >= TIMESTAMP '2026-03-03 09:00:00' AND observed_at < TIMESTAMP '2026-03-03 10:00:00'",
+                         (7, 8))})
+SELECT bucket AS window_start, cell_len, cell, ping_count, {centre_sql('lat', 'lon', 'lat_err', 'lon_err')}
+FROM c
+"""
