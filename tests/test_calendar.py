@@ -1,4 +1,4 @@
-"""Calendar-bucket range aggregates against brute force on built rows."""
+"""Calendar-bucket range aggregates and in-group ordering against brute force on built rows."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ import random
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fleetgrid.operators import calendar
+from fleetgrid.operators import calendar, ordered
 
 US = dt.timedelta(microseconds=1)
 
@@ -93,3 +93,22 @@ def test_upto_max_matches_brute_force(spark):
     for probe_id, k, t in probes_rows:
         seen = [pt for pk, pt in pings if pk == k and pt <= t]
         assert got.get(probe_id) == (max(seen) if seen else None), (probe_id, k, t)
+
+
+def test_next_in_group_matches_sorted_lead(spark):
+    rng = random.Random(5)
+    base = dt.datetime(2026, 3, 3, 8, 0)
+    rows = []
+    for i in range(300):
+        session = rng.choice(["s1", "s1", "s1", "s2", "s3"])
+        t = base + dt.timedelta(minutes=rng.choice([0, 1, 59, 60, 61, 180, 1500]), seconds=rng.randrange(3))
+        rows.append((i, session, t))
+    rows += [(1000, "lonely", base), (1001, "s2", base), (1002, "s2", base)]
+    df = spark.createDataFrame(rows, "viewport_id int, session_id string, sent_at timestamp")
+    got = {r["viewport_id"]: r["next_at"] for r in
+           ordered.next_in_group(df, "session_id", "sent_at", "viewport_id", "next_at").collect()}
+    assert len(got) == len(rows)
+    for session in {r[1] for r in rows}:
+        seq = sorted((t, i) for i, s, t in rows if s == session)
+        for (t, i), nxt in zip(seq, seq[1:] + [None]):
+            assert got[i] == (nxt[0] if nxt else None), (session, i)
