@@ -101,20 +101,32 @@ def bounds(x_30: str, y_30: str, length: str) -> dict[str, str]:
     }
 
 
+def interleave64(x: str, y: str) -> str:
+    """The unsigned 64-bit key (HUGEINT) of 32-bit x, y: bits from the top, x first in each pair."""
+    terms = []
+    for j in range(32):
+        terms.append(f"(CAST(({x} >> {31 - j}) & 1 AS HUGEINT) << {63 - 2 * j})")
+        terms.append(f"(CAST(({y} >> {31 - j}) & 1 AS HUGEINT) << {62 - 2 * j})")
+    return f"({' + '.join(terms)})"
+
+
+def zx32(lon: str) -> str:
+    """The 32-bit Z-order column of a wrapped longitude."""
+    return f"CAST(least(floor(({lon} + 180.0) / 360.0 * {float(1 << 32)}), {(1 << 32) - 1}) AS BIGINT)"
+
+
+def zy32(lat: str) -> str:
+    """The 32-bit Z-order row of a latitude in [-90, 90)."""
+    return f"CAST(least(floor(({lat} + 90.0) / 180.0 * {float(1 << 32)}), {(1 << 32) - 1}) AS BIGINT)"
+
+
 def zkey(lat: str, lon: str) -> str:
     """The signed 64-bit Z-order key of a usable point (wrapped longitude).
 
     x and y are 32-bit; bits interleave from the top with x in the higher
     bit of each pair; the unsigned key minus 2^63 is the signed key.
     """
-    full, cap = float(1 << 32), (1 << 32) - 1
-    x = f"CAST(least(floor(({lon} + 180.0) / 360.0 * {full}), {cap}) AS BIGINT)"
-    y = f"CAST(least(floor(({lat} + 90.0) / 180.0 * {full}), {cap}) AS BIGINT)"
-    terms = []
-    for j in range(32):
-        terms.append(f"(CAST(({x} >> {31 - j}) & 1 AS HUGEINT) << {63 - 2 * j})")
-        terms.append(f"(CAST(({y} >> {31 - j}) & 1 AS HUGEINT) << {62 - 2 * j})")
-    return f"CAST(({' + '.join(terms)}) - {1 << 63} AS BIGINT)"
+    return f"CAST({interleave64(zx32(lon), zy32(lat))} - {1 << 63} AS BIGINT)"
 
 
 def neighbor_cell(x_30: str, y_30: str, length: str, dx: int, dy: int) -> str:

@@ -293,3 +293,15 @@ c AS ({counted_cells_sql("TIMESTAMP '2026-03-03 09:00:00'",
 SELECT bucket AS window_start, cell_len, cell, ping_count, {centre_sql('lat', 'lon', 'lat_err', 'lon_err')}
 FROM c
 """
+
+# The location history the stream ingest stores: every ping with its cells of
+# lengths 5 to 8, a point document (latitude first) and its UTC day.
+LOCATION_HISTORY_SQL = f"""
+WITH {PINGS12_SQL_CTE}
+SELECT msg_id, agency, vehicle_id, route_tag, direction_tag, lat, lon,
+       {{'type': 'Point', 'coordinates': [lat, lon]}} AS loc, heading,
+       substr(cell12, 1, 5) AS geohash5, substr(cell12, 1, 6) AS geohash6,
+       substr(cell12, 1, 7) AS geohash7, substr(cell12, 1, 8) AS geohash8,
+       observed_at, CAST(observed_at AS DATE) AS day
+FROM pings12
+"""
