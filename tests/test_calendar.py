@@ -112,3 +112,43 @@ def test_next_in_group_matches_sorted_lead(spark):
         seq = sorted((t, i) for i, s, t in rows if s == session)
         for (t, i), nxt in zip(seq, seq[1:] + [None]):
             assert got[i] == (nxt[0] if nxt else None), (session, i)
+
+
+def _brute_runs(rows):
+    """Run identity of each row: the (t, k, v) of its run's first row, by a plain sort per group."""
+    got = {}
+    groups = {}
+    for r in rows:
+        groups.setdefault((r[1], r[2]), []).append(r)
+    for members in groups.values():
+        members.sort(key=lambda r: (r[3], r[0], r[4] is not None, r[4] or ""))
+        start, prev = None, object()
+        for r in members:
+            if start is None or r[4] != prev:
+                start = (r[3], r[0], r[4])
+            prev = r[4]
+            got.setdefault(r[0], set()).add(start)
+    return got
+
+
+def test_runs_in_group_matches_sorted_runs(spark):
+    rng = random.Random(11)
+    base = dt.datetime(2026, 3, 3, 8, 0)
+    rows = []
+    # Row id, agency (NULL for some), vehicle, time, cell. One vehicle holds most rows and
+    # moves between a few cells across minute and hour edges; ties in time are common.
+    for i in range(400):
+        agency, vehicle = rng.choice([("a", "hot"), ("a", "hot"), ("a", "hot"), ("a", "v2"), (None, "v3")])
+        t = base + dt.timedelta(minutes=rng.choice([0, 1, 2, 59, 60, 61, 600]), seconds=rng.randrange(3))
+        rows.append((i, agency, vehicle, t, rng.choice(["c1", "c1", "c2", "c3", None])))
+    # Repeated rows, a vehicle seen once, a return to an earlier cell after a long gap.
+    rows += [(1000, "a", "v2", base, "c1"), (1000, "a", "v2", base, "c1"), (1001, "b", "lonely", base, "c9"),
+             (1002, "a", "v2", base + dt.timedelta(days=3), "c1")]
+    df = spark.createDataFrame(rows, "rid int, agency string, vehicle string, t timestamp, cell string")
+    out = ordered.runs_in_group(df, ["agency", "vehicle"], "t", "rid", "cell", "run").collect()
+    assert len(out) == len(rows)
+    got = {}
+    for r in out:
+        got.setdefault(r["rid"], set()).add((r["run"]["t"], r["run"]["k"], r["run"]["v"]))
+    assert got == _brute_runs(rows)
+    assert {r["agency"] for r in out} == {"a", "b", None}
