@@ -10,7 +10,7 @@ from fleetgrid.functions import grid_sql as gsql
 from fleetgrid.operators import density as dens
 from fleetgrid.operators.common import hour_of, ts_literal
 from fleetgrid.plans.docs_jobs import LOCATION_DOCS_TYPED_SQL
-from fleetgrid.plans.feed_jobs import PINGS_SQL_CTE, previous_hour_bounds
+from fleetgrid.plans.feed_jobs import LATE_AFTER_MINUTES, PINGS_SQL_CTE, previous_hour_bounds
 from fleetgrid.session import scratch_path
 from fleetgrid.sources import tables
 from fleetgrid.sources.feed import read_pings
@@ -70,6 +70,36 @@ def hourly_density_job(spark: SparkSession, data_dir: str, as_of: str = "2026-03
             .select(*dens.DENSITY_COLUMNS))
 
 
+def density_refresh_late_hours(spark: SparkSession, data_dir: str, density_path: str | None = None,
+                               late_after_minutes: int = LATE_AFTER_MINUTES) -> DataFrame:
+    """Recount every hour that received pings after its hourly run, replacing its stored rows.
+
+    The hourly job counts an hour once, ``late_after_minutes`` after the hour
+    starts; pings published later are stored but missing from that count.
+    This job finds the hours holding such late pings and rewrites their
+    density rows (lengths 7 and 8) from all of their pings; other hours are
+    left as they are. Returns the refreshed hours' rows as stored.
+
+    The late hours are one row per calendar hour at most (a bound set by the
+    length of the history, not by the volume of pings), are written once to
+    the shared folder, broadcast to pick the pings to recount, and read as a
+    list of partition keys so that only the refreshed folders are read back.
+    """
+    path = density_path or scratch_path(spark, "density")
+    t, hour = F.col("observed_at"), hour_of(F.col("observed_at"))
+    late = (read_pings(spark, data_dir, "published_at")
+            .where(F.col("published_at") >= hour + F.make_dt_interval(mins=F.lit(late_after_minutes)))
+            .select(hour.alias("hour")).distinct())
+    late_path = scratch_path(spark, "late-hours")
+    late.write.parquet(late_path)
+    hours = spark.read.parquet(late_path)
+    p = _pings12(spark, data_dir).join(F.broadcast(hours), hour_of(t) == F.col("hour"), "left_semi")
+    tables.overwrite_density_windows(hourly_density(p), path)
+    keys = [r[0] for r in hours.select(F.unix_micros("hour")).collect()]
+    return (tables.read_density(spark, path).where(F.col(tables.DENSITY_PARTITION).isin(keys))
+            .select(*dens.DENSITY_COLUMNS))
+
+
 def docs_range_density(spark: SparkSession, data_dir: str, start: str = "2026-03-03 09:00:00",
                        end: str = "2026-03-03 10:00:00", include_end: bool = False,
                        density_path: str | None = None) -> DataFrame:
@@ -236,6 +266,11 @@ MULTI_LENGTH_DENSITY_SQL = _density_sql(
 
 DENSITY_BACKFILL_SQL = _density_sql("date_trunc('hour', observed_at)", "true")
 
+DENSITY_REFRESH_LATE_HOURS_SQL = _density_sql(
+    "date_trunc('hour', observed_at)",
+    "date_trunc('hour', observed_at) IN (SELECT date_trunc('hour', observed_at) FROM pings "
+    "WHERE published_at >= date_trunc('hour', observed_at) + INTERVAL 70 MINUTE)")
+
 HOURLY_DENSITY_JOB_SQL = _density_sql(
     "TIMESTAMP '2026-03-03 09:00:00'",
     "observed_at >= TIMESTAMP '2026-03-03 09:00:00' AND observed_at < TIMESTAMP '2026-03-03 10:00:00'")

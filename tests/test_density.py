@@ -167,3 +167,38 @@ def test_heatmap_requests_read_stored_density(spark, small, pings, scratch):
             for cell, n in counts.loc[pd.Timestamp(h)].items():
                 want[(r.request_id, cell)] = 20 * n
     assert dict(((r.request_id, r.cell), r.weight) for r in got.itertuples()) == want
+
+
+def test_refresh_late_hours_repairs_only_late_hours(spark, small, pings, scratch):
+    from fleetgrid.sources.feed import read_pings
+    path = os.path.join(scratch, "density")
+    density_jobs.density_backfill(spark, small, path).count()
+    timed = read_pings(spark, small, "published_at").select("observed_at", "published_at").toPandas()
+    for c in timed.columns:
+        timed[c] = pd.to_datetime(timed[c]).dt.tz_localize(None) if timed[c].dt.tz else timed[c]
+    hour = timed["observed_at"].dt.floor("h")
+    late = set(hour[timed["published_at"] >= hour + pd.Timedelta(minutes=70)])
+    on_time = sorted(set(hour) - late)
+    assert late and on_time
+    # Made-up stale rows: one late hour counted before its late pings came, one on-time hour.
+    stale_hour, kept_hour = min(late), on_time[0]
+    fake = spark.createDataFrame(
+        [(stale_hour.to_pydatetime(), 7, "zzzzzzz", 1, 0.0, 0.0, 0.0, 0.0),
+         (kept_hour.to_pydatetime(), 7, "zzzzzzz", 1, 0.0, 0.0, 0.0, 0.0)],
+        "window_start timestamp, cell_len int, cell string, ping_count bigint, lat double, lon double, "
+        "lat_err double, lon_err double")
+    tables.overwrite_density_windows(fake, path)
+
+    got = density_jobs.density_refresh_late_hours(spark, small, path).toPandas()
+    want = collections.Counter()
+    for h, c in zip(pings["hour"], pings["cell12"]):
+        if h in late:
+            want[(h, 7, c[:7])] += 1
+            want[(h, 8, c[:8])] += 1
+    have = {(_naive(r.window_start), r.cell_len, r.cell): r.ping_count for r in got.itertuples()}
+    assert have == dict(want)
+    kept = tables.read_density(spark, path).where(
+        F.col(tables.DENSITY_PARTITION) == int(kept_hour.value // 1000)).collect()
+    assert [(r["cell"], r["ping_count"]) for r in kept] == [("zzzzzzz", 1)]
+    again = density_jobs.density_refresh_late_hours(spark, small, path).count()
+    assert again == len(got)
