@@ -90,9 +90,7 @@ def density_refresh_late_hours(spark: SparkSession, data_dir: str, density_path:
     late = (read_pings(spark, data_dir, "published_at")
             .where(F.col("published_at") >= hour + F.make_dt_interval(mins=F.lit(late_after_minutes)))
             .select(hour.alias("hour")).distinct())
-    late_path = scratch_path(spark, "late-hours")
-    late.write.parquet(late_path)
-    hours = spark.read.parquet(late_path)
+    hours = tables.stored(spark, late, "late-hours")
     p = _pings12(spark, data_dir).join(F.broadcast(hours), hour_of(t) == F.col("hour"), "left_semi")
     tables.overwrite_density_windows(hourly_density(p), path)
     keys = [r[0] for r in hours.select(F.unix_micros("hour")).collect()]

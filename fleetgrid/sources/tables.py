@@ -3,7 +3,8 @@
 The density table is partitioned by ``window_us`` (the bucket start in UTC
 microseconds), so one bucket is one folder: a lookup prunes to it and a
 refresh replaces it without touching other buckets. The location table is
-partitioned by UTC day.
+partitioned by UTC day. ``stored`` writes an intermediate table once to the
+shared folder when several branches of a plan read it.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetgrid.operators.density import DENSITY_COLUMNS
+from fleetgrid.session import scratch_path
 
 DENSITY_PARTITION = "window_us"
 
@@ -62,3 +64,15 @@ def read_density(spark: SparkSession, path: str) -> DataFrame:
         if "PATH_NOT_FOUND" not in str(err):
             raise
         return spark.createDataFrame([], DENSITY_SCHEMA)
+
+
+def stored(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once under the shared folder and read it back.
+
+    Branches that read the result share one computation of ``df`` (and its
+    shuffles), and the lineage is cut, so a lost executor re-reads the table
+    instead of recomputing it.
+    """
+    path = scratch_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
