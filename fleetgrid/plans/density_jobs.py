@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from fleetgrid.functions import geohash
 from fleetgrid.functions import grid_sql as gsql
 from fleetgrid.operators import density as dens
-from fleetgrid.operators.common import hour_of, ts_literal
+from fleetgrid.operators import ordered
+from fleetgrid.operators.common import distinct_vehicles, hour_of, ts_literal
 from fleetgrid.plans.docs_jobs import LOCATION_DOCS_TYPED_SQL
 from fleetgrid.plans.feed_jobs import LATE_AFTER_MINUTES, PINGS_SQL_CTE, previous_hour_bounds
 from fleetgrid.session import scratch_path
@@ -160,6 +161,28 @@ def adaptive_density_cells(spark: SparkSession, data_dir: str, threshold: int =
             .select("cell", F.col("cell_len").cast("int"), "ping_count"))
 
 
+def cell_flows_per_hour(spark: SparkSession, data_dir: str, cell_len: int = 6) -> DataFrame:
+    """Per UTC hour, vehicle moves from one cell to another, for flow maps.
+
+    A move is a pair of consecutive pings of one vehicle (in observation
+    order, message id then cell breaking ties) that lie in different cells
+    of length ``cell_len``; it counts in the hour of the later ping.
+    ``vehicles`` is the number of distinct vehicles making that move in the
+    hour. Each ping's predecessor comes from ``ordered.runs_in_group``, so a
+    busy vehicle is never sorted whole in one task, and the counts fold
+    map-side before the shuffle on (hour, from, to).
+    """
+    p = dens.with_cells(read_pings(spark, data_dir).where(F.col("vehicle_id").isNotNull()))
+    p = p.select("agency", "vehicle_id", "msg_id", "observed_at",
+                 geohash.prefix(F.col("cell12"), cell_len).alias("cell"))
+    steps = ordered.runs_in_group(p, ["agency", "vehicle_id"], "observed_at", "msg_id", "cell", "run",
+                                  previous="from_cell")
+    moves = steps.where(F.col("from_cell").isNotNull() & (F.col("from_cell") != F.col("cell")))
+    return moves.groupBy(hour_of(F.col("observed_at")).alias("hour"), "from_cell",
+                         F.col("cell").alias("to_cell")).agg(
+        F.count(F.lit(1)).alias("moves"), distinct_vehicles(F.col("agency"), F.col("vehicle_id")).alias("vehicles"))
+
+
 def heavy_hitter_cells(spark: SparkSession, data_dir: str, share: float = 0.01, cell_len: int = 8) -> DataFrame:
     """Cells holding at least ``share`` of all pings, with their exact counts.
 
@@ -273,6 +296,18 @@ HOURLY_DENSITY_JOB_SQL = _density_sql(
     "TIMESTAMP '2026-03-03 09:00:00'",
     "observed_at >= TIMESTAMP '2026-03-03 09:00:00' AND observed_at < TIMESTAMP '2026-03-03 10:00:00'")
 
+CELL_FLOWS_PER_HOUR_SQL = f"""
+WITH {PINGS12_SQL_CTE}, c AS (
+  SELECT agency, vehicle_id, msg_id, observed_at, substr(cell12, 1, 6) AS cell FROM pings12 WHERE vehicle_id IS NOT NULL
+), o AS (
+  SELECT *, lag(cell) OVER (PARTITION BY agency, vehicle_id ORDER BY observed_at, msg_id, cell) AS from_cell FROM c
+)
+SELECT date_trunc('hour', observed_at) AS hour, from_cell, cell AS to_cell, count(*) AS moves,
+       count(DISTINCT (agency, vehicle_id)) AS vehicles
+FROM o WHERE from_cell IS NOT NULL AND from_cell <> cell
+GROUP BY 1, 2, 3
+"""
+
 DENSEST_CELLS_PER_HOUR_SQL = f"""
 WITH {PINGS12_SQL_CTE}, c AS ({counted_cells_sql("date_trunc('hour', observed_at)", "true", (7,))}),
 ranked AS (

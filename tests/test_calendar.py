@@ -152,3 +152,20 @@ def test_runs_in_group_matches_sorted_runs(spark):
         got.setdefault(r["rid"], set()).add((r["run"]["t"], r["run"]["k"], r["run"]["v"]))
     assert got == _brute_runs(rows)
     assert {r["agency"] for r in out} == {"a", "b", None}
+
+
+def test_runs_in_group_previous_value(spark):
+    rng = random.Random(12)
+    base = dt.datetime(2026, 3, 3, 8, 0)
+    rows = [(i, rng.choice(["a", None]), rng.choice(["hot", "hot", "v2"]),
+             base + dt.timedelta(minutes=rng.choice([0, 1, 60, 61, 2000]), seconds=rng.randrange(4)),
+             rng.choice(["c1", "c2", "c3"])) for i in range(300)]
+    df = spark.createDataFrame(rows, "rid int, agency string, vehicle string, t timestamp, cell string")
+    out = ordered.runs_in_group(df, ["agency", "vehicle"], "t", "rid", "cell", "run", previous="before").collect()
+    got = {r["rid"]: r["before"] for r in out}
+    want = {}
+    for key in {(r[1], r[2]) for r in rows}:
+        seq = sorted((r for r in rows if (r[1], r[2]) == key), key=lambda r: (r[3], r[0], r[4]))
+        for a, b in zip([None, *seq], seq):
+            want[b[0]] = a[4] if a else None
+    assert got == want
