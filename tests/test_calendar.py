@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+import pytest
+
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -95,7 +97,16 @@ def test_upto_max_matches_brute_force(spark):
         assert got.get(probe_id) == (max(seen) if seen else None), (probe_id, k, t)
 
 
-def test_next_in_group_matches_sorted_lead(spark):
+# None keeps the default; 3 cuts nearly every bucket at time quantiles, as a flooding unit would.
+CROWDING = [None, 3]
+
+
+def _crowding(crowded_rows):
+    return {} if crowded_rows is None else {"crowded_rows": crowded_rows}
+
+
+@pytest.mark.parametrize("crowded_rows", CROWDING)
+def test_next_in_group_matches_sorted_lead(spark, crowded_rows):
     rng = random.Random(5)
     base = dt.datetime(2026, 3, 3, 8, 0)
     rows = []
@@ -106,7 +117,8 @@ def test_next_in_group_matches_sorted_lead(spark):
     rows += [(1000, "lonely", base), (1001, "s2", base), (1002, "s2", base)]
     df = spark.createDataFrame(rows, "viewport_id int, session_id string, sent_at timestamp")
     got = {r["viewport_id"]: r["next_at"] for r in
-           ordered.next_in_group(df, "session_id", "sent_at", "viewport_id", "next_at").collect()}
+           ordered.next_in_group(df, "session_id", "sent_at", "viewport_id", "next_at",
+                                 **_crowding(crowded_rows)).collect()}
     assert len(got) == len(rows)
     for session in {r[1] for r in rows}:
         seq = sorted((t, i) for i, s, t in rows if s == session)
@@ -131,7 +143,8 @@ def _brute_runs(rows):
     return got
 
 
-def test_runs_in_group_matches_sorted_runs(spark):
+@pytest.mark.parametrize("crowded_rows", CROWDING)
+def test_runs_in_group_matches_sorted_runs(spark, crowded_rows):
     rng = random.Random(11)
     base = dt.datetime(2026, 3, 3, 8, 0)
     rows = []
@@ -145,7 +158,8 @@ def test_runs_in_group_matches_sorted_runs(spark):
     rows += [(1000, "a", "v2", base, "c1"), (1000, "a", "v2", base, "c1"), (1001, "b", "lonely", base, "c9"),
              (1002, "a", "v2", base + dt.timedelta(days=3), "c1")]
     df = spark.createDataFrame(rows, "rid int, agency string, vehicle string, t timestamp, cell string")
-    out = ordered.runs_in_group(df, ["agency", "vehicle"], "t", "rid", "cell", "run").collect()
+    out = ordered.runs_in_group(df, ["agency", "vehicle"], "t", "rid", "cell", "run",
+                                **_crowding(crowded_rows)).collect()
     assert len(out) == len(rows)
     got = {}
     for r in out:
@@ -154,14 +168,16 @@ def test_runs_in_group_matches_sorted_runs(spark):
     assert {r["agency"] for r in out} == {"a", "b", None}
 
 
-def test_runs_in_group_previous_value(spark):
+@pytest.mark.parametrize("crowded_rows", CROWDING)
+def test_runs_in_group_previous_value(spark, crowded_rows):
     rng = random.Random(12)
     base = dt.datetime(2026, 3, 3, 8, 0)
     rows = [(i, rng.choice(["a", None]), rng.choice(["hot", "hot", "v2"]),
              base + dt.timedelta(minutes=rng.choice([0, 1, 60, 61, 2000]), seconds=rng.randrange(4)),
              rng.choice(["c1", "c2", "c3"])) for i in range(300)]
     df = spark.createDataFrame(rows, "rid int, agency string, vehicle string, t timestamp, cell string")
-    out = ordered.runs_in_group(df, ["agency", "vehicle"], "t", "rid", "cell", "run", previous="before").collect()
+    out = ordered.runs_in_group(df, ["agency", "vehicle"], "t", "rid", "cell", "run", previous="before",
+                                **_crowding(crowded_rows)).collect()
     got = {r["rid"]: r["before"] for r in out}
     want = {}
     for key in {(r[1], r[2]) for r in rows}:
@@ -169,3 +185,23 @@ def test_runs_in_group_previous_value(spark):
         for a, b in zip([None, *seq], seq):
             want[b[0]] = a[4] if a else None
     assert got == want
+
+
+def test_time_buckets_split_a_flooded_minute(spark):
+    base = dt.datetime(2026, 3, 3, 8, 0)
+    # One unit sends 600 rows within one minute; another sends 3 rows in the same minute.
+    rows = [("flood", base + dt.timedelta(microseconds=100_000 * i)) for i in range(600)]
+    rows += [("calm", base + dt.timedelta(seconds=s)) for s in (1, 30, 59)] + [("calm", None)]
+    df = spark.createDataFrame(rows, "unit string, t timestamp")
+    bucketed = ordered.time_buckets(df, ["unit"], "t", "minute", "b", crowded_rows=100)
+    # The earliest bucket is kept as a flag: year 1 cannot be turned into a local Python datetime.
+    earliest = F.col("b") == F.to_timestamp(F.lit(ordered.EARLIEST))
+    out = bucketed.select("unit", "t", F.when(~earliest, F.col("b")).alias("b"),
+                          earliest.alias("earliest")).collect()
+    assert len(out) == len(rows)
+    flood = sorted((r["t"], r["b"]) for r in out if r["unit"] == "flood")
+    assert all(b <= t for t, b in flood)
+    assert [b for _, b in flood] == sorted(b for _, b in flood)
+    assert len({b for _, b in flood}) > 50
+    calm = {(r["b"], r["earliest"]) for r in out if r["unit"] == "calm"}
+    assert calm == {(base, False), (None, True)}
