@@ -113,14 +113,16 @@ class PassageIndex:
         return self.window_of[each], np.repeat(at, counts) - self.place_of[each]
 
     def search(self, text: str | None) -> list[tuple[int, int, int, int]]:
-        """item_id, start, end and edits of the best match of each item in ``text``.
+        """item_id, start, end and edits of each item in ``text``, once per item.
 
-        The end is exact; the start may be off by as many characters as edits.
+        The place is that of a confirmed window, bands with most shared q-grams
+        first. The end is exact; the start may be off by as many characters as
+        there are edits.
         """
         if not text or not self.windows:
             return []
         codes, at = letters(text)
-        best: dict[int, tuple[int, int, int, int]] = {}
+        found: dict[int, tuple[int, int, int, int]] = {}
         for begin in range(0, max(1, len(codes) - 2 * WINDOW), STRETCH):
             part = codes[begin:begin + STRETCH + 2 * WINDOW]
             window, diagonal = self._shared(part)
@@ -129,38 +131,38 @@ class PassageIndex:
             band = diagonal // wide
             keys = np.concatenate([window << 32 | band, window << 32 | np.maximum(band - 1, 0)])
             keys, counts = np.unique(keys, return_counts=True)
-            for key in keys[counts >= self.needed[keys >> 32]]:
+            keys, counts = keys[kept := counts >= self.needed[keys >> 32]], counts[kept]
+            for key in keys[np.argsort(-counts, kind="stable")]:
                 w, low = int(key >> 32), int(key & 0xFFFFFFFF)
-                k = int(self.edits[w])
-                found = align(self.windows[w], part, low * (k + 1) - WINDOW - k, 2 * (k + 1) + 2 * k)
-                if found and found[0] <= k:
-                    last = begin + found[1] - 1
-                    first = max(0, last + 1 - len(self.windows[w]))
-                    old = best.get(self.items[w])
-                    if old is None or found[0] < old[3]:
-                        best[self.items[w]] = (self.items[w], int(at[first]), int(at[last]) + 1, found[0])
-        return sorted(best.values())
-
-
-def align(window: np.ndarray, codes: np.ndarray, low: int, width: int) -> tuple[int, int] | None:
+                k, item = int(self.edits[w]), self.items[w]
+                if item in found:
+                    continue
+                edits, last = align(self.windows[w], part, low * (k + 1) - WINDOW - k, 4 * k + 2)
+                if edits <= k:
+                    first = max(0, begin + last - len(self.windows[w]))
+                    found[item] = (item, int(at[first]), int(at[begin + last - 1]) + 1, edits)
+        return sorted(found.values())
+
+
+def align(window: np.ndarray, codes: np.ndarray, low: int, width: int) -> tuple[int, int]:
     """The fewest edits that turn ``window`` into a stretch of ``codes``, and where the stretch ends.
 
     Only the ``width`` diagonals from ``low`` on are looked at.
     """
-    far = len(window) + width
-    diagonals = np.arange(low, low + width)
-    cost = np.where((diagonals >= 0) & (diagonals <= len(codes)), 0, far)
+    size, far = len(window), len(window) + width
+    stretch = np.full(size + width, 0xFFFFFFFF, np.uint32)
+    begin, end = max(low, 0), max(0, min(low + size + width, len(codes)))
+    stretch[begin - low:end - low] = codes[begin:end]
     slope = np.arange(width)
-    for i, char in enumerate(window):
-        at = diagonals + i
-        inside = (at >= 0) & (at < len(codes))
-        same = inside & (codes[np.where(inside, at, 0)] == char)
-        cost = np.minimum(np.where(inside, cost + ~same, far), np.append(cost[1:], far) + 1)
-        cost = np.minimum.accumulate(cost - slope) + slope  # characters that only the text has
-    ends = diagonals + len(window)
-    cost = np.where((ends > 0) & (ends <= len(codes)), cost, far)
-    k = int(cost.argmin())
-    return (int(cost[k]), int(ends[k])) if cost[k] < far else None
+    cost = np.full(width + 1, far)  # the last one stands for all diagonals above
+    cost[:width][(slope + low >= 0) & (slope + low <= len(codes))] = 0
+    for i in range(size):
+        step = np.minimum(cost[:-1] + (stretch[i:i + width] != window[i]), cost[1:] + 1)
+        cost[:-1] = np.minimum.accumulate(step - slope) + slope  # characters that only the text has
+    ends = slope + low + size
+    cost = np.where((ends > 0) & (ends <= len(codes)), cost[:-1], far)
+    best = int(cost.argmin())
+    return int(cost[best]), int(ends[best])
 
 
 def passage_indexes(spark: SparkSession, benchmark: DataFrame) -> Iterator[Broadcast]:
