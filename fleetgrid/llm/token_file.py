@@ -17,6 +17,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -34,28 +35,34 @@ ESCAPE = 15
 BLOCK = 1024
 END_ID = 1
 TOKENIZER = "word_bpe_49k.json"
-CACHED_CHUNKS = 300_000
-IDS_AT_ONCE = 500_000
+CACHED_CHUNKS = 600_000
 
 FILE_COLUMNS = ("shard int, doc_id long, first long, n_tokens long, words binary, block_offsets binary, "
                 "escapes binary")
 
 
-def pack(ids: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def pack(ids: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Pack ``ids`` so that no word spans one of the positions ``ends``, the last of which is the length.
 
-    Returns the words, the position in ``ids`` where each begins, and the escaped ids.
+    Returns the words and the position in ``ids`` where each begins. The word
+    of an escape is empty but for the selector.
     """
-    ids = ids.astype(np.uint64)
-    n = len(ids)
-    at = np.arange(n)
-    limit = ends[np.searchsorted(ends, at, side="right")] if n else at
-    width = np.searchsorted(np.uint64(1) << np.arange(64, dtype=np.uint64), ids, side="right")
-    step, selector = np.ones(n, dtype=np.int64), np.full(n, ESCAPE)
+    ids, n = ids.astype(np.uint64), len(ids)
+    room = np.minimum(np.repeat(ends, np.diff(ends, prepend=0)) - np.arange(n), 60).astype(np.uint8)
+    widest = {1: np.frexp(ids.astype(float))[1].astype(np.uint8)}  # bits of the widest of so many ids from each position on
+    for count in (2, 4, 8, 16, 32):
+        half = widest[count // 2]
+        widest[count] = np.maximum(half, np.append(half[count // 2:], np.full(min(n, count // 2), 255, np.uint8)))
+    step, selector = np.ones(n, np.uint8), np.full(n, ESCAPE, np.uint8)
     for k in range(len(PACKINGS) - 1, -1, -1):
         count, bits = PACKINGS[k]
-        stop = np.minimum.accumulate(np.where(width > bits, at, n)[::-1])[::-1]
-        fits = np.minimum(stop, limit) - at >= count
+        if count > n:
+            continue
+        part = widest[1 << count.bit_length() - 1]
+        ahead = count - (1 << count.bit_length() - 1)
+        fits = np.zeros(n, bool)
+        fits[:n - ahead] = np.maximum(part[:n - ahead], part[ahead:]) <= bits
+        fits &= room >= count
         step[fits], selector[fits] = count, k
     steps, starts, i = step.tolist(), [], 0
     while i < n:
@@ -66,44 +73,66 @@ def pack(ids: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.
     words = chosen.astype(np.uint64) << np.uint64(60)
     for k, (count, bits) in enumerate(PACKINGS):
         rows = np.flatnonzero(chosen == k)
-        for slot in range(count if len(rows) else 0):
-            words[rows] |= ids[starts[rows] + slot] << np.uint64(slot * bits)
-    rows = np.flatnonzero(chosen == ESCAPE)
-    words[rows] |= np.arange(len(rows), dtype=np.uint64)
-    return words, starts, ids[starts[rows]]
+        if len(rows):
+            first, packed = starts[rows], ids[starts[rows]]
+            for slot in range(1, count):
+                packed |= ids[first + slot] << np.uint64(slot * bits)
+            words[rows] |= packed
+    return words, starts
 
 
-def unpack(words: np.ndarray, escapes: np.ndarray) -> np.ndarray:
-    """The ids in ``words``, all words of a selector at a time."""
+def unpack(words: np.ndarray, escapes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ids in ``words``, all words of a selector at a time, and how many each word holds.
+
+    Escapes are taken in order.
+    """
     chosen = (words >> np.uint64(60)).astype(np.int64)
     counts = np.array([c for c, _ in PACKINGS] + [0] * (ESCAPE - len(PACKINGS)) + [1])[chosen]
     starts = np.cumsum(counts) - counts
     ids = np.zeros(int(counts.sum()), dtype=np.uint64)
     for k, (count, bits) in enumerate(PACKINGS):
         rows = np.flatnonzero(chosen == k)
-        for slot in range(count if len(rows) else 0):
-            ids[starts[rows] + slot] = words[rows] >> np.uint64(slot * bits) & np.uint64((1 << bits) - 1)
-    rows = np.flatnonzero(chosen == ESCAPE)
-    ids[starts[rows]] = escapes[(words[rows] & np.uint64((1 << 60) - 1)).astype(np.int64)]
-    return ids
-
+        if len(rows):
+            first, packed = starts[rows], words[rows]
+            for slot in range(count):
+                ids[first + slot] = packed >> np.uint64(slot * bits) & np.uint64((1 << bits) - 1)
+    ids[starts[chosen == ESCAPE]] = escapes
+    return ids, counts
 
-def encode_document(ids: np.ndarray) -> tuple[bytes, bytes, bytes]:
-    """Words, word offsets of the blocks, and escapes of one document, as little-endian bytes."""
-    ends = np.append(np.arange(BLOCK, len(ids), BLOCK), len(ids))
-    words, starts, escapes = pack(ids, ends)
-    offsets = np.searchsorted(starts, np.arange(0, len(ids), BLOCK))
-    return words.astype("<u8").tobytes(), offsets.astype("<u4").tobytes(), escapes.astype("<u8").tobytes()
 
+def encode_documents(documents: list[np.ndarray]) -> Iterator[tuple[bytes, bytes, bytes]]:
+    """Words, word offsets of the blocks, and escapes of each document, as little-endian bytes.
 
-def decode_document(words: bytes, escapes: bytes) -> np.ndarray:
-    return unpack(np.frombuffer(words, "<u8"), np.frombuffer(escapes, "<u8"))
+    An escape's word holds its position in the document's list of escapes.
+    """
+    sizes = [len(d) for d in documents]
+    firsts = np.cumsum([0, *sizes])
+    blocks = [np.arange(first, first + n, BLOCK) for first, n in zip(firsts, sizes)]
+    ends = np.unique(np.concatenate([*blocks, firsts]))[1:]
+    ids = np.concatenate(documents)
+    words, starts = pack(ids, ends)
+    cuts = np.searchsorted(starts, firsts)
+    for k, at in enumerate(blocks):
+        own, begins = words[cuts[k]:cuts[k + 1]], starts[cuts[k]:cuts[k + 1]]
+        escaped = np.flatnonzero(own >= np.uint64(ESCAPE << 60))
+        own[escaped] |= np.arange(len(escaped), dtype=np.uint64)
+        yield (own.astype("<u8").tobytes(), np.searchsorted(begins, at).astype("<u4").tobytes(),
+               ids[begins[escaped]].astype("<u8").tobytes())
+
+
+def decode_documents(words: list[bytes], escapes: list[bytes]) -> list[np.ndarray]:
+    """The ids of each document."""
+    ids, counts = unpack(np.frombuffer(b"".join(words), "<u8"), np.frombuffer(b"".join(escapes), "<u8"))
+    cuts = np.append(0, np.cumsum(counts))[np.cumsum([0, *(len(w) // 8 for w in words)])]
+    return [ids[a:b] for a, b in zip(cuts, cuts[1:])]
 
 
 def decode_block(block: int, words: bytes, offsets: bytes, escapes: bytes) -> np.ndarray:
     """The ids of one block, without decoding those before it."""
     cuts = np.append(np.frombuffer(offsets, "<u4"), len(words) // 8)
-    return unpack(np.frombuffer(words, "<u8")[cuts[block]:cuts[block + 1]], np.frombuffer(escapes, "<u8"))
+    own = np.frombuffer(words, "<u8")[cuts[block]:cuts[block + 1]]
+    places = own[own >= np.uint64(ESCAPE << 60)] & np.uint64((1 << 60) - 1)
+    return unpack(own, np.frombuffer(escapes, "<u8")[places.astype(np.int64)])[0]
 
 
 class ChunkEncoder:
@@ -114,32 +143,46 @@ class ChunkEncoder:
     """
 
     def __init__(self, path: str):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark's tasks keep all cores busy
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[str, bytes] = {}
 
+    def _learn(self, chunks: list[str]) -> None:
+        """Encode chunks in groups, as one text each; the offsets tell which chunk an id belongs to."""
+        groups = [chunks[k:k + 500] for k in range(0, len(chunks), 500)]
+        for group, found in zip(groups, self.tokenizer.encode_batch([" ".join(g) for g in groups], add_special_tokens=False)):
+            starts = np.cumsum([0, *(len(c) + 1 for c in group)])
+            cuts = np.searchsorted([a for a, _ in found.offsets], starts).tolist()
+            ids = np.array(found.ids, "<u4").tobytes()
+            self.known.update((c, ids[4 * a:4 * b]) for c, a, b in zip(group, cuts, cuts[1:]))
+
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Little-endian unsigned 32-bit ids of each text."""
         if len(self.known) > CACHED_CHUNKS:
             self.known.clear()
         chunks = [(t or "").replace("\n", " ").split(" ") for t in texts]
-        new = list({c for cs in chunks for c in cs if c not in self.known})
-        for chunk, found in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False)):
-            self.known[chunk] = np.array(found.ids, "<u4").tobytes()
+        self._learn(list({c for cs in chunks for c in cs if c not in self.known}))
         return [b"".join(map(self.known.__getitem__, cs)) for cs in chunks]
 
 
+@lru_cache(maxsize=1)
+def chunk_encoder(path: str) -> ChunkEncoder:
+    """One encoder for all tasks of a worker process."""
+    return ChunkEncoder(path)
+
+
 def write_token_file(documents: DataFrame, path: str, tokenizer: str, end_id: int = END_ID) -> None:
     """Tokenize ``documents`` (doc_id, text) and write them to ``path`` in ascending doc_id order."""
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, first = ChunkEncoder(tokenizer), 0
+        encoder, first = chunk_encoder(tokenizer), 0
         tail = np.array([end_id], "<u4").tobytes()
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 part = batch.slice(at, 256)
                 rows: dict[str, list] = {k: [] for k in ("first", "n_tokens", "words", "block_offsets", "escapes")}
-                for raw in encoder.encode(part.column("text").to_pylist()):
-                    ids = np.frombuffer(raw + tail, "<u4")
-                    for key, value in zip(rows, (first, len(ids), *encode_document(ids))):
+                found = [np.frombuffer(raw + tail, "<u4") for raw in encoder.encode(part.column("text").to_pylist())]
+                for ids, coded in zip(found, encode_documents(found)):
+                    for key, value in zip(rows, (first, len(ids), *coded)):
                         rows[key].append(value)
                     first += len(ids)
                 kinds = (pa.int64(), pa.int64(), pa.binary(), pa.binary(), pa.binary())
@@ -167,11 +210,13 @@ def token_digests(rows: DataFrame) -> DataFrame:
     """doc_id, start, n_tokens and the CRC-32 of the decoded ids of each document."""
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [decode_document(w.as_py(), e.as_py()) for w, e in zip(batch.column("words"), batch.column("escapes"))]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("start"), pa.array([len(x) for x in found], pa.int64()),
-                 pa.array([zlib.crc32(x.astype("<u4").tobytes()) for x in found], pa.int64())],
-                names=["doc_id", "start", "n_tokens", "ids_crc32"])
+            for at in range(0, batch.num_rows, 256):
+                part = batch.slice(at, 256)
+                found = decode_documents(part.column("words").to_pylist(), part.column("escapes").to_pylist())
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("doc_id"), part.column("start"), pa.array([len(x) for x in found], pa.int64()),
+                     pa.array([zlib.crc32(x.astype("<u4").tobytes()) for x in found], pa.int64())],
+                    names=["doc_id", "start", "n_tokens", "ids_crc32"])
 
     return (rows.select("doc_id", "start", "words", "escapes")
             .mapInArrow(digest, "doc_id long, start long, n_tokens long, ids_crc32 long"))
