@@ -143,7 +143,8 @@ def mixed_words(spark: SparkSession, documents: DataFrame, weights: tuple[float,
     overlap = (F.least(F.expr("first_word + size"), F.expr(f"(block + 1) * {block_words}"))
                - F.greatest(F.col("first_word"), F.expr(f"block * {block_words}")))
     row = ["source_key", "doc_id", "text_hash", "first_word", "size"]
-    taken = (pieces.join(times, ["source_key", "block"], "left").groupBy(*row)
+    # The planner can't see how many slots a run holds, and would broadcast all drawn blocks.
+    taken = (pieces.join(times.hint("merge"), ["source_key", "block"], "left").groupBy(*row)
              .agg(F.sum(overlap * F.coalesce("times", F.lit(0))).cast("long").alias("taken"),
                   F.count_if(F.expr(f"block = first_word div {block_words}")).alias("rows")))
     # Documents without words share a position; each of them is a row again here.
