@@ -35,7 +35,7 @@ ESCAPE = 15
 BLOCK = 1024
 END_ID = 1
 TOKENIZER = "word_bpe_49k.json"
-CACHED_CHUNKS = 600_000
+CACHED_CHUNKS = 1_000_000
 
 FILE_COLUMNS = ("shard int, doc_id long, first long, n_tokens long, words binary, block_offsets binary, "
                 "escapes binary")
@@ -161,7 +161,7 @@ class ChunkEncoder:
         if len(self.known) > CACHED_CHUNKS:
             self.known.clear()
         chunks = [(t or "").replace("\n", " ").split(" ") for t in texts]
-        self._learn(list({c for cs in chunks for c in cs if c not in self.known}))
+        self._learn(list(set().union(*chunks).difference(self.known)))
         return [b"".join(map(self.known.__getitem__, cs)) for cs in chunks]
 
 
