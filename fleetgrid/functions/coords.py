@@ -18,12 +18,11 @@ def valid_lat(lat: Column) -> Column:
 def wrap_lon(lon: Column) -> Column:
     """Longitude moved into [-180, 180) by whole turns of 360 degrees.
 
-    Values already in range are returned unchanged, so no rounding creeps in;
-    the subtraction of whole turns is exact for the magnitudes that occur.
+    The remainder is exact for every finite longitude, however large, and
+    values already in range are returned unchanged.
     """
-    turns = F.floor((lon + F.lit(180.0)) / F.lit(360.0))
-    moved = lon - turns * F.lit(360.0)
-    fixed = (F.when(moved >= F.lit(180.0), moved - F.lit(360.0))
-             .when(moved < F.lit(-180.0), moved + F.lit(360.0))
-             .otherwise(moved))
+    rest = lon % F.lit(360.0)
+    fixed = (F.when(rest >= F.lit(180.0), rest - F.lit(360.0))
+             .when(rest < F.lit(-180.0), rest + F.lit(360.0))
+             .otherwise(rest))
     return F.when((lon >= F.lit(-180.0)) & (lon < F.lit(180.0)), lon).otherwise(fixed)

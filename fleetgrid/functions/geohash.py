@@ -27,7 +27,7 @@ ALPHABET = "0123456789bcdefghjkmnpqrstuvwxyz"
 _CONV_OUT = "0123456789ABCDEFGHIJKLMNOPQRSTUV"
 _CONV_IN = "0123456789abcdefghijklmnopqrstuv"
 MAX_LEN = 12
-VALID_CELL_PATTERN = "^[0-9b-hjkmnp-z]{1,12}$"
+VALID_CELL_PATTERN = r"^[0-9b-hjkmnp-z]{1,12}\z"
 
 # Neighbour slots 0-7 are W, E, NW, N, NE, SW, S, SE as (dx, dy); slot 8 is the cell itself.
 NEIGHBOR_OFFSETS = [(-1, 0), (1, 0), (-1, 1), (0, 1), (1, 1), (-1, -1), (0, -1), (1, -1)]

@@ -48,8 +48,14 @@ REASONS = ("not_json", "bad_time", "bad_latitude", "bad_longitude", "bad_heading
 
 
 def parse_wire(value: Column) -> Column:
-    """struct of the wire keys as text (``predictable`` as VARIANT), plus the corrupt text."""
-    return F.from_json(value, WIRE_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT})
+    """struct of the wire keys as text (``predictable`` as VARIANT), plus the corrupt text.
+
+    The value is read as the only element of a list, since the parser would
+    otherwise ignore what follows the object.
+    """
+    listed = F.from_json(F.concat(F.lit("["), value, F.lit("]")), T.ArrayType(WIRE_SCHEMA),
+                         {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT, "allowSingleQuotes": "false"})
+    return F.when(F.size(listed) == 1, F.get(listed, F.lit(0)))
 
 
 def with_parsed(messages: DataFrame, value: str = "value") -> DataFrame:

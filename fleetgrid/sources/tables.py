@@ -38,7 +38,7 @@ def replace_density_window(density: DataFrame, path: str, window_us: int) -> Non
 
 def overwrite_density_windows(density: DataFrame, path: str) -> None:
     """Write ``density``, replacing exactly the buckets it holds rows for."""
-    (_with_window_key(density.select(*DENSITY_COLUMNS))
+    (_with_window_key(density.select(*DENSITY_COLUMNS)).hint("rebalance", DENSITY_PARTITION)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(DENSITY_PARTITION).parquet(path))
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -60,7 +61,9 @@ def _already_sent(spark: SparkSession, feed_path: str, below: int) -> int:
     """Messages numbered by batches before ``below`` (after a restart)."""
     try:
         feed = read_feed(spark, feed_path)
-    except Exception:
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" not in str(err):
+            raise
         return 0
     value = feed.where(F.col("batch_id") < below).agg(F.max("feed_no")).first()[0]
     return int(value or 0)
