@@ -40,11 +40,11 @@ def usable(vector: Column) -> Column:
     return F.coalesce(vector.isNotNull() & ordinary & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
-def unit_rows(vectors, size: int) -> np.ndarray:
-    """Vectors as rows of length one in double precision, padded to ``size`` components."""
+def unit_rows(vectors: pa.Array, size: int) -> np.ndarray:
+    """A list column as rows of length one in double precision, padded to ``size`` components."""
+    lengths = vectors.value_lengths().to_numpy(zero_copy_only=False)
     out = np.zeros((len(vectors), size))
-    for row, v in zip(out, vectors):
-        row[:len(v)] = v
+    out[np.arange(size) < lengths[:, None]] = vectors.flatten().to_numpy(zero_copy_only=False)
     out /= np.abs(out).max(axis=1, initial=0, keepdims=True).clip(min=5e-324)
     return out / np.linalg.norm(out, axis=1, keepdims=True).clip(min=5e-324)
 
@@ -53,7 +53,7 @@ def principal_axes(vectors: DataFrame, size: int) -> np.ndarray:
     """The leading axes of about ``SAMPLE`` vectors. They set the order, never the result."""
     share = min(1.0, SAMPLE / max(vectors.count(), 1))
     chosen = vectors.filter(F.pmod(F.xxhash64("embedding"), F.lit(1 << 30)) < int(share * (1 << 30)))
-    rows = unit_rows(chosen.select("embedding").toPandas()["embedding"], size)
+    rows = unit_rows(chosen.select("embedding").toArrow().column(0).combine_chunks(), size)
     _, axes = np.linalg.eigh(rows.T @ rows)
     return axes[:, ::-1][:, :AXES]
 
@@ -79,12 +79,14 @@ def close_pairs(low: np.ndarray, high: np.ndarray, reach: float) -> list[tuple[i
 def links(rows: np.ndarray, places: np.ndarray, apart: np.ndarray | None, least: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Pairs of ``rows`` with cosine of at least ``least``, leaf by leaf.
 
-    With ``apart``, only pairs of rows that differ in it count.
+    With ``apart``, by which rows are then sorted, only pairs that differ in it count.
     """
     cuts = np.arange(0, len(rows), LEAF)
     reach = math.sqrt(max(0.0, 2 - 2 * least)) + SLACK
     for i, j in close_pairs(np.minimum.reduceat(places, cuts), np.maximum.reduceat(places, cuts), reach):
         left, right = slice(cuts[i], cuts[i] + LEAF), slice(cuts[j], cuts[j] + LEAF)
+        if apart is not None and apart[left][0] == apart[right][-1]:
+            continue
         near = rows[left] @ rows[right].T >= least
         if i == j:
             near = np.triu(near, 1)
@@ -99,7 +101,7 @@ def _grid(vectors: DataFrame, axes: np.ndarray, reach: float, size: int) -> Data
     """Add each vector's coordinates on ``axes`` and its grid cell."""
     @F.pandas_udf("places array<double>, cell array<int>")
     def locate(column: pd.Series) -> pd.DataFrame:
-        places = unit_rows(column, size) @ axes
+        places = unit_rows(pa.array(column, pa.list_(pa.float32())), size) @ axes
         return pd.DataFrame({"places": list(places), "cell": list(np.floor(places / reach).astype(np.int32))})
 
     return vectors.withColumn("at", locate("embedding")).select("*", "at.*").drop("at")
@@ -112,8 +114,8 @@ def _compare(least: float, size: int):
         """Links between the two intervals of a pair: for each vector, how many and the smallest one reached."""
         frame = table.select(["side", "node", "copies", "places", "embedding"]).sort_by([("side", "ascending"), ("node", "ascending")])
         node, copies, side = (frame.column(c).to_numpy() for c in ("node", "copies", "side"))
-        rows = unit_rows(frame.column("embedding").to_pylist(), size)
-        places = np.array(frame.column("places").to_pylist())
+        rows = unit_rows(frame.column("embedding").combine_chunks(), size)
+        places = frame.column("places").combine_chunks().flatten().to_numpy().reshape(len(node), -1)
         found = np.zeros(len(node), np.int64)
         label = np.arange(len(node))
         for a, b in links(rows, places, side if side[0] != side[-1] else None, least):
