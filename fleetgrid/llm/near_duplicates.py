@@ -7,10 +7,12 @@
 2. Bins are banded. Documents that agree in a whole band share a bucket. In
    each bucket a document becomes the centre of a star and takes in all that
    resemble it; the next one left over becomes the next centre. So a bucket
-   gives edges to few centres, not pairs.
-3. Stars that touch form a cluster. Similar documents end up in one cluster even
-   where no star edge joins them, since either would be the other's centre in
-   some band. Only inside clusters are full shingle sets compared, in blocks.
+   compares documents with few centres, not in pairs, and gives each document
+   one edge at most.
+3. Stars that touch form a cluster. One bucket may give two similar documents to
+   different stars, but they share many buckets, and in one that lacks those
+   centres they meet. Only inside clusters are full shingle sets compared, in
+   blocks.
 
 Documents with equal sets are treated as one until the end, so a large group of
 copies costs no more than one document. Documents without words link with
@@ -158,7 +160,11 @@ def _whole_groups(batches: Iterator[pa.RecordBatch], key: str, least: int) -> It
 
 
 def star_edges(members: DataFrame) -> DataFrame:
-    """Star edges among ``members`` (bucket, node, sketch) as a, b and bucket."""
+    """Edges a, b that join what touching stars join in each bucket of ``members`` (bucket, node, sketch).
+
+    Stars of one bucket that share a member count as one: each node of it gets
+    a single edge, to the smallest. Each centre also keeps an edge to itself.
+    """
     kinds = pa.schema([("a", pa.binary()), ("b", pa.binary()), ("bucket", pa.int64())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -166,11 +172,14 @@ def star_edges(members: DataFrame) -> DataFrame:
             bucket, node = table.column("bucket").to_numpy(), table.column("node").combine_chunks()
             sketches = np.frombuffer(b"".join(table.column("sketch").to_pylist()), np.uint8).reshape(-1, BINS)
             a, b = stars(bucket, sketches)
+            centres, smallest = a[a == b], local_components(len(bucket), a, b)
+            joined = np.flatnonzero(smallest != np.arange(len(bucket)))
+            a, b = np.concatenate([centres, joined]), np.concatenate([centres, smallest[joined]])
             yield from pa.table([node.take(pa.array(a)), node.take(pa.array(b)), pa.array(bucket[a])], schema=kinds).to_batches()
 
-    # A centre is any member, in another order in each bucket.
+    # Fingerprints order every bucket alike, so documents that share many buckets mostly get the same edge in each.
     return (members.select("bucket", "node", "sketch").repartition("bucket")
-            .sortWithinPartitions("bucket", F.xxhash64("bucket", "node")).mapInArrow(run, "a binary, b binary, bucket long"))
+            .sortWithinPartitions("bucket", "node").mapInArrow(run, "a binary, b binary, bucket long"))
 
 
 def candidate_edges(spark: SparkSession, sets: DataFrame) -> DataFrame:
