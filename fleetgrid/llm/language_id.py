@@ -35,6 +35,7 @@ LETTERS = re.compile(r"[^\W\d_]{1,200}")
 # per letter cancels out and keeps products of small probabilities in range.
 PER_LETTER = 10.0
 CACHED_WORDS = 400_000
+FIT_WORDS = 8_000  # fitted at a time; bounds the driver's memory
 
 
 class Pieces:
@@ -144,9 +145,9 @@ def fit(pieces: Pieces, counts: pd.DataFrame, rounds: int = 3, smoothing: float
 
     for step in range(rounds + 1):
         now, used = weights(), np.zeros_like(used)
-        for a in range(0, len(words), 50_000):
-            part = seen[a:a + 50_000]
-            lattice = pieces.edges(words[a:a + 50_000])
+        for a in range(0, len(words), FIT_WORDS):
+            part = seen[a:a + FIT_WORDS]
+            lattice = pieces.edges(words[a:a + FIT_WORDS])
             of_word = np.repeat(np.arange(len(part)), np.diff(np.searchsorted(lattice.source, np.r_[lattice.first, lattice.size])))
             if step == 0:  # start from how often each piece occurs at all
                 share = part[of_word]
