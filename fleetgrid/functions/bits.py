@@ -24,11 +24,6 @@ def shl(v: Column, n) -> Column:
     return F.call_function("shiftleft", v, _num(n))
 
 
-def shr(v: Column, n) -> Column:
-    """Arithmetic v >> n; n may be an int or a column."""
-    return F.call_function("shiftright", v, _num(n))
-
-
 def shru(v: Column, n) -> Column:
     """Logical (unsigned) v >>> n; n may be an int or a column."""
     return F.call_function("shiftrightunsigned", v, _num(n))

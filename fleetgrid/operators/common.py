@@ -7,8 +7,6 @@ import datetime as dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-HOUR_US = 3_600_000_000
-
 
 def ts_literal(value: str | dt.datetime) -> Column:
     """A UTC timestamp literal from ``yyyy-MM-dd HH:mm:ss[.ffffff]`` text or a datetime."""

@@ -43,12 +43,6 @@ def overwrite_density_windows(density: DataFrame, path: str) -> None:
      .partitionBy(DENSITY_PARTITION).parquet(path))
 
 
-def append_density(density: DataFrame, path: str) -> None:
-    """Append rows to the density table (each bucket written once by its producer)."""
-    (_with_window_key(density.select(*DENSITY_COLUMNS))
-     .write.mode("append").partitionBy(DENSITY_PARTITION).parquet(path))
-
-
 DENSITY_SCHEMA = ("window_start timestamp, cell_len int, cell string, ping_count bigint, lat double, "
                   "lon double, lat_err double, lon_err double, window_us bigint")
 

@@ -46,11 +46,10 @@ def start_live_feed(spark: SparkSession, stream: DataFrame, feed_path: str, chec
         target = os.path.join(feed_path, f"batch_id={batch_id}")
         if sent["n"] is None:
             sent["n"] = _already_sent(spark, feed_path, below=batch_id)
-        rows = live_feed_rows(messages.with_parsed(batch))
-        out = number_feed(rows, sent["n"]).persist()
-        out.write.mode("overwrite").parquet(target)
-        sent["n"] += out.count()
-        out.unpersist()
+        rows = live_feed_rows(messages.with_parsed(batch)).persist()  # numbering reads them several times
+        number_feed(rows, sent["n"]).write.mode("overwrite").parquet(target)
+        sent["n"] += rows.count()
+        rows.unpersist()
 
     writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if trigger is None else writer.trigger(processingTime=trigger)
