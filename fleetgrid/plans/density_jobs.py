@@ -14,7 +14,7 @@ from fleetgrid.plans.docs_jobs import LOCATION_DOCS_TYPED_SQL
 from fleetgrid.plans.feed_jobs import LATE_AFTER_MINUTES, PINGS_SQL_CTE, previous_hour_bounds
 from fleetgrid.session import scratch_path
 from fleetgrid.sources import tables
-from fleetgrid.sources.feed import read_pings
+from fleetgrid.sources.feed import read_pings, read_pings_between
 
 
 def _pings12(spark: SparkSession, data_dir: str, *extra: str) -> DataFrame:
@@ -30,11 +30,11 @@ def cell_counts(spark: SparkSession, data_dir: str, cell_len: int = 7) -> DataFr
 
 
 def multi_length_density(spark: SparkSession, data_dir: str, start: str = "2026-03-02 06:00:00",
-                         end: str = "2026-03-04 06:00:00", lengths=(7, 8)) -> DataFrame:
+                         end: str = "2026-03-04 06:00:00", lengths=(7, 8),
+                         locations_path: str | None = None) -> DataFrame:
     """Counts per cell at lengths 7 and 8 for one range [start, end) of any size, one bucket."""
-    t = F.col("observed_at")
-    p = _pings12(spark, data_dir).where((t >= ts_literal(start)) & (t < ts_literal(end)))
-    return dens.density_rows(p, ts_literal(start), lengths)
+    found = read_pings_between(spark, data_dir, ts_literal(start), ts_literal(end), locations_path=locations_path)
+    return dens.density_rows(dens.with_cells(found), ts_literal(start), lengths)
 
 
 def hourly_density(pings12: DataFrame, lengths=(7, 8)) -> DataFrame:
@@ -55,7 +55,7 @@ def density_backfill(spark: SparkSession, data_dir: str, density_path: str | Non
 
 
 def hourly_density_job(spark: SparkSession, data_dir: str, as_of: str = "2026-03-03 10:20:00",
-                       density_path: str | None = None) -> DataFrame:
+                       density_path: str | None = None, locations_path: str | None = None) -> DataFrame:
     """Hourly entry point: replace the density rows of the last complete hour before ``as_of``.
 
     The hour's folder is overwritten, so a rerun leaves one copy and an hour
@@ -63,10 +63,9 @@ def hourly_density_job(spark: SparkSession, data_dir: str, as_of: str = "2026-03
     """
     path = density_path or scratch_path(spark, "density")
     start, end = previous_hour_bounds(as_of)
-    t = F.col("observed_at")
     window_us = spark.range(1).select(F.unix_micros(start)).first()[0]
-    p = _pings12(spark, data_dir).where((t >= start) & (t < end))
-    tables.replace_density_window(dens.density_rows(p, start), path, window_us)
+    found = read_pings_between(spark, data_dir, start, end, locations_path=locations_path)
+    tables.replace_density_window(dens.density_rows(dens.with_cells(found), start), path, window_us)
     return (tables.read_density(spark, path).where(F.col(tables.DENSITY_PARTITION) == window_us)
             .select(*dens.DENSITY_COLUMNS))
 

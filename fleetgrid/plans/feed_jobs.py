@@ -11,7 +11,7 @@ from fleetgrid.operators.common import (distinct_vehicles, hour_of, seconds_betw
                                         ts_literal)
 from fleetgrid.sources import messages
 from fleetgrid.sources.catalog import read_table
-from fleetgrid.sources.feed import read_messages, read_pings
+from fleetgrid.sources.feed import read_messages, read_pings, read_pings_between
 
 LATE_AFTER_MINUTES = 70
 STALE_AFTER_SECONDS = 120
@@ -70,11 +70,11 @@ def polled_agency_pings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def time_range_filter(spark: SparkSession, data_dir: str, start: str = "2026-03-03 09:00:00",
-                      end: str = "2026-03-03 10:00:00", include_end: bool = False) -> DataFrame:
+                      end: str = "2026-03-03 10:00:00", include_end: bool = False,
+                      locations_path: str | None = None) -> DataFrame:
     """Pings observed in [start, end), or [start, end] with ``include_end``."""
-    t = F.col("observed_at")
-    upper = t <= ts_literal(end) if include_end else t < ts_literal(end)
-    return read_pings(spark, data_dir).where((t >= ts_literal(start)) & upper).select("msg_id", "observed_at")
+    found = read_pings_between(spark, data_dir, ts_literal(start), ts_literal(end), include_end, locations_path)
+    return found.select("msg_id", "observed_at")
 
 
 def previous_hour_bounds(as_of: str):
@@ -83,11 +83,11 @@ def previous_hour_bounds(as_of: str):
     return start, start + F.expr("INTERVAL 1 HOUR")
 
 
-def previous_hour_slice(spark: SparkSession, data_dir: str, as_of: str = "2026-03-03 10:20:00") -> DataFrame:
+def previous_hour_slice(spark: SparkSession, data_dir: str, as_of: str = "2026-03-03 10:20:00",
+                        locations_path: str | None = None) -> DataFrame:
     """Pings of the last complete UTC hour before ``as_of``, labelled with its bounds."""
     start, end = previous_hour_bounds(as_of)
-    p = read_pings(spark, data_dir)
-    return (p.where((F.col("observed_at") >= start) & (F.col("observed_at") < end))
+    return (read_pings_between(spark, data_dir, start, end, locations_path=locations_path)
             .select("msg_id", start.alias("window_start"), end.alias("window_end")))
 
 

@@ -60,6 +60,17 @@ def read_density(spark: SparkSession, path: str) -> DataFrame:
         return spark.createDataFrame([], DENSITY_SCHEMA)
 
 
+LOCATION_SCHEMA = ("msg_id bigint, agency string, vehicle_id string, route_tag string, direction_tag string, "
+                   "lat double, lon double, loc struct<type:string,coordinates:array<double>>, heading double, "
+                   "geohash5 string, geohash6 string, geohash7 string, geohash8 string, observed_at timestamp, "
+                   "day date")
+
+
+def read_locations(spark: SparkSession, path: str) -> DataFrame:
+    """The location table; filter on ``day`` to prune to days."""
+    return spark.read.schema(LOCATION_SCHEMA).parquet(path)
+
+
 def stored(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once under the shared folder and read it back.
 

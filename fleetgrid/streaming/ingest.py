@@ -17,14 +17,11 @@ from pyspark.sql.streaming import StreamingQuery
 from fleetgrid.functions import geohash
 from fleetgrid.session import prepare, scratch_path
 from fleetgrid.sources import messages
+from fleetgrid.sources.tables import read_locations
 from fleetgrid.streaming.source import data_dir_stream, message_stream
 
 LOCATION_COLUMNS = ("msg_id", "agency", "vehicle_id", "route_tag", "direction_tag", "lat", "lon", "loc",
                     "heading", "geohash5", "geohash6", "geohash7", "geohash8", "observed_at", "day")
-LOCATION_SCHEMA = ("msg_id bigint, agency string, vehicle_id string, route_tag string, direction_tag string, "
-                   "lat double, lon double, loc struct<type:string,coordinates:array<double>>, heading double, "
-                   "geohash5 string, geohash6 string, geohash7 string, geohash8 string, observed_at timestamp, "
-                   "day date")
 
 
 def location_records(pings: DataFrame) -> DataFrame:
@@ -56,10 +53,6 @@ def start_ingest(stream: DataFrame, table_path: str, quarantine_path: str, check
     return [q1, q2]
 
 
-def read_locations(spark: SparkSession, table_path: str) -> DataFrame:
-    return spark.read.schema(LOCATION_SCHEMA).parquet(table_path)
-
-
 def run_ingest_once(spark: SparkSession, source_folder: str, table_path: str, quarantine_path: str,
                     checkpoint: str, glob: str = "*.parquet") -> None:
     """Process every message file now in ``source_folder`` and stop (resumable)."""
