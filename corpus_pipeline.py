@@ -15,6 +15,7 @@ from fleetgrid.llm.corpus import read_corpus
 from fleetgrid.sources.tables import stored
 
 LEAST_SCORE = 0.5
+NEAR_PERCENT = 80
 SHARDS = 8
 
 
@@ -25,8 +26,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
-    return near_duplicates.without_near_duplicates(docs)
+    """Keep one document of each group whose shingle sets overlap by ``NEAR_PERCENT``."""
+    return near_duplicates.without_near_duplicates(docs, NEAR_PERCENT)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

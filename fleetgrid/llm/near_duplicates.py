@@ -16,13 +16,15 @@
 
 Documents with equal sets are treated as one until the end, so a large group of
 copies costs no more than one document. Documents without words link with
-nothing. A null doc_id can be linked but never names a component. Two documents
-at the threshold share no bucket with a chance of about 2 in 10 million.
+nothing. A null doc_id can be linked but never names a component. The number of
+bands follows from the threshold: two documents at it share no bucket with a
+chance of about 2 in 10 million.
 """
 
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -38,15 +40,26 @@ from fleetgrid.sources.tables import stored
 
 SHINGLE = 5
 PERCENT = 85
-BANDS, ROWS = 26, 5
-BINS = BANDS * ROWS
-RESEMBLES = 0.70  # of the bins; well below the threshold, since bins only estimate
+ROWS = 5
+MISSED = 2.5e-7
 BUCKET_PART = 4096
 BLOCK = 1024
 _LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
 _ODD = np.random.default_rng(5).integers(1, 2**63, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
+def band_count(percent: int) -> int:
+    """Bands of ``ROWS`` bins that leave two sets at the threshold without a common one with a chance of ``MISSED``."""
+    apart = 1 - (percent / 100) ** ROWS
+    return max(1, math.ceil(math.log(MISSED) / math.log(apart))) if apart > 0 else 1
+
+
+def least_alike(percent: int) -> float:
+    """The share of equal bins from which sets may reach the threshold; below it by 4.8 deviations, since bins only estimate."""
+    share = percent / 100
+    return share - 4.8 * math.sqrt(share * (1 - share) / (band_count(percent) * ROWS))
+
+
 def _scatter(x: np.ndarray) -> np.ndarray:
     x = (x ^ x >> np.uint64(31)) * np.uint64(0xBF58476D1CE4E5B9)
     x = (x ^ x >> np.uint64(29)) * np.uint64(0x94D049BB133111EB)
@@ -67,33 +80,35 @@ def shingles(text: str | None) -> np.ndarray:
     return np.unique(_scatter(total))
 
 
-@lru_cache(maxsize=1)
-def _stand_ins() -> np.ndarray:
+@lru_cache(maxsize=4)
+def _stand_ins(bins: int) -> np.ndarray:
     """For each bin, all bins in the order in which they stand in for it."""
     rng = np.random.default_rng(11)
-    return np.array([rng.permutation(BINS) for _ in range(BINS)])
+    return np.array([rng.permutation(bins) for _ in range(bins)])
 
 
-def signature(found: np.ndarray) -> np.ndarray:
-    """The smallest hash of each bin of a non-empty shingle set."""
-    bins = (found % np.uint64(BINS)).astype(np.int64)
-    out, full = np.zeros(BINS, np.uint64), np.zeros(BINS, bool)
-    out[bins[::-1]] = found[::-1]  # in falling order, so the smallest stays
-    full[bins] = True
+def signature(found: np.ndarray, bins: int) -> np.ndarray:
+    """The smallest hash of each of ``bins`` bins of a non-empty shingle set."""
+    own = (found % np.uint64(bins)).astype(np.int64)
+    out, full = np.zeros(bins, np.uint64), np.zeros(bins, bool)
+    out[own[::-1]] = found[::-1]  # in falling order, so the smallest stays
+    full[own] = True
     empty = np.flatnonzero(~full)
     if len(empty):
-        order = _stand_ins()[empty]
+        order = _stand_ins(bins)[empty]
         out[empty] = out[order[np.arange(len(empty)), full[order].argmax(axis=1)]]
     return out
 
 
 def _band_keys(values: np.ndarray) -> np.ndarray:
-    mixed = _scatter(values.reshape(BANDS, ROWS) + np.arange(BANDS, dtype=np.uint64)[:, None])
-    return _scatter((mixed * _ODD[:ROWS]).sum(axis=1, dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64)).view(np.int64)
+    band = np.arange(len(values) // ROWS, dtype=np.uint64)
+    mixed = _scatter(values.reshape(-1, ROWS) + band[:, None])
+    return _scatter((mixed * _ODD[:ROWS]).sum(axis=1, dtype=np.uint64) + band).view(np.int64)
 
 
-def sketch_documents(documents: DataFrame) -> DataFrame:
+def sketch_documents(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
     """For each row of ``documents`` (doc_id, text): shingle count, set fingerprint, band keys and a byte per bin."""
+    bins = band_count(percent) * ROWS
     kinds = pa.schema([("doc_id", pa.int64()), ("text_hash", pa.int64()), ("n_shingles", pa.int64()), ("node", pa.binary()),
                        ("bands", pa.list_(pa.int64())), ("sketch", pa.binary())])
 
@@ -103,7 +118,7 @@ def sketch_documents(documents: DataFrame) -> DataFrame:
             for text in batch.column("text"):
                 found = shingles(text.as_py())
                 if len(found):
-                    values = signature(found)
+                    values = signature(found, bins)
                     out.append((len(found), hashlib.blake2b(found.tobytes(), digest_size=16).digest(), _band_keys(values),
                                 (_scatter(values) & np.uint64(255)).astype(np.uint8).tobytes()))
                 else:
@@ -116,11 +131,12 @@ def sketch_documents(documents: DataFrame) -> DataFrame:
         run, "doc_id long, text_hash long, n_shingles long, node binary, bands array<long>, sketch binary")
 
 
-def stars(bucket: np.ndarray, sketches: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def stars(bucket: np.ndarray, sketches: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
     """Star edges (row, centre) in each bucket; rows are sorted by bucket.
 
     All buckets advance together: each takes its first row that no centre has
-    yet as the next centre. A centre's edge to itself is included.
+    yet as the next centre, which takes in rows with at least the share ``least``
+    of equal bins. A centre's edge to itself is included.
     """
     rows, waiting = np.arange(len(bucket)), np.ones(len(bucket), bool)
     a, b = [], []
@@ -134,7 +150,7 @@ def stars(bucket: np.ndarray, sketches: np.ndarray) -> tuple[np.ndarray, np.ndar
         alike = np.zeros(len(rows), bool)
         for cut in range(0, len(rows), 50_000):
             part = slice(cut, cut + 50_000)
-            alike[part] = (sketches[rows[part]] == sketches[centres[at[part]]]).mean(axis=1) >= RESEMBLES
+            alike[part] = (sketches[rows[part]] == sketches[centres[at[part]]]).mean(axis=1) >= least
         a.append(rows[alike])
         b.append(centres[at[alike]])
         waiting[rows[alike]] = False
@@ -159,19 +175,20 @@ def _whole_groups(batches: Iterator[pa.RecordBatch], key: str, least: int) -> It
         yield pa.Table.from_batches(held)
 
 
-def star_edges(members: DataFrame) -> DataFrame:
+def star_edges(members: DataFrame, percent: int = PERCENT) -> DataFrame:
     """Edges a, b that join what touching stars join in each bucket of ``members`` (bucket, node, sketch).
 
     Stars of one bucket that share a member count as one: each node of it gets
     a single edge, to the smallest. Each centre also keeps an edge to itself.
     """
+    bins, least = band_count(percent) * ROWS, least_alike(percent)
     kinds = pa.schema([("a", pa.binary()), ("b", pa.binary()), ("bucket", pa.int64())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _whole_groups(batches, "bucket", 10_000):
             bucket, node = table.column("bucket").to_numpy(), table.column("node").combine_chunks()
-            sketches = np.frombuffer(b"".join(table.column("sketch").to_pylist()), np.uint8).reshape(-1, BINS)
-            a, b = stars(bucket, sketches)
+            sketches = np.frombuffer(b"".join(table.column("sketch").to_pylist()), np.uint8).reshape(-1, bins)
+            a, b = stars(bucket, sketches, least)
             centres, smallest = a[a == b], local_components(len(bucket), a, b)
             joined = np.flatnonzero(smallest != np.arange(len(bucket)))
             a, b = np.concatenate([centres, joined]), np.concatenate([centres, smallest[joined]])
@@ -182,7 +199,7 @@ def star_edges(members: DataFrame) -> DataFrame:
             .sortWithinPartitions("bucket", "node").mapInArrow(run, "a binary, b binary, bucket long"))
 
 
-def candidate_edges(spark: SparkSession, sets: DataFrame) -> DataFrame:
+def candidate_edges(spark: SparkSession, sets: DataFrame, percent: int = PERCENT) -> DataFrame:
     """Star edges between the distinct shingle ``sets`` (node, bands, sketch) that share a bucket.
 
     A crowded bucket is dealt into parts, and the centres of its parts meet in
@@ -194,10 +211,10 @@ def candidate_edges(spark: SparkSession, sets: DataFrame) -> DataFrame:
     part = F.pmod(F.xxhash64("node"), F.ceil(F.col("n") / BUCKET_PART))
     members = stored(spark, members.withColumn("whole", F.col("bucket")).withColumn(
         "bucket", F.when(F.col("n") > BUCKET_PART, F.xxhash64("bucket", part)).otherwise(F.col("bucket"))), "bucket-members")
-    edges = stored(spark, star_edges(members).distinct(), "star-edges")
+    edges = stored(spark, star_edges(members, percent).distinct(), "star-edges")
     centres = members.filter(F.col("n") > BUCKET_PART).join(
         edges.filter("a = b").select(F.col("a").alias("node"), "bucket"), ["node", "bucket"], "left_semi")
-    between = star_edges(centres.select(F.col("whole").alias("bucket"), "node", "sketch"))
+    between = star_edges(centres.select(F.col("whole").alias("bucket"), "node", "sketch"), percent)
     return edges.union(between).filter("a <> b").select("a", "b").distinct()
 
 
@@ -257,9 +274,9 @@ def link_documents(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
     ``component_id`` is the smallest doc_id reachable over links.
     """
     spark = documents.sparkSession
-    sketched = stored(spark, sketch_documents(documents), "document-sketches")
+    sketched = stored(spark, sketch_documents(documents, percent), "document-sketches")
     sets = sketched.filter("n_shingles > 0").dropDuplicates(["node"])
-    loose = connected_components(spark, candidate_edges(spark, sets))
+    loose = connected_components(spark, candidate_edges(spark, sets, percent))
     clusters = loose.union(loose.select("root", "root").distinct())
     where = sketched.filter("n_shingles > 0").groupBy("node").agg(F.min(F.struct("doc_id", "text_hash")).alias("at"))
     wanted = (_comparisons(clusters).join(where, "node")

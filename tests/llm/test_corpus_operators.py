@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from fleetgrid.llm import (chat_format, curve_shards, decontaminate, embedding_dedup, language_id, near_duplicates,
                            secret_scan, source_mix, token_file, url_filter)
 
@@ -149,6 +150,28 @@ def test_near_duplicates_equal_brute_force(spark, odd, none):
     assert near_duplicates.link_documents(none).count() == 0
 
 
+def test_pipeline_drops_copies_from_eighty_percent_on(spark):
+    rows = []
+    for pair in range(40):
+        words = prose(300 + pair, 104).split()  # 100 shingles; two new words replace 10, so 90 of 110 are common
+        other = [f"new{k}" if k in (30, 70) else w for k, w in enumerate(words)]
+        rows += [(2 * pair, " ".join(words), "en", "a"), (2 * pair + 1, " ".join(other), "en", "a")]
+    kept = corpus_pipeline.drop_near_duplicates(spark, documents(spark, rows), "")
+    assert sorted(r["doc_id"] for r in kept.collect()) == list(range(0, 80, 2))
+
+
+def test_sketches_find_sets_at_the_threshold():
+    rng = np.random.default_rng(4)
+    for percent in (80, 85):
+        bins = near_duplicates.band_count(percent) * near_duplicates.ROWS
+        for size in [20, 100, 1000] * 100:
+            both = rng.integers(0, 2**63, size, dtype=np.uint64)
+            common, half = size * percent // 100, size * (100 + percent) // 200
+            a, b = (near_duplicates.signature(np.unique(s), bins) for s in (both[:half], np.r_[both[:common], both[half:]]))
+            assert (a == b).mean() >= near_duplicates.least_alike(percent)
+            assert (a == b).reshape(-1, near_duplicates.ROWS).all(axis=1).any()
+
+
 def test_crowded_buckets_meet_again(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "BUCKET_PART", 4)
     monkeypatch.setattr(near_duplicates, "BLOCK", 4)
