@@ -1,16 +1,18 @@
 """Finding benchmark passages in documents, also edited ones.
 
-Texts are compared by their letters and digits in lower case. Each benchmark
-item is cut into overlapping windows. Two strings within ``k`` edits share at
+Texts are compared by their letters and digits in lower case. An item has a
+window for each run of 13 words, and windows of 120 letters that start no
+further apart than the edits they allow; so an excerpt is found wherever it
+begins. Two strings within ``k`` edits share at
 least ``m + 1 - q * (k + 1)`` q-grams, where m is the shorter length, and these
 lie on neighbouring diagonals (text position less window position). So shared
-q-grams are counted in overlapping bands of diagonals, bands that reach the
-count are kept, and a banded alignment confirms that the edits stay within the
-budget.
+q-grams are gathered in overlapping bands of diagonals, windows that reach the
+count in a band are kept, and a banded alignment confirms that the edits stay
+within the budget.
 
-An item is found when any of its windows is: a window is about 20 words, too
-long to recur by chance. Items of under 30 letters are too short to tell from
-ordinary text and are never found. Null and empty texts hold nothing. Long
+An item is found when any of its windows is: 13 words are too many to recur by
+chance. Items and runs of under 30 letters are too short to tell from ordinary
+text and are never found. Null and empty texts hold nothing. Long
 texts are searched whole, a stretch at a time.
 """
 
@@ -31,10 +33,14 @@ from fleetgrid.sources.tables import stored
 
 Q = 8
 WINDOW = 120
+RUN_WORDS = 13
 EDIT_SHARE = 0.1
+BAND = int(WINDOW * EDIT_SHARE) + 1  # neighbouring diagonals that a window within its edits can use
 LEAST_LETTERS = 30
 INDEX_LETTERS = 4_000_000
 STRETCH = 500_000
+TRIED = 256  # windows aligned at a time
+_ANY, _NONE = 0xFFFFFFFE, 0xFFFFFFFF  # no characters: one fits all texts, one fits no window
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _STEPS = [np.uint64(x) for x in (0xD6E8FEB86659FD93, 0xA0761D6478BD642F, 0xE7037ED1A0B428DB)]
 _FILTER_BITS = 22
@@ -71,28 +77,46 @@ def qgrams(codes: np.ndarray) -> np.ndarray:
     return found
 
 
+def windows(text: str) -> tuple[np.ndarray, list[tuple[int, int]]]:
+    """The letters of a benchmark item and the start and end of each of its windows."""
+    codes, at = letters(text)
+    size = len(codes)
+    if size < LEAST_LETTERS:
+        return codes, []
+    last = max(0, size - WINDOW)
+    found = {(k, min(size, k + WINDOW)) for k in [*range(0, last, BAND - 1), last]}
+    gaps = np.cumsum([c.isspace() for c in text])[at]
+    starts = np.flatnonzero(np.diff(gaps, prepend=-1))
+    ends = np.append(starts[1:], size)[RUN_WORDS - 1:]
+    found.update((a, b) for a, b in zip(starts.tolist(), ends.tolist()) if LEAST_LETTERS <= b - a < WINDOW)
+    return codes, sorted(found)
+
+
 class PassageIndex:
-    """The windows of some benchmark items, by q-gram."""
+    """The letters of some benchmark items in one row, with their windows and q-grams."""
 
     def __init__(self, items: list[tuple[int, str]]):
-        self.items, self.windows = [], []
+        rows, grams, places, spans, self.items, size = [np.zeros(0, np.uint32)], [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [], [], 0
         for item_id, text in items:
-            codes, _ = letters(text)
-            for at in range(0, max(1, len(codes) - WINDOW // 2), WINDOW // 2):
-                window = codes[max(0, min(at, len(codes) - WINDOW)):][:WINDOW]
-                if len(window) >= LEAST_LETTERS:
-                    self.items.append(item_id)
-                    self.windows.append(window)
-        sizes = np.array([len(w) for w in self.windows], np.int64)
+            codes, own = windows(text)
+            if own:
+                rows.append(codes)
+                grams.append(qgrams(codes))
+                places.append(np.arange(len(grams[-1])) + size)
+                spans.append(np.array(own) + size)
+                self.items += [item_id] * len(own)
+                size += len(codes)
+        self.codes = np.concatenate(rows)
+        self.item_at = np.repeat(np.arange(len(spans)), [len(s) for s in spans])
+        self.start, self.end = np.concatenate([*spans, np.zeros((0, 2), np.int64)]).astype(np.int64).T.copy()
+        sizes = self.end - self.start
         self.edits = np.minimum(sizes * EDIT_SHARE, (sizes - 2 * Q) // Q).astype(np.int64)
         self.needed = sizes + 1 - Q * (self.edits + 1)
-        grams = [qgrams(w) for w in self.windows]
-        found = np.concatenate([*grams, np.zeros(0, np.uint64)])
+        found = np.concatenate(grams)
         order = np.argsort(found, kind="stable")
         self.grams, first = np.unique(found[order], return_index=True)
         self.first = np.append(first, len(found))
-        self.window_of = np.repeat(np.arange(len(grams)), [len(g) for g in grams])[order]
-        self.place_of = np.concatenate([*(np.arange(len(g)) for g in grams), np.zeros(0, np.int64)])[order]
+        self.place_of = np.concatenate(places)[order]
         self.filter = np.zeros(1 << _FILTER_BITS, bool)
         self.filter[self._slots(self.grams)] = True
 
@@ -101,7 +125,7 @@ class PassageIndex:
         return (grams * _MIX >> np.uint64(64 - _FILTER_BITS)).astype(np.int64)
 
     def _shared(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Window and diagonal of every q-gram that ``codes`` share with a window."""
+        """Place among the items and diagonal of every q-gram that ``codes`` share with them."""
         grams = qgrams(codes)
         at = np.flatnonzero(self.filter[self._slots(grams)])
         row = np.searchsorted(self.grams, grams[at])
@@ -110,59 +134,87 @@ class PassageIndex:
         at, row = at[real], row[real]
         counts = self.first[row + 1] - self.first[row]
         each = np.repeat(self.first[row] - (np.cumsum(counts) - counts), counts) + np.arange(counts.sum())
-        return self.window_of[each], np.repeat(at, counts) - self.place_of[each]
+        return self.place_of[each], np.repeat(at, counts) - self.place_of[each]
+
+    def _candidates(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Windows that share enough q-grams with ``codes`` in a band, and the band's lowest diagonal; most shared first."""
+        place, diagonal = self._shared(codes)
+        size = len(self.codes)
+        band = (diagonal + size) // BAND + 1  # not negative, nor is the one below
+        hits = np.sort(np.concatenate([band * size + place, (band - 1) * size + place]))
+        # A hit can only open a window if enough others follow within a window's length.
+        others = int(self.needed.min()) - 1
+        opens = np.flatnonzero(hits[others:] - hits[:-others] <= WINDOW - Q)
+        band, place = hits[opens] // size, hits[opens] % size
+        # Each window belongs to the first hit in it.
+        before = np.where(opens > 0, hits[opens - 1] - band * size, -1)
+        low = np.searchsorted(self.start, np.maximum(before, place - WINDOW), side="right")
+        counts = np.maximum(np.searchsorted(self.start, place, side="right") - low, 0)
+        window = np.repeat(low - (np.cumsum(counts) - counts), counts) + np.arange(counts.sum())
+        first, band = np.repeat(opens, counts), np.repeat(band, counts)
+        shared = np.searchsorted(hits, band * size + self.end[window] - Q, side="right") - first
+        kept = np.flatnonzero(shared >= self.needed[window])
+        kept = kept[np.lexsort((window[kept], -shared[kept]))]
+        return window[kept], (band[kept] - 1) * BAND - size
+
+    def _aligned(self, window: np.ndarray, low: np.ndarray, codes: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """Each window with its fewest edits in the band from diagonal ``low`` on, and where it ends in ``codes``."""
+        start, end = self.start[window, None], self.end[window, None]
+        place = start + np.arange((end - start).max(initial=0))
+        texts = np.where(place < end, self.codes[np.minimum(place, len(self.codes) - 1)], np.uint32(_ANY))
+        edits, last = align(texts, codes, low + start[:, 0] - BAND, 4 * BAND)
+        return zip(window.tolist(), edits.tolist(), last.tolist())
 
     def search(self, text: str | None) -> list[tuple[int, int, int, int]]:
         """item_id, start, end and edits of each item in ``text``, once per item.
 
-        The place is that of a confirmed window, bands with most shared q-grams
+        The place is that of a confirmed window, those with most shared q-grams
         first. The end is exact; the start may be off by as many characters as
         there are edits.
         """
-        if not text or not self.windows:
+        if not text or not self.items:
             return []
         codes, at = letters(text)
         found: dict[int, tuple[int, int, int, int]] = {}
         for begin in range(0, max(1, len(codes) - 2 * WINDOW), STRETCH):
             part = codes[begin:begin + STRETCH + 2 * WINDOW]
-            window, diagonal = self._shared(part)
-            wide = self.edits[window] + 1
-            diagonal = diagonal + WINDOW  # not negative from here on
-            band = diagonal // wide
-            keys = np.concatenate([window << 32 | band, window << 32 | np.maximum(band - 1, 0)])
-            keys, counts = np.unique(keys, return_counts=True)
-            keys, counts = keys[kept := counts >= self.needed[keys >> 32]], counts[kept]
-            for key in keys[np.argsort(-counts, kind="stable")]:
-                w, low = int(key >> 32), int(key & 0xFFFFFFFF)
-                k, item = int(self.edits[w]), self.items[w]
-                if item in found:
-                    continue
-                edits, last = align(self.windows[w], part, low * (k + 1) - WINDOW - k, 4 * k + 2)
-                if edits <= k:
-                    first = max(0, begin + last - len(self.windows[w]))
-                    found[item] = (item, int(at[first]), int(at[begin + last - 1]) + 1, edits)
+            window, low = self._candidates(part)
+            # The best window of each item first; it mostly settles the item.
+            _, best = np.unique(self.item_at[window], return_index=True)
+            rest = np.setdiff1d(np.arange(len(window)), best)
+            for turn in (best, rest):
+                turn = turn[[self.items[w] not in found for w in window[turn]]] if found else turn
+                for cut in range(0, len(turn), TRIED):
+                    tried = turn[cut:cut + TRIED]
+                    for w, edits, last in self._aligned(window[tried], low[tried], part):
+                        if edits <= self.edits[w] and self.items[w] not in found:
+                            first = max(0, begin + last - int(self.end[w] - self.start[w]))
+                            found[self.items[w]] = (self.items[w], int(at[first]), int(at[begin + last - 1]) + 1, edits)
         return sorted(found.values())
 
 
-def align(window: np.ndarray, codes: np.ndarray, low: int, width: int) -> tuple[int, int]:
+def align(window: np.ndarray, codes: np.ndarray, low: int | np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The fewest edits that turn ``window`` into a stretch of ``codes``, and where the stretch ends.
 
-    Only the ``width`` diagonals from ``low`` on are looked at.
+    Only the ``width`` diagonals from ``low`` on are looked at. Several windows
+    can be rows of ``window``, each with its own ``low``; ``_ANY`` fills up short ones.
     """
+    window, low = window.T, np.asarray(low)
     size, far = len(window), len(window) + width
-    stretch = np.full(size + width, 0xFFFFFFFF, np.uint32)
-    begin, end = max(low, 0), max(0, min(low + size + width, len(codes)))
-    stretch[begin - low:end - low] = codes[begin:end]
-    slope = np.arange(width)
-    cost = np.full(width + 1, far)  # the last one stands for all diagonals above
-    cost[:width][(slope + low >= 0) & (slope + low <= len(codes))] = 0
+    column = (-1,) + (1,) * low.ndim
+    at = low + np.arange(size + width).reshape(column)
+    stretch = np.where((at >= 0) & (at < len(codes)), codes[np.clip(at, 0, len(codes) - 1)], np.uint32(_NONE))
+    slope = np.arange(width, dtype=np.int32).reshape(column)
+    cost = np.full((width + 1, *low.shape), far, np.int32)  # the last one stands for all diagonals above
+    cost[:-1][(slope + low >= 0) & (slope + low <= len(codes))] = 0
     for i in range(size):
-        step = np.minimum(cost[:-1] + (stretch[i:i + width] != window[i]), cost[1:] + 1)
-        cost[:-1] = np.minimum.accumulate(step - slope) + slope  # characters that only the text has
-    ends = slope + low + size
+        differs = (stretch[i:i + width] != window[i]) & (window[i] != _ANY)
+        step = np.minimum(cost[:-1] + differs, cost[1:] + 1)
+        cost[:-1] = np.minimum.accumulate(step - slope, axis=0) + slope  # characters that only the text has
+    ends = slope + low + (window != _ANY).sum(axis=0)
     cost = np.where((ends > 0) & (ends <= len(codes)), cost[:-1], far)
-    best = int(cost.argmin())
-    return int(cost[best]), int(ends[best])
+    best = cost.argmin(axis=0)
+    return cost.min(axis=0), np.take_along_axis(ends, best[None], axis=0)[0]
 
 
 def passage_indexes(spark: SparkSession, benchmark: DataFrame) -> Iterator[Broadcast]:

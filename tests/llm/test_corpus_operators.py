@@ -87,6 +87,15 @@ def test_passages_with_edits_are_found(spark, none):
     assert decontaminate.find_passages(none, items).count() == 0
 
 
+def test_excerpts_are_found_wherever_they_begin():
+    words, run = prose(70, 70).split(), "".join(prose(71, 90).split())
+    index = decontaminate.PassageIndex([(1, " ".join(words)), (2, run)])
+    for k in range(len(words) - 12):
+        assert [f[0] for f in index.search(f"{prose(72, 30, 'de')} {' '.join(words[k:k + 13])} {prose(73, 30, 'de')}")] == [1]
+    for k in range(len(run) - 119):
+        assert [f[0] for f in index.search(f"{prose(72, 30, 'de')} {run[k:k + 120]} {prose(73, 30, 'de')}")] == [2]
+
+
 def test_band_alignment_equals_edit_distance():
     rng = np.random.default_rng(3)
     for _ in range(40):
