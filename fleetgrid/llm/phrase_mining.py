@@ -36,23 +36,30 @@ LEAST_COUNT = 100
 COVERED_PERCENT = 100
 TOP = 2000
 BLOCK_POSITIONS = 1_000_000
+ROWS_AT_ONCE = 10_000
 
-# ``phrases`` holds the text of the block's phrases and ``counts`` how often each occurs. ``places`` has, for every
-# position, the number of the phrase that begins there, from 1 on, or 0 if there is none or a piece ends.
-BLOCKS = "block long, lang string, phrases array<string>, counts array<long>, places binary"
-BLOCK_FIELDS = pa.schema([("block", pa.int64()), ("lang", pa.string()), ("phrases", pa.list_(pa.string())),
-                          ("counts", pa.list_(pa.int64())), ("places", pa.binary())])
+# A block has one row for each of its phrases, numbered from 1 on, with the number ``n`` of its occurrences. Row 0 holds
+# the ``places``: for every position the number of the phrase that begins there, or 0 if there is none or a piece ends.
+BLOCKS = "block long, lang string, number int, phrase string, n long, places binary"
+BLOCK_FIELDS = pa.schema([("block", pa.int64()), ("lang", pa.string()), ("number", pa.int32()), ("phrase", pa.string()),
+                          ("n", pa.int64()), ("places", pa.binary())])
 
 # Bytes that end a piece become a line break, and a tab a blank.
 PREPARED = bytes(10 if chr(b) in ".,;:!?\n\v\f\r" else 32 if b == 9 else ord(chr(b).lower()) if b < 128 else b for b in range(256))
 
 
-def _block(block: int, lang: str, phrases: pa.Array, counts: np.ndarray, places: np.ndarray) -> pa.RecordBatch:
-    row = {"block": block, "lang": lang, "phrases": phrases, "counts": counts, "places": places.astype("<i4").tobytes()}
-    return pa.RecordBatch.from_pylist([row], schema=BLOCK_FIELDS)
+def _block(block: int, lang: str, phrases: list[str], counts: np.ndarray, places: np.ndarray) -> Iterator[pa.RecordBatch]:
+    row = {"block": block, "lang": lang, "number": 0, "places": places.astype("<i4").tobytes()}
+    yield pa.RecordBatch.from_pylist([row], schema=BLOCK_FIELDS)
+    for at in range(0, len(phrases), ROWS_AT_ONCE):
+        n = len(phrases[at:at + ROWS_AT_ONCE])
+        yield pa.RecordBatch.from_arrays(
+            [pa.repeat(block, n), pa.repeat(lang, n), pa.array(range(at + 1, at + n + 1), pa.int32()),
+             pa.array(phrases[at:at + n], pa.string()), pa.array(counts[at:at + n], pa.int64()), pa.nulls(n, pa.binary())],
+            schema=BLOCK_FIELDS)
 
 
-def word_places(texts: list[str | None]) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
+def word_places(texts: list[str | None]) -> Iterator[tuple[list[str], np.ndarray, np.ndarray]]:
     """Words of ``texts``, their counts and places, cut at the end of a piece after about a million positions."""
     words: list[bytes] = []
     for k, text in enumerate(texts):
@@ -64,13 +71,13 @@ def word_places(texts: list[str | None]) -> Iterator[tuple[pa.Array, np.ndarray,
             words = words[cut:]
 
 
-def _numbered(words: list[bytes]) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+def _numbered(words: list[bytes]) -> tuple[list[str], np.ndarray, np.ndarray]:
     column = pa.array(words, pa.binary())
     coded = column.filter(pc.not_equal(column, b"")).dictionary_encode()
     places, found = coded.indices.to_numpy() + 1, coded.dictionary
     ends = pc.index(found, b"\n").as_py() + 1
     places = np.where(places == ends, 0, places - (places > ends))
-    kept = found.filter(pc.not_equal(found, b"\n")).cast(pa.string())
+    kept = found.filter(pc.not_equal(found, b"\n")).cast(pa.string()).to_pylist()
     return kept, np.bincount(places, minlength=len(kept) + 1)[1:], places
 
 
@@ -92,7 +99,7 @@ def _word_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang in batch.column("lang").unique().to_pylist():
             texts = batch.filter(pc.equal(batch.column("lang"), lang)).column("text").to_pylist()
             for found in word_places(texts):
-                yield _block(block, lang, *found)
+                yield from _block(block, lang, *found)
                 block += 1
 
 
@@ -101,11 +108,12 @@ def _longer_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         for at in range(batch.num_rows):
             row = batch.slice(at, 1).to_pylist()[0]
             # Phrases that are not frequent lose their places, and the others are numbered anew.
-            numbers = np.zeros(row["n_phrases"] + 1, np.int32)
+            places = np.frombuffer(row["places"], "<i4")
+            numbers = np.zeros(places.max() + 1, np.int32)
             numbers[row["frequent"]] = np.arange(1, len(row["frequent"]) + 1)
-            longer, counts, places = join_neighbours(row["phrases"], numbers[np.frombuffer(row["places"], "<i4")])
+            longer, counts, places = join_neighbours(row["phrases"], numbers[places])
             if longer:
-                yield _block(row["block"], row["lang"], longer, counts, places)
+                yield from _block(row["block"], row["lang"], longer, counts, places)
 
 
 def frequent_phrases(spark: SparkSession, documents: DataFrame, longest: int = LONGEST,
@@ -116,20 +124,17 @@ def frequent_phrases(spark: SparkSession, documents: DataFrame, longest: int = L
     """
     texts = documents.select(F.coalesce("lang", F.lit(UNKNOWN)).alias("lang"), "text")
     blocks = stored(spark, texts.mapInArrow(_word_blocks, BLOCKS), "phrase-places")
-    sizes = blocks.select("lang", F.explode("counts").alias("n")).groupBy("lang").agg(F.sum("n").alias("n"))
+    sizes = stored(spark, blocks.filter("number > 0").groupBy("lang").agg(F.sum("n").alias("n")), "phrase-words")
     frequent = []
     for length in range(1, longest + 1):
-        # The blocks' own phrases, one row for each; equal phrases of other blocks are added up.
-        own = (blocks.select("block", "lang", F.arrays_zip("phrases", "counts").alias("z")).select("block", "lang", F.posexplode("z"))
-               .select("block", "lang", (F.col("pos") + 1).alias("number"), F.col("col.phrases").alias("phrase"), F.col("col.counts").alias("n")))
+        own = blocks.filter("number > 0")
         counted = own.groupBy("lang", "phrase").agg(F.sum("n").alias("count")).filter(F.col("count") >= least_count)
         frequent.append(stored(spark, counted.select("lang", F.lit(length).alias("length"), "phrase", "count"), "phrase-counts"))
         if length == longest:
             break
         kept = (own.join(frequent[-1].select("lang", "phrase"), ["lang", "phrase"], "left_semi")
-                .groupBy("block").agg(F.sort_array(F.collect_list(F.struct("number", "phrase"))).alias("kept"))
-                .select("block", F.col("kept.number").alias("frequent"), F.col("kept.phrase").alias("phrases")))
-        joined = blocks.select("block", "lang", F.size("phrases").alias("n_phrases"), "places").join(kept, "block")
+                .groupBy("block").agg(F.collect_list("number").alias("frequent"), F.collect_list("phrase").alias("phrases")))
+        joined = blocks.filter("number = 0").select("block", "lang", "places").join(kept, "block")
         blocks = stored(spark, joined.mapInArrow(_longer_blocks, BLOCKS), "phrase-places")
     return reduce(DataFrame.unionByName, frequent), sizes
 
