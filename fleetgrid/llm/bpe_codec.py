@@ -33,7 +33,7 @@ from fleetgrid.functions.stages import fence
 from fleetgrid.llm.corpus import read_corpus
 
 TOKENIZER = "byte_bpe_50k.json"
-CACHED_PIECES = 1_000_000
+CACHED_PIECES = 500_000
 LONGEST_CACHED = 64
 ROWS_AT_ONCE = 256
 NOTHING = -1
@@ -55,6 +55,22 @@ def byte_alphabet() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + k): b for k, b in enumerate(others)}
 
 
+@lru_cache(maxsize=1)
+def token_bytes(path: str) -> list[bytes]:
+    """The bytes of every token of the tokenizer file, by id."""
+    with open(path, encoding="utf-8") as file:
+        stored = json.load(file)
+    alphabet, vocabulary = byte_alphabet(), stored["model"]["vocab"]
+    found = {token: bytes(alphabet[c] for c in text) for text, token in vocabulary.items()}
+    found |= {t["id"]: t["content"].encode() for t in stored["added_tokens"]}
+    return [found.get(token, b"") for token in range(1 + max(found))]
+
+
+def decode(ids: bytes | None, tokens: list[bytes]) -> str:
+    """The text of the ids; bytes that are not UTF-8 become replacement characters."""
+    return b"".join(map(tokens.__getitem__, np.frombuffer(ids or b"", "<u4").tolist())).decode("utf-8", "replace")
+
+
 class Fits(dict):
     """Whether two tokens may follow each other, found once for each pair. Any token may come first."""
 
@@ -68,13 +84,13 @@ class Fits(dict):
 
 
 class BpeCodec:
-    """Encodes and decodes with the vocabulary and merges of a byte-level tokenizer file."""
+    """Encodes with the vocabulary and merges of a byte-level tokenizer file."""
 
     def __init__(self, path: str):
         with open(path, encoding="utf-8") as file:
             stored = json.load(file)
         vocabulary, merges = stored["model"]["vocab"], stored["model"]["merges"]
-        size = 1 + max([*vocabulary.values(), *(t["id"] for t in stored["added_tokens"])])
+        size = 1 + max(vocabulary.values())
         self.splitter = Tokenizer.from_file(path).pre_tokenizer
         self.special = {t["content"]: t["id"] for t in stored["added_tokens"]}
         self.special_text = re.compile("|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) or r"(?!)")
@@ -84,12 +100,7 @@ class BpeCodec:
             first, second = pair.split(" ") if isinstance(pair, str) else pair
             token, parts = vocabulary[first + second], (vocabulary[first], vocabulary[second])
             self.parts[token], self.rank[token], self.merged[parts] = parts, rank, rank
-        alphabet = byte_alphabet()
-        self.bytes = [b""] * size
-        for text, token in vocabulary.items():
-            self.bytes[token] = bytes(alphabet[c] for c in text)
-        for text, token in self.special.items():
-            self.bytes[token] = text.encode()
+        self.bytes = token_bytes(path)
         # The automaton takes text, so one Latin-1 character stands for each byte.
         self.ends = ahocorasick.Automaton()
         for token in filter(self._is_own_encoding, vocabulary.values()):
@@ -158,10 +169,6 @@ class BpeCodec:
             at = special.end()
         return b"".join([*found, self._encode_plain((text or "")[at:])])
 
-    def decode(self, ids: bytes | None) -> str:
-        """The text of the ids; bytes that are not UTF-8 become replacement characters."""
-        return b"".join(map(self.bytes.__getitem__, np.frombuffer(ids or b"", "<u4").tolist())).decode("utf-8", "replace")
-
 
 @lru_cache(maxsize=1)
 def bpe_codec(path: str) -> BpeCodec:
@@ -189,11 +196,12 @@ def bpe_ids(text: Column, tokenizer: str) -> Column:
 def bpe_text(ids: Column, tokenizer: str) -> Column:
     """The text of each row's ids."""
     @F.arrow_udf("string")
-    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        tokens = token_bytes(tokenizer)
         for batch in batches:
-            yield _by_parts(batch, pa.string(), bpe_codec(tokenizer).decode)
+            yield _by_parts(batch, pa.string(), lambda row: decode(row, tokens))
 
-    return decode(ids)
+    return texts(ids)
 
 
 def document_round_trips(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
