@@ -37,6 +37,8 @@ COVERED_PERCENT = 100
 TOP = 2000
 BLOCK_POSITIONS = 1_000_000
 ROWS_AT_ONCE = 10_000
+# Up to so many frequent phrases, some 30 bytes each, are sent to every executor. More are joined by shuffling.
+BROADCAST_PHRASES = 500_000
 
 # A block has one row for each of its phrases, numbered from 1 on, with the number ``n`` of its occurrences. Row 0 holds
 # the ``places``: for every position the number of the phrase that begins there, or 0 if there is none or a piece ends.
@@ -132,7 +134,9 @@ def frequent_phrases(spark: SparkSession, documents: DataFrame, longest: int = L
         frequent.append(stored(spark, counted.select("lang", F.lit(length).alias("length"), "phrase", "count"), "phrase-counts"))
         if length == longest:
             break
-        kept = (own.join(frequent[-1].select("lang", "phrase"), ["lang", "phrase"], "left_semi")
+        known = frequent[-1].select("lang", "phrase")
+        known = F.broadcast(known) if known.count() <= BROADCAST_PHRASES else known
+        kept = (own.join(known, ["lang", "phrase"], "left_semi")
                 .groupBy("block").agg(F.collect_list("number").alias("frequent"), F.collect_list("phrase").alias("phrases")))
         joined = blocks.filter("number = 0").select("block", "lang", "places").join(kept, "block")
         blocks = stored(spark, joined.mapInArrow(_longer_blocks, BLOCKS), "phrase-places")
