@@ -47,15 +47,23 @@ _PARSED = ("agency", "vehicle_id", "is_object", "has_keys", "route_tag", "direct
 REASONS = ("not_json", "bad_time", "bad_latitude", "bad_longitude", "bad_heading")
 
 
+# Producers write coordinates and headings that are not finite as bare words, which JSON has no place for.
+_BARE_WORD = r'("(?:latitude|longitude|heading)"\s*:\s*)[+-]?(?:NaN|Infinity|INF)\b'
+
+
 def parse_wire(value: Column) -> Column:
     """struct of the wire keys as text (``predictable`` as VARIANT), plus the corrupt text.
 
-    The value is read as the only element of a list, since the parser would
-    otherwise ignore what follows the object.
+    The parser ignores what follows the first complete value. The message is
+    therefore read as a list of itself and an end mark. The mark depends on
+    the text, so a message can't close the list and bring its own.
     """
-    listed = F.from_json(F.concat(F.lit("["), value, F.lit("]")), T.ArrayType(WIRE_SCHEMA),
-                         {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT, "allowSingleQuotes": "false"})
-    return F.when(F.size(listed) == 1, F.get(listed, F.lit(0)))
+    text = F.regexp_replace(value, _BARE_WORD, '$1"NaN"')
+    mark = F.xxhash64(value).cast("string")
+    listed = F.from_json(F.concat(F.lit("["), text, F.lit(',{"timestamp":"'), mark, F.lit('"}]')), T.ArrayType(WIRE_SCHEMA),
+                         {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT, "allowSingleQuotes": "false",
+                          "allowNonNumericNumbers": "false"})
+    return F.when((F.size(listed) == 2) & (F.get(listed, F.lit(1))["timestamp"] == mark), F.get(listed, F.lit(0)))
 
 
 def with_parsed(messages: DataFrame, value: str = "value") -> DataFrame:
