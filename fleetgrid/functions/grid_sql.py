@@ -136,3 +136,10 @@ def neighbor_cell(x_30: str, y_30: str, length: str, dx: int, dy: int) -> str:
     y = f"(({y_30} >> ({BITS} - {by})) + {dy})"
     cell = cell12(f"(({x}) << ({BITS} - {bx}))", f"(({y}) << ({BITS} - {by}))")
     return f"CASE WHEN {y} >= 0 AND {y} < (1 << {by}) THEN substr({cell}, 1, {length}) END"
+
+
+def great_circle_m(lat1: str, lon1: str, lat2: str, lon2: str, radius: float) -> str:
+    """Metres along the great circle between two points."""
+    half = (f"pow(sin(radians({lat2} - {lat1}) / 2), 2) + cos(radians({lat1})) * cos(radians({lat2})) "
+            f"* pow(sin(radians({lon2} - {lon1}) / 2), 2)")
+    return f"(2 * {radius} * asin(sqrt(least({half}, 1.0))))"
