@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetgrid.functions import geohash
@@ -10,11 +12,13 @@ from fleetgrid.functions import grid_sql as gsql
 from fleetgrid.operators import density as dens
 from fleetgrid.operators import ordered
 from fleetgrid.operators.common import distinct_vehicles, hour_of, ts_literal
+from fleetgrid.operators.components import connected_components
 from fleetgrid.plans.docs_jobs import LOCATION_DOCS_TYPED_SQL
 from fleetgrid.plans.feed_jobs import LATE_AFTER_MINUTES, PINGS_SQL_CTE, previous_hour_bounds
 from fleetgrid.session import scratch_path
 from fleetgrid.sources import tables
 from fleetgrid.sources.feed import read_pings, read_pings_between
+from fleetgrid.streaming.ingest import message_stream_ingest
 
 
 def _pings12(spark: SparkSession, data_dir: str, *extra: str) -> DataFrame:
@@ -182,6 +186,55 @@ def cell_flows_per_hour(spark: SparkSession, data_dir: str, cell_len: int = 6) -
         F.count(F.lit(1)).alias("moves"), distinct_vehicles(F.col("agency"), F.col("vehicle_id")).alias("vehicles"))
 
 
+def density_period_comparison(spark: SparkSession, data_dir: str, base_start: str = "2026-03-02 06:00:00",
+                              base_end: str = "2026-03-02 10:00:00", start: str = "2026-03-03 06:00:00",
+                              end: str = "2026-03-03 10:00:00", locations_path: str | None = None) -> DataFrame:
+    """Positions per length-7 cell in two time ranges, and how many more an hour the second one has.
+
+    Both ranges are counted in one pass over the stored location table, which
+    reads only their days. Without ``locations_path``, the stored messages are
+    ingested first.
+    """
+    if locations_path is None:
+        locations_path = scratch_path(spark, "compared")
+        message_stream_ingest(spark, data_dir, locations_path)
+        locations_path = os.path.join(locations_path, "locations")
+
+    def counted(lo: str, hi: str) -> tuple[Column, Column, Column]:
+        low, high = ts_literal(lo), ts_literal(hi)
+        inside = (F.col("observed_at") >= low) & (F.col("observed_at") < high)
+        hours = (F.unix_micros(high) - F.unix_micros(low)) / F.lit(3.6e9)
+        return inside, F.col("day").between(F.to_date(low), F.to_date(high)), hours
+
+    (in_base, base_days, base_hours), (in_range, days, hours) = counted(base_start, base_end), counted(start, end)
+    found = tables.read_locations(spark, locations_path).where((base_days & in_base) | (days & in_range))
+    cells = found.groupBy(F.col("geohash7").alias("cell")).agg(F.count_if(in_base).alias("base_count"), F.count_if(in_range).alias("ping_count"))
+    # A range without length holds no positions, and so no change.
+    per_hour = [F.coalesce(F.try_divide(c, h), F.lit(0.0)) for c, h in (("ping_count", hours), ("base_count", base_hours))]
+    return dens.with_centres(cells).select("cell", "lat", "lon", "base_count", "ping_count",
+                                           (per_hour[0] - per_hour[1]).alias("change_per_hour"))
+
+
+def busy_zones_per_hour(spark: SparkSession, data_dir: str, cell_len: int = 7) -> DataFrame:
+    """Cells with more pings than the hour's average cell, joined with their busy neighbours into zones.
+
+    A zone is named after its smallest cell.
+    """
+    counts = dens.counts_by_cell(_pings12(spark, data_dir), hour_of(F.col("observed_at")), [cell_len])
+    # The totals of an hour come from a table of one row per hour, so no task holds all cells of an hour.
+    counts = tables.stored(spark, counts, "hourly-cells")
+    totals = counts.groupBy("window_start").agg(F.sum("ping_count").alias("pings"), F.count(F.lit(1)).alias("cells"))
+    busy = counts.join(totals, "window_start").where(F.col("ping_count") * F.col("cells") > F.col("pings"))
+    busy = busy.select(F.struct("window_start", "cell").alias("node"), "cell", "ping_count")
+    beside = geohash.with_neighbors(busy, "cell", "near").select(F.col("node").alias("a"), F.explode("near.member").alias("cell"))
+    links = beside.select("a", F.struct(F.col("a.window_start"), F.col("cell")).alias("b")).where(F.col("a") < F.col("b"))
+    roots = connected_components(spark, links.join(busy.select(F.col("node").alias("b")), "b", "left_semi"))
+    zoned = busy.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    sizes = zoned.groupBy("root").agg(F.count(F.lit(1)).alias("zone_cells"), F.sum("ping_count").alias("zone_pings"))
+    return zoned.join(sizes, "root").select("node.window_start", "cell", F.col("root.cell").alias("zone"), "ping_count",
+                                            "zone_cells", "zone_pings")
+
+
 def heavy_hitter_cells(spark: SparkSession, data_dir: str, share: float = 0.01, cell_len: int = 8) -> DataFrame:
     """Cells holding at least ``share`` of all pings, with their exact counts.
 
@@ -372,3 +425,14 @@ SELECT msg_id, agency, vehicle_id, route_tag, direction_tag, lat, lon,
        observed_at, CAST(observed_at AS DATE) AS day
 FROM pings12
 """
+
+DENSITY_PERIOD_COMPARISON_SQL = f"""
+WITH {PINGS12_SQL_CTE}, c AS (
+  SELECT substr(cell12, 1, 7) AS cell, 7 AS cell_len, any_value(gx) AS gx, any_value(gy) AS gy,
+         count(*) FILTER (observed_at >= '2026-03-02 06:00:00' AND observed_at < '2026-03-02 10:00:00') AS base_count,
+         count(*) FILTER (observed_at >= '2026-03-03 06:00:00' AND observed_at < '2026-03-03 10:00:00') AS ping_count
+  FROM pings12 GROUP BY 1
+)
+SELECT cell, {centre_sql('lat', 'lon')}, base_count, ping_count, ping_count / 4.0 - base_count / 4.0 AS change_per_hour
+FROM c WHERE base_count + ping_count > 0
+"""
