@@ -10,6 +10,7 @@ shared folder when several branches of a plan read it.
 from __future__ import annotations
 
 import os
+from weakref import WeakKeyDictionary
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -71,6 +72,10 @@ def read_locations(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(LOCATION_SCHEMA).parquet(path)
 
 
+# The folders that ``stored`` has made in this process, by the table read from each.
+_stored_paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
+
 def stored(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once under the shared folder and read it back.
 
@@ -80,4 +85,12 @@ def stored(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     """
     path = scratch_path(spark, name)
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    table = spark.read.parquet(path)
+    _stored_paths[table] = path
+    return table
+
+
+def discard(table: DataFrame) -> None:
+    """Delete a table that ``stored`` returned, once everything that reads it has been written."""
+    spark, path = table.sparkSession, table.sparkSession._jvm.org.apache.hadoop.fs.Path(_stored_paths.pop(table))
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)

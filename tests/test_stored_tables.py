@@ -14,6 +14,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from fleetgrid.plans import density_jobs, feed_jobs, grid_jobs, snapshot_jobs
+from fleetgrid.sources.tables import discard, stored
 from fleetgrid.streaming import ingest
 from tests import reference
 
@@ -87,3 +88,11 @@ def test_clustered_history_is_sorted_over_files(spark, tiny, scratch, files):
     keys = sorted((k for k in keys if k), key=lambda k: k[0])
     assert len(keys) == files
     assert sum(keys, []) == sorted(sum(keys, []))
+
+
+def test_discarded_table_leaves_no_files(spark):
+    table = stored(spark, spark.range(5), "kept-briefly")
+    folder = table.inputFiles()[0].removeprefix("file://").rpartition("/")[0]
+    assert table.count() == 5 and os.path.isdir(folder)
+    discard(table)
+    assert not os.path.exists(folder)
