@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from fleetgrid.llm.corpus import read_corpus
 from fleetgrid.session import prepare
-from fleetgrid.sources.tables import stored
+from fleetgrid.sources.tables import discard, stored
 
 UNKNOWN = "und"
 LONGEST = 5
@@ -133,13 +133,16 @@ def frequent_phrases(spark: SparkSession, documents: DataFrame, longest: int = L
         counted = own.groupBy("lang", "phrase").agg(F.sum("n").alias("count")).filter(F.col("count") >= least_count)
         frequent.append(stored(spark, counted.select("lang", F.lit(length).alias("length"), "phrase", "count"), "phrase-counts"))
         if length == longest:
+            discard(blocks)
             break
         known = frequent[-1].select("lang", "phrase")
         known = F.broadcast(known) if known.count() <= BROADCAST_PHRASES else known
         kept = (own.join(known, ["lang", "phrase"], "left_semi")
                 .groupBy("block").agg(F.collect_list("number").alias("frequent"), F.collect_list("phrase").alias("phrases")))
         joined = blocks.filter("number = 0").select("block", "lang", "places").join(kept, "block")
-        blocks = stored(spark, joined.mapInArrow(_longer_blocks, BLOCKS), "phrase-places")
+        longer = stored(spark, joined.mapInArrow(_longer_blocks, BLOCKS), "phrase-places")
+        discard(blocks)
+        blocks = longer
     return reduce(DataFrame.unionByName, frequent), sizes
 
 
