@@ -16,7 +16,9 @@ no phrases.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import itertools
+from collections import Counter
+from collections.abc import Iterable, Iterator
 from functools import reduce
 
 import numpy as np
@@ -36,6 +38,8 @@ LEAST_COUNT = 100
 COVERED_PERCENT = 100
 TOP = 2000
 BLOCK_POSITIONS = 1_000_000
+# Bytes of text that a task holds until a language has enough for a block.
+HELD_BYTES = 32_000_000
 ROWS_AT_ONCE = 10_000
 # Up to so many frequent phrases, some 30 bytes each, are sent to every executor. More are joined by shuffling.
 BROADCAST_PHRASES = 500_000
@@ -61,16 +65,18 @@ def _block(block: int, lang: str, phrases: list[str], counts: np.ndarray, places
             schema=BLOCK_FIELDS)
 
 
-def word_places(texts: list[str | None]) -> Iterator[tuple[list[str], np.ndarray, np.ndarray]]:
+def word_places(texts: Iterable[str | None]) -> Iterator[tuple[list[str], np.ndarray, np.ndarray]]:
     """Words of ``texts``, their counts and places, cut at the end of a piece after about a million positions."""
     words: list[bytes] = []
-    for k, text in enumerate(texts):
+    for text in texts:
         words += (text or "").encode().translate(PREPARED).replace(b"\n", b" \n ").split(b" ")
         words.append(b"\n")
-        while len(words) >= BLOCK_POSITIONS or (k == len(texts) - 1 and words):
-            cut = len(words) if len(words) < BLOCK_POSITIONS else 1 + words.index(b"\n", BLOCK_POSITIONS - 1)
+        while len(words) >= BLOCK_POSITIONS:
+            cut = 1 + words.index(b"\n", BLOCK_POSITIONS - 1)
             yield _numbered(words[:cut])
             words = words[cut:]
+    if words:
+        yield _numbered(words)
 
 
 def _numbered(words: list[bytes]) -> tuple[list[str], np.ndarray, np.ndarray]:
@@ -96,11 +102,17 @@ def join_neighbours(phrases: list[str], places: np.ndarray) -> tuple[list[str],
 
 
 def _word_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    block = TaskContext.get().partitionId() << 32
-    for batch in batches:
-        for lang in batch.column("lang").unique().to_pylist():
-            texts = batch.filter(pc.equal(batch.column("lang"), lang)).column("text").to_pylist()
-            for found in word_places(texts):
+    block, texts, sizes = TaskContext.get().partitionId() << 32, {}, Counter()
+    for batch in itertools.chain(batches, [None]):
+        for lang in batch.column("lang").unique().to_pylist() if batch else []:
+            own = batch.filter(pc.equal(batch.column("lang"), lang)).column("text")
+            texts.setdefault(lang, []).append(own)
+            sizes[lang] += own.nbytes
+        # Texts wait for others of their language, so that blocks are few and full.
+        while sizes and (batch is None or sizes.total() > HELD_BYTES):
+            lang = sizes.most_common(1)[0][0]
+            del sizes[lang]
+            for found in word_places(text.as_py() for own in texts.pop(lang) for text in own):
                 yield from _block(block, lang, *found)
                 block += 1
 
