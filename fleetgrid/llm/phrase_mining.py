@@ -7,6 +7,8 @@ phrases. They are counted, and only those that are frequent are joined again.
 A relation is stored in blocks of about a million positions. Each block numbers
 its own phrases, so a position takes four bytes, and the cluster only counts
 and joins one row per block and distinct phrase, however often a phrase occurs.
+Frequent phrases have ids, and a longer phrase is counted by the ids of the two
+that overlap in it.
 
 Texts are lower-cased from A to Z, cut into pieces at punctuation and line
 breaks and into words at blanks and tabs. Languages are kept apart; a null
@@ -44,28 +46,37 @@ ROWS_AT_ONCE = 10_000
 # Up to so many frequent phrases, some 30 bytes each, are sent to every executor. More are joined by shuffling.
 BROADCAST_PHRASES = 500_000
 
-# A block has one row for each of its phrases, numbered from 1 on, with the number ``n`` of its occurrences. Row 0 holds
-# the ``places``: for every position the number of the phrase that begins there, or 0 if there is none or a piece ends.
-BLOCKS = "block long, lang string, number int, phrase string, n long, places binary"
-BLOCK_FIELDS = pa.schema([("block", pa.int64()), ("lang", pa.string()), ("number", pa.int32()), ("phrase", pa.string()),
-                          ("n", pa.int64()), ("places", pa.binary())])
+# A block has one row for each of its phrases, numbered from 1 on, with the number ``n`` of its occurrences. A word is given
+# as text, a longer phrase by the ids of the two phrases that overlap in it. Row 0 holds the ``places``: for every position
+# the number of the phrase that begins there, or 0 if there is none or a piece ends.
+BLOCKS = "block long, lang string, number int, word string, left long, right long, n long, places binary"
+BLOCK_FIELDS = pa.schema([("block", pa.int64()), ("lang", pa.string()), ("number", pa.int32()), ("word", pa.string()),
+                          ("left", pa.int64()), ("right", pa.int64()), ("n", pa.int64()), ("places", pa.binary())])
 
 # Bytes that end a piece become a line break, and a tab a blank.
 PREPARED = bytes(10 if chr(b) in ".,;:!?\n\v\f\r" else 32 if b == 9 else ord(chr(b).lower()) if b < 128 else b for b in range(256))
 
 
-def _block(block: int, lang: str, phrases: list[str], counts: np.ndarray, places: np.ndarray) -> Iterator[pa.RecordBatch]:
-    row = {"block": block, "lang": lang, "number": 0, "places": places.astype("<i4").tobytes()}
-    yield pa.RecordBatch.from_pylist([row], schema=BLOCK_FIELDS)
-    for at in range(0, len(phrases), ROWS_AT_ONCE):
-        n = len(phrases[at:at + ROWS_AT_ONCE])
-        yield pa.RecordBatch.from_arrays(
-            [pa.repeat(block, n), pa.repeat(lang, n), pa.array(range(at + 1, at + n + 1), pa.int32()),
-             pa.array(phrases[at:at + n], pa.string()), pa.array(counts[at:at + n], pa.int64()), pa.nulls(n, pa.binary())],
-            schema=BLOCK_FIELDS)
+def pack_places(places: np.ndarray) -> bytes:
+    """First the lowest byte of each place, then the next: high bytes are mostly 0 and are compressed away."""
+    return places.astype("<i4").view(np.uint8).reshape(-1, 4).T.tobytes()
 
 
-def word_places(texts: Iterable[str | None]) -> Iterator[tuple[list[str], np.ndarray, np.ndarray]]:
+def unpack_places(packed: bytes) -> np.ndarray:
+    return np.frombuffer(packed, np.uint8).reshape(4, -1).T.copy().view("<i4").ravel()
+
+
+def _block(block: int, lang: str, places: np.ndarray, **phrases: pa.Array) -> Iterator[pa.RecordBatch]:
+    yield pa.RecordBatch.from_pylist([{"block": block, "lang": lang, "number": 0, "places": pack_places(places)}], schema=BLOCK_FIELDS)
+    count = len(phrases["n"])
+    for at in range(0, count, ROWS_AT_ONCE):
+        n = min(ROWS_AT_ONCE, count - at)
+        own = {"block": pa.repeat(block, n), "lang": pa.repeat(lang, n), "number": pa.array(range(at + 1, at + n + 1), pa.int32())}
+        own |= {name: values.slice(at, n) for name, values in phrases.items()}
+        yield pa.RecordBatch.from_arrays([own.get(f.name, pa.nulls(n, f.type)) for f in BLOCK_FIELDS], schema=BLOCK_FIELDS)
+
+
+def word_places(texts: Iterable[str | None]) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
     """Words of ``texts``, their counts and places, cut at the end of a piece after about a million positions."""
     words: list[bytes] = []
     for text in texts:
@@ -79,26 +90,27 @@ def word_places(texts: Iterable[str | None]) -> Iterator[tuple[list[str], np.nda
         yield _numbered(words)
 
 
-def _numbered(words: list[bytes]) -> tuple[list[str], np.ndarray, np.ndarray]:
+def _numbered(words: list[bytes]) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     column = pa.array(words, pa.binary())
     coded = column.filter(pc.not_equal(column, b"")).dictionary_encode()
     places, found = coded.indices.to_numpy() + 1, coded.dictionary
     ends = pc.index(found, b"\n").as_py() + 1
     places = np.where(places == ends, 0, places - (places > ends))
-    kept = found.filter(pc.not_equal(found, b"\n")).cast(pa.string()).to_pylist()
+    kept = found.filter(pc.not_equal(found, b"\n")).cast(pa.string())
     return kept, np.bincount(places, minlength=len(kept) + 1)[1:], places
 
 
-def join_neighbours(phrases: list[str], places: np.ndarray) -> tuple[list[str], np.ndarray, np.ndarray]:
-    """Phrases that are one word longer: each place whose phrase goes on at the next place of its piece."""
+def join_neighbours(places: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Phrases that are one word longer: each place whose phrase goes on at the next place of its piece.
+
+    Returns the numbers of the two phrases that overlap in each, its count, and the places.
+    """
     here = np.flatnonzero((places[:-1] > 0) & (places[1:] > 0))
-    size = len(phrases) + 1
+    size = int(places.max(initial=0)) + 1
     pairs, numbers, counts = np.unique(places[here].astype(np.int64) * size + places[here + 1], return_inverse=True, return_counts=True)
-    last = [p.rpartition(" ")[2] for p in phrases]
-    longer = [f"{phrases[a - 1]} {last[b - 1]}" for a, b in zip((pairs // size).tolist(), (pairs % size).tolist())]
     joined = np.zeros(len(places), np.int32)
     joined[here] = numbers + 1
-    return longer, counts, joined
+    return pairs // size, pairs % size, counts, joined
 
 
 def _word_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -112,8 +124,8 @@ def _word_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         while sizes and (batch is None or sizes.total() > HELD_BYTES):
             lang = sizes.most_common(1)[0][0]
             del sizes[lang]
-            for found in word_places(text.as_py() for own in texts.pop(lang) for text in own):
-                yield from _block(block, lang, *found)
+            for words, counts, places in word_places(text.as_py() for own in texts.pop(lang) for text in own):
+                yield from _block(block, lang, places, word=words, n=pa.array(counts, pa.int64()))
                 block += 1
 
 
@@ -122,12 +134,14 @@ def _longer_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         for at in range(batch.num_rows):
             row = batch.slice(at, 1).to_pylist()[0]
             # Phrases that are not frequent lose their places, and the others are numbered anew.
-            places = np.frombuffer(row["places"], "<i4")
+            places = unpack_places(row["places"])
             numbers = np.zeros(places.max() + 1, np.int32)
             numbers[row["frequent"]] = np.arange(1, len(row["frequent"]) + 1)
-            longer, counts, places = join_neighbours(row["phrases"], numbers[places])
-            if longer:
-                yield from _block(row["block"], row["lang"], longer, counts, places)
+            left, right, counts, places = join_neighbours(numbers[places])
+            if len(counts):
+                ids = np.array([0, *row["ids"]], np.int64)
+                yield from _block(row["block"], row["lang"], places, left=pa.array(ids[left]), right=pa.array(ids[right]),
+                                  n=pa.array(counts, pa.int64()))
 
 
 def frequent_phrases(spark: SparkSession, documents: DataFrame, longest: int = LONGEST,
@@ -141,21 +155,28 @@ def frequent_phrases(spark: SparkSession, documents: DataFrame, longest: int = L
     sizes = stored(spark, blocks.filter("number > 0").groupBy("lang").agg(F.sum("n").alias("n")), "phrase-words")
     frequent = []
     for length in range(1, longest + 1):
-        own = blocks.filter("number > 0")
-        counted = own.groupBy("lang", "phrase").agg(F.sum("n").alias("count")).filter(F.col("count") >= least_count)
-        frequent.append(stored(spark, counted.select("lang", F.lit(length).alias("length"), "phrase", "count"), "phrase-counts"))
-        if length == longest:
+        own, key = blocks.filter("number > 0"), ["left", "right"] if frequent else ["lang", "word"]
+        counted = own.groupBy(*key).agg(F.sum("n").alias("count")).filter(F.col("count") >= least_count)
+        if frequent:
+            left, right = (frequent[-1].select(F.col("id").alias(side), F.col("phrase").alias(f"{side}_phrase"), *more)
+                           for side, more in (("left", ["lang"]), ("right", [])))
+            phrase = F.concat_ws(" ", "left_phrase", F.substring_index("right_phrase", " ", -1))
+            counted = counted.join(left, "left").join(right, "right").withColumn("phrase", phrase)
+        else:
+            counted = counted.withColumn("phrase", F.col("word"))
+        counted = counted.select(*{"lang", *key}, F.lit(length).alias("length"), "phrase", "count", F.monotonically_increasing_id().alias("id"))
+        frequent.append(stored(spark, counted, "phrase-counts"))
+        if length < longest:
+            known = frequent[-1].select(*key, "id")
+            known = F.broadcast(known) if known.count() <= BROADCAST_PHRASES else known
+            kept = own.join(known, key).groupBy("block").agg(F.collect_list(F.struct("number", "id")).alias("kept"))
+            joined = blocks.filter("number = 0").select("block", "lang", "places").join(kept, "block")
+            joined = joined.select("block", "lang", "places", F.col("kept.number").alias("frequent"), F.col("kept.id").alias("ids"))
+            longer = stored(spark, joined.mapInArrow(_longer_blocks, BLOCKS), "phrase-places")
             discard(blocks)
-            break
-        known = frequent[-1].select("lang", "phrase")
-        known = F.broadcast(known) if known.count() <= BROADCAST_PHRASES else known
-        kept = (own.join(known, ["lang", "phrase"], "left_semi")
-                .groupBy("block").agg(F.collect_list("number").alias("frequent"), F.collect_list("phrase").alias("phrases")))
-        joined = blocks.filter("number = 0").select("block", "lang", "places").join(kept, "block")
-        longer = stored(spark, joined.mapInArrow(_longer_blocks, BLOCKS), "phrase-places")
-        discard(blocks)
-        blocks = longer
-    return reduce(DataFrame.unionByName, frequent), sizes
+            blocks = longer
+    discard(blocks)
+    return reduce(DataFrame.unionByName, [f.select("lang", "length", "phrase", "count") for f in frequent]), sizes
 
 
 def _words(first: Column | int, n: Column) -> Column:

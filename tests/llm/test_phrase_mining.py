@@ -63,9 +63,9 @@ def test_blocks_end_with_a_piece(monkeypatch):
     monkeypatch.setattr(phrase_mining, "BLOCK_POSITIONS", 50)
     total, blocks = Counter(), list(phrase_mining.word_places(texts))
     for own, n, places in blocks:
-        total.update(dict(zip(own, n.tolist())))
+        total.update(dict(zip(own.to_pylist(), n.tolist())))
         assert places[-1] == 0
-    assert total == dict(zip(words, counts.tolist())) and len(blocks) > 10
+    assert total == dict(zip(words.to_pylist(), counts.tolist())) and len(blocks) > 10
 
 
 def test_phrases_joined_by_shuffling_are_the_same(spark, monkeypatch):
