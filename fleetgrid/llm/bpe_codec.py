@@ -33,7 +33,7 @@ from fleetgrid.functions.stages import fence
 from fleetgrid.llm.corpus import read_corpus
 
 TOKENIZER = "byte_bpe_50k.json"
-CACHED_PIECES = 500_000
+CACHED_PIECES = 150_000
 LONGEST_CACHED = 64
 ROWS_AT_ONCE = 256
 NOTHING = -1
