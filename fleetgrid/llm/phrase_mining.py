@@ -4,7 +4,7 @@ Occurrences are kept as relations, one per phrase length, sorted by piece and
 position: a row says which phrase begins where. Joining the relation of one
 length with itself at neighbouring positions of a piece gives the next longer
 phrases. They are counted, and only those that are frequent are joined again.
-A relation is stored in blocks of about a million positions. Each block numbers
+A relation is stored in blocks of about two million positions. Each block numbers
 its own phrases, so a position takes four bytes, and the cluster only counts
 and joins one row per block and distinct phrase, however often a phrase occurs.
 Frequent phrases have ids, and a longer phrase is counted by the ids of the two
@@ -39,9 +39,9 @@ LONGEST = 5
 LEAST_COUNT = 100
 COVERED_PERCENT = 100
 TOP = 2000
-BLOCK_POSITIONS = 1_000_000
-# Bytes of text that a task holds until a language has enough for a block.
-HELD_BYTES = 32_000_000
+# Bytes of text in a block, and those that a task holds until a language has enough for one.
+BLOCK_BYTES = 12_000_000
+HELD_BYTES = 48_000_000
 ROWS_AT_ONCE = 10_000
 # Up to so many frequent phrases, some 30 bytes each, are sent to every executor. More are joined by shuffling.
 BROADCAST_PHRASES = 500_000
@@ -77,22 +77,23 @@ def _block(block: int, lang: str, places: np.ndarray, **phrases: pa.Array) -> It
 
 
 def word_places(texts: Iterable[str | None]) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
-    """Words of ``texts``, their counts and places, cut at the end of a piece after about a million positions."""
-    words: list[bytes] = []
+    """Words of ``texts``, their counts and places, cut at the end of a piece after ``BLOCK_BYTES``."""
+    held, size = [], 0
     for text in texts:
-        words += (text or "").encode().translate(PREPARED).replace(b"\n", b" \n ").split(b" ")
-        words.append(b"\n")
-        while len(words) >= BLOCK_POSITIONS:
-            cut = 1 + words.index(b"\n", BLOCK_POSITIONS - 1)
-            yield _numbered(words[:cut])
-            words = words[cut:]
-    if words:
-        yield _numbered(words)
-
-
-def _numbered(words: list[bytes]) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    column = pa.array(words, pa.binary())
-    coded = column.filter(pc.not_equal(column, b"")).dictionary_encode()
+        held.append((text or "").encode().translate(PREPARED).replace(b"\n", b" \n ") + b" \n ")
+        size += len(held[-1])
+        while size >= BLOCK_BYTES:
+            whole = b"".join(held)
+            cut = 2 + whole.index(b"\n", BLOCK_BYTES - 2)
+            yield _numbered(whole[:cut])
+            held, size = [whole[cut:]], size - cut
+    if size:
+        yield _numbered(b"".join(held))
+
+
+def _numbered(text: bytes) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    words = pc.split_pattern(pa.array([text], pa.binary()), b" ").flatten()
+    coded = words.filter(pc.not_equal(words, b"")).dictionary_encode()
     places, found = coded.indices.to_numpy() + 1, coded.dictionary
     ends = pc.index(found, b"\n").as_py() + 1
     places = np.where(places == ends, 0, places - (places > ends))

@@ -60,7 +60,7 @@ def test_collocations_equal_brute_force(spark, covered):
 def test_blocks_end_with_a_piece(monkeypatch):
     texts = [text for _, text, _, _ in chatter(1, 40)]
     (words, counts, _), = phrase_mining.word_places(texts)
-    monkeypatch.setattr(phrase_mining, "BLOCK_POSITIONS", 50)
+    monkeypatch.setattr(phrase_mining, "BLOCK_BYTES", 150)
     total, blocks = Counter(), list(phrase_mining.word_places(texts))
     for own, n, places in blocks:
         total.update(dict(zip(own.to_pylist(), n.tolist())))
