@@ -11,9 +11,12 @@ count in a band are kept, and a banded alignment confirms that the edits stay
 within the budget.
 
 An item is found when any of its windows is: 13 words are too many to recur by
-chance. Items and runs of under 30 letters are too short to tell from ordinary
-text and are never found. Null and empty texts hold nothing. Long
-texts are searched whole, a stretch at a time.
+chance. Each copy in a document is reported once, by its best window. Items of
+under 30 letters are found where all their words follow each other unchanged,
+unless they are too short to tell from ordinary text (``SHORTEST``; 0 searches
+for all). Null and empty texts hold nothing. Long texts are searched whole, a
+stretch at a time. Stretches are shorter where a text repeats itself, so memory
+stays bounded; a run of one repeated character may then count as several copies.
 """
 
 from __future__ import annotations
@@ -21,6 +24,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from functools import lru_cache
 
+import ahocorasick
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -39,6 +43,8 @@ BAND = int(WINDOW * EDIT_SHARE) + 1  # neighbouring diagonals that a window with
 LEAST_LETTERS = 30
 INDEX_LETTERS = 4_000_000
 STRETCH = 500_000
+HITS_AT_ONCE = 1_000_000  # shared q-grams listed at a time
+SHORTEST = 8  # letters of the shortest item searched for
 TRIED = 256  # windows aligned at a time
 _ANY, _NONE = 0xFFFFFFFE, 0xFFFFFFFF  # no characters: one fits all texts, one fits no window
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -92,20 +98,39 @@ def windows(text: str) -> tuple[np.ndarray, list[tuple[int, int]]]:
     return codes, sorted(found)
 
 
+def words_of(text: str) -> tuple[str, np.ndarray]:
+    """The letters of each word of ``text`` with blanks between and around, and the position of each character."""
+    codes, at = letters(text)
+    spaces = np.cumsum([c.isspace() for c in text])[at] if len(at) else at
+    first = np.flatnonzero(np.diff(spaces, prepend=-1))
+    places = np.append(np.insert(at, first, at[first]), len(text))
+    return np.append(np.insert(codes, first, 32), 32).astype("<u4").tobytes().decode("utf-32-le", "surrogatepass"), places
+
+
 class PassageIndex:
     """The letters of some benchmark items in one row, with their windows and q-grams."""
 
-    def __init__(self, items: list[tuple[int, str]]):
+    def __init__(self, items: list[tuple[int, str]], shortest: int = SHORTEST):
         rows, grams, places, spans, self.items, size = [np.zeros(0, np.uint32)], [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [], [], 0
+        self.short: dict[str, list[int]] = {}
+        self.short_ends = None
         for item_id, text in items:
             codes, own = windows(text)
             if own:
+                # Windows of equal text count once, so an item that repeats itself has few.
+                own = np.array(sorted({codes[a:b].tobytes(): (a, b) for a, b in own}.values()))
+                edges = np.zeros(len(codes) + 1, np.int64)
+                np.add.at(edges, own[:, 0], 1)
+                np.add.at(edges, own[:, 1] + 1 - Q, -1)
+                inside = np.flatnonzero(np.cumsum(edges) > 0)
                 rows.append(codes)
-                grams.append(qgrams(codes))
-                places.append(np.arange(len(grams[-1])) + size)
-                spans.append(np.array(own) + size)
+                grams.append(qgrams(codes)[inside])
+                places.append(inside + size)
+                spans.append(own + size)
                 self.items += [item_id] * len(own)
                 size += len(codes)
+            elif len(codes) >= max(shortest, 1):
+                self.short.setdefault(words_of(text)[0], []).append(item_id)
         self.codes = np.concatenate(rows)
         self.item_at = np.repeat(np.arange(len(spans)), [len(s) for s in spans])
         self.start, self.end = np.concatenate([*spans, np.zeros((0, 2), np.int64)]).astype(np.int64).T.copy()
@@ -124,21 +149,21 @@ class PassageIndex:
     def _slots(grams: np.ndarray) -> np.ndarray:
         return (grams * _MIX >> np.uint64(64 - _FILTER_BITS)).astype(np.int64)
 
-    def _shared(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Place among the items and diagonal of every q-gram that ``codes`` share with them."""
+    def _hits(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Positions of the q-grams that ``codes`` share with the items, their row in the index, and how often items have them."""
         grams = qgrams(codes)
         at = np.flatnonzero(self.filter[self._slots(grams)])
         row = np.searchsorted(self.grams, grams[at])
         row[row == len(self.grams)] = 0
         real = self.grams[row] == grams[at]
         at, row = at[real], row[real]
-        counts = self.first[row + 1] - self.first[row]
-        each = np.repeat(self.first[row] - (np.cumsum(counts) - counts), counts) + np.arange(counts.sum())
-        return self.place_of[each], np.repeat(at, counts) - self.place_of[each]
+        return at, row, self.first[row + 1] - self.first[row]
 
-    def _candidates(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Windows that share enough q-grams with ``codes`` in a band, and the band's lowest diagonal; most shared first."""
-        place, diagonal = self._shared(codes)
+    def _candidates(self, at: np.ndarray, row: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Windows that share enough q-grams with a text in a band, and the band's lowest diagonal; most shared first."""
+        each = np.repeat(self.first[row] - (np.cumsum(counts) - counts), counts) + np.arange(counts.sum())
+        place = self.place_of[each]
+        diagonal = np.repeat(at, counts) - place
         size = len(self.codes)
         band = (diagonal + size) // BAND + 1  # not negative, nor is the one below
         hits = np.sort(np.concatenate([band * size + place, (band - 1) * size + place]))
@@ -165,32 +190,80 @@ class PassageIndex:
         edits, last = align(texts, codes, low + start[:, 0] - BAND, 4 * BAND)
         return zip(window.tolist(), edits.tolist(), last.tolist())
 
+    def _stretches(self, size: int, at: np.ndarray, counts: np.ndarray) -> Iterator[tuple[int, int, slice]]:
+        """Start and end of overlapping stretches of a text of ``size`` letters, and the hits in each."""
+        total, begin = np.append(0, np.cumsum(counts)), 0
+        while begin < max(1, size - 2 * WINDOW):
+            first = np.searchsorted(at, begin)
+            full = np.searchsorted(total, total[first] + HITS_AT_ONCE)
+            room = at[full] - begin - 2 * WINDOW if full < len(at) else STRETCH
+            step = int(min(STRETCH, max(room, WINDOW)))
+            end = begin + step + 2 * WINDOW
+            yield begin, end, slice(first, np.searchsorted(at, end - Q + 1))
+            begin += step
+
+    def _copies(self, window: np.ndarray, low: np.ndarray) -> np.ndarray:
+        """A number for each candidate's copy: windows of one item on diagonals that follow each other."""
+        order = np.lexsort((low, self.item_at[window]))
+        new = (np.diff(self.item_at[window][order], prepend=-1) != 0) | (np.diff(low[order], prepend=0) > 2 * BAND)
+        copy = np.empty(len(window), np.int64)
+        copy[order] = np.cumsum(new)
+        return copy
+
+    def _found(self, text: str | None) -> Iterator[tuple[int, int, int, int, int]]:
+        """item_id, diagonal, start, end and edits of each copy; one that lies in two stretches may come twice."""
+        if not text or not self.items:
+            return
+        codes, at = letters(text)
+        hits = self._hits(codes)
+        for begin, end, own in self._stretches(len(codes), hits[0], hits[2]):
+            part = codes[begin:end]
+            window, low = self._candidates(hits[0][own] - begin, hits[1][own], hits[2][own])
+            copy, settled = self._copies(window, low), set()
+            # The best window of each copy first; it mostly settles the copy.
+            _, best = np.unique(copy, return_index=True)
+            for turn in (best, np.setdiff1d(np.arange(len(window)), best)):
+                turn = turn[~np.isin(copy[turn], list(settled))]
+                for cut in range(0, len(turn), TRIED):
+                    tried = turn[cut:cut + TRIED]
+                    for k, (w, edits, last) in zip(tried.tolist(), self._aligned(window[tried], low[tried], part)):
+                        if edits <= self.edits[w] and copy[k] not in settled:
+                            settled.add(copy[k])
+                            first = max(0, begin + last - int(self.end[w] - self.start[w]))
+                            yield self.items[w], begin + int(low[k]), int(at[first]), int(at[begin + last - 1]) + 1, edits
+
+    def _found_short(self, text: str | None) -> Iterator[tuple[int, int, int, int]]:
+        """item_id, start, end and no edits of each copy of a short item."""
+        if not text or not self.short:
+            return
+        if self.short_ends is None:  # built where it is used, as it need not travel
+            self.short_ends = ahocorasick.Automaton()
+            for words in self.short:
+                self.short_ends.add_word(words, words)
+            self.short_ends.make_automaton()
+        joined, places = words_of(text)
+        for last, words in self.short_ends.iter(joined):
+            start = int(places[last - len(words) + 2])
+            for item_id in self.short[words]:
+                yield item_id, start, int(places[last - 1]) + 1, 0
+
     def search(self, text: str | None) -> list[tuple[int, int, int, int]]:
-        """item_id, start, end and edits of each item in ``text``, once per item.
+        """item_id, start, end and edits of each copy of an item in ``text``.
 
         The place is that of a confirmed window, those with most shared q-grams
         first. The end is exact; the start may be off by as many characters as
         there are edits.
         """
-        if not text or not self.items:
-            return []
-        codes, at = letters(text)
-        found: dict[int, tuple[int, int, int, int]] = {}
-        for begin in range(0, max(1, len(codes) - 2 * WINDOW), STRETCH):
-            part = codes[begin:begin + STRETCH + 2 * WINDOW]
-            window, low = self._candidates(part)
-            # The best window of each item first; it mostly settles the item.
-            _, best = np.unique(self.item_at[window], return_index=True)
-            rest = np.setdiff1d(np.arange(len(window)), best)
-            for turn in (best, rest):
-                turn = turn[[self.items[w] not in found for w in window[turn]]] if found else turn
-                for cut in range(0, len(turn), TRIED):
-                    tried = turn[cut:cut + TRIED]
-                    for w, edits, last in self._aligned(window[tried], low[tried], part):
-                        if edits <= self.edits[w] and self.items[w] not in found:
-                            first = max(0, begin + last - int(self.end[w] - self.start[w]))
-                            found[self.items[w]] = (self.items[w], int(at[first]), int(at[begin + last - 1]) + 1, edits)
-        return sorted(found.values())
+        kept, before = list(self._found_short(text)), (None, 0)
+        for item_id, diagonal, *place in sorted(self._found(text)):
+            if item_id != before[0] or diagonal - before[1] > 2 * BAND:
+                kept.append((item_id, *place))
+            before = (item_id, diagonal)
+        return sorted(kept)
+
+    def holds(self, text: str | None) -> bool:
+        """Whether ``text`` holds any item."""
+        return any(True for found in (self._found_short, self._found) for _ in found(text))
 
 
 def align(window: np.ndarray, codes: np.ndarray, low: int | np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -262,7 +335,7 @@ def holds_passage(text: Column, index: Broadcast) -> Column:
     """Whether a text holds an item of ``index``."""
     @F.pandas_udf("boolean")
     def holds(texts: pd.Series) -> pd.Series:
-        return pd.Series([bool(index.value.search(t)) for t in texts], dtype=bool)
+        return pd.Series([index.value.holds(t) for t in texts], dtype=bool)
 
     return holds(text)
 
