@@ -15,12 +15,14 @@ alone. Long texts are kept whole.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -36,6 +38,10 @@ BLOCK = 1024
 END_ID = 1
 TOKENIZER = "word_bpe_49k.json"
 CACHED_CHUNKS = 1_000_000
+# Characters that Unicode normalisation leaves alone, and the parts into which the tokenizer cuts lines of them.
+PLAIN = re.compile(r"[!-~¡-˿]+")
+PART = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+|\n")
+PART_END = "</w>"
 
 FILE_COLUMNS = ("shard int, doc_id long, first long, n_tokens long, words binary, block_offsets binary, "
                 "escapes binary")
@@ -139,15 +145,43 @@ class ChunkEncoder:
     """Encodes texts through the ids of their chunks between blanks and line breaks.
 
     The tokenizer drops white space and never joins across it, so a text's ids
-    are those of its chunks in order, and frequent chunks are encoded once.
+    are those of its chunks in order, and frequent chunks are encoded once. A
+    new chunk of plain characters is put together from its words and marks,
+    most of which are known from other chunks.
     """
 
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark's tasks keep all cores busy
         self.tokenizer = Tokenizer.from_file(path)
+        tokens = self.tokenizer.get_vocab()
+        self.ends_part = np.zeros(1 + max(tokens.values()), bool)
+        self.ends_part[[token for text, token in tokens.items() if text.endswith(PART_END)]] = True
         self.known: dict[str, bytes] = {}
+        self.parts = {"\n": b""}
 
     def _learn(self, chunks: list[str]) -> None:
+        plain = [c for c in chunks if PLAIN.fullmatch(c) and "<|" not in c]
+        found = PART.findall("\n".join([*plain, ""]).lower())
+        self._learn_parts(list(set(found).difference(self.parts)))
+        ids = list(map(self.parts.__getitem__, found))
+        # Line breaks have no ids and end a chunk.
+        cuts = np.append(0, np.cumsum(np.fromiter(map(len, ids), np.int64, len(ids))))
+        cuts = [0, *cuts[[k for k, part in enumerate(found) if part == "\n"]].tolist()]
+        joined = b"".join(ids)
+        self.known.update(zip(plain, [joined[a:b] for a, b in zip(cuts, cuts[1:])]))
+        if len(plain) < len(chunks):
+            self._learn_whole(list(set(chunks).difference(plain)))
+
+    def _learn_parts(self, parts: list[str]) -> None:
+        """Encode parts in groups, as one text each; the last token of a part says that it ends there."""
+        groups = [parts[k:k + 500] for k in range(0, len(parts), 500)]
+        for group, found in zip(groups, self.tokenizer.encode_batch_fast([" ".join(g) for g in groups], add_special_tokens=False)):
+            ids = np.array(found.ids, "<u4")
+            cuts = [0, *(np.flatnonzero(self.ends_part[ids]) + 1).tolist()]
+            ids = ids.tobytes()
+            self.parts.update((p, ids[4 * a:4 * b]) for p, a, b in zip(group, cuts[:-1], cuts[1:], strict=True))
+
+    def _learn_whole(self, chunks: list[str]) -> None:
         """Encode chunks in groups, as one text each; the offsets tell which chunk an id belongs to."""
         groups = [chunks[k:k + 500] for k in range(0, len(chunks), 500)]
         for group, found in zip(groups, self.tokenizer.encode_batch([" ".join(g) for g in groups], add_special_tokens=False)):
@@ -160,6 +194,7 @@ class ChunkEncoder:
         """Little-endian unsigned 32-bit ids of each text."""
         if len(self.known) > CACHED_CHUNKS:
             self.known.clear()
+            self.parts = {"\n": b""}
         chunks = [(t or "").replace("\n", " ").split(" ") for t in texts]
         self._learn(list(set().union(*chunks).difference(self.known)))
         return [b"".join(map(self.known.__getitem__, cs)) for cs in chunks]
