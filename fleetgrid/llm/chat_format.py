@@ -47,7 +47,7 @@ def unescape(text: str) -> str:
 
 
 class Flatten:
-    """Visits the parts of one turn; ``text`` and ``attachments`` hold what it has met.
+    """Visits the parts of one turn; ``text`` and ``attachments`` are what it has met.
 
     An image takes a token per patch of ``patch`` pixels square, audio
     ``per_second`` tokens a second, a document ``per_page`` tokens a page.
@@ -56,15 +56,20 @@ class Flatten:
 
     def __init__(self, patch: int = 28, per_second: float = 25.0, per_page: int = 1024):
         self.patch, self.per_second, self.per_page = patch, per_second, per_page
-        self.text: list[str] = []
+        self.done: list[str] = []
+        self.plain: list[str] = []  # texts since the last attachment, escaped together as control strings may span them
         self.attachments: list[dict] = []
 
+    @property
+    def text(self) -> str:
+        return "".join([*self.done, escape("".join(self.plain))])
+
     def visit(self, part: dict | None) -> None:
         part = part or {}
         getattr(self, f"visit_{part.get('type')}", self.visit_text)(part)
 
     def visit_text(self, part: dict) -> None:
-        self.text.append(escape(part.get("text") or ""))
+        self.plain.append(part.get("text") or "")
 
     def visit_image(self, part: dict) -> None:
         sides = [math.ceil((part.get(k) or 0) / self.patch) for k in ("width", "height")]
@@ -77,17 +82,17 @@ class Flatten:
         self._attach(part, (part.get("pages") or 0) * self.per_page)
 
     def _attach(self, part: dict, tokens: int) -> None:
-        self.text.append(PLACEHOLDERS[part["type"]])
+        self.done += escape("".join(self.plain)), PLACEHOLDERS[part["type"]]
+        self.plain = []
         self.attachments.append({"type": part["type"], "ref": part.get("ref"), "tokens": tokens})
 
 
 def format_turn(role: str | None, parts: list[dict | None] | None) -> dict:
     """One turn as text, with the span that carries loss (empty unless the assistant speaks)."""
     visitor = Flatten()
-    text = ""
     for part in parts or []:
         visitor.visit(part)
-    text = "".join(visitor.text)
+    text = visitor.text
     head = f"{TURN}{escape(role or '')}{SAYS}"
     spoken = len(text) if role == "assistant" else 0
     return {"segment": f"{head}{text}{END}\n", "loss_start": len(head), "loss_end": len(head) + spoken,
