@@ -75,11 +75,15 @@ def link_parts(parts: DataFrame, scope: int = SCOPE) -> DataFrame:
         after = F.last(F.when(which, F.col("start")), ignorenulls=True).over(back)
         return F.coalesce(F.col("start") - before <= scope, F.lit(False)) | F.coalesce(after - F.col("end") <= scope, F.lit(False))
 
-    with_id = parts.withColumn("has_id", near(F.col("rank") == access))
-    is_secret = F.col("counts") & ((F.col("rank") == KINDS.index("assign")) | (F.col("rank") == key) & F.col("has_id"))
+    # Text of an identifier is no secret that belongs to it.
+    reached = F.max(F.when(F.col("rank") == access, F.col("end"))).over(ahead)
+    follows = F.last(F.when(F.col("rank") == access, F.col("start")), ignorenulls=True).over(back)
+    apart = F.coalesce(reached <= F.col("start"), F.lit(True)) & F.coalesce(follows >= F.col("end"), F.lit(True))
+    with_id = parts.withColumns({"has_id": near(F.col("rank") == access) & apart, "apart": apart})
+    is_secret = F.col("counts") & F.col("apart") & ((F.col("rank") == KINDS.index("assign")) | (F.col("rank") == key) & F.col("has_id"))
     linked = with_id.withColumn("has_secret", near(is_secret))
     weak = F.when(F.col("rank") == key, F.col("has_id")).when(F.col("rank") == endpoint, F.col("has_id") & F.col("has_secret"))
-    return linked.withColumn("counts", F.col("counts") & F.coalesce(weak, F.lit(True))).drop("has_id", "has_secret")
+    return linked.withColumn("counts", F.col("counts") & F.coalesce(weak, F.lit(True))).drop("has_id", "apart", "has_secret")
 
 
 def find_secrets(documents: DataFrame, scope: int = SCOPE) -> DataFrame:
