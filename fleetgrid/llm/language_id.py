@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import os
 import re
+import sys
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -30,7 +31,9 @@ from fleetgrid.llm.corpus import read_corpus
 UNKNOWN = "und"
 VOCABULARY = "piece_bpe_32k.model"
 START = "▁"  # the vocabulary's mark for the start of a word
-LETTERS = re.compile(r"[^\W\d_]{1,200}")
+# Number signs such as one half are word characters, but no letters.
+_SIGNS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isalnum() and not c.isalpha() and not c.isdecimal())
+LETTERS = re.compile(rf"[^\W\d_{_SIGNS}]{{1,200}}")
 # Every segmentation of a word covers the same letters, so a constant factor
 # per letter cancels out and keeps products of small probabilities in range.
 PER_LETTER = 10.0
@@ -173,17 +176,18 @@ def word_counts(labelled: DataFrame) -> DataFrame:
     return rows.mapInPandas(count, "lang string, word string, n long").groupBy("lang", "word").agg(F.sum("n").alias("n"))
 
 
-def learn(labelled: DataFrame, vocabulary: str, max_rows: int = 4000) -> Model:
-    """A model from labelled rows (doc_id, lang, text), fitted on about ``max_rows`` of them.
+def learn(labelled: DataFrame, vocabulary: str, max_rows: int = 1000) -> Model:
+    """A model from labelled rows (doc_id, lang, text), fitted on about ``max_rows`` of each language.
 
     The rows are chosen by a hash of doc_id, so the choice is stable and does
-    not depend on the table's size or order. Only their word counts reach the
-    driver.
+    not depend on the table's order, and a rare language is learnt like any
+    other. Only a row count per language and the chosen rows' word counts reach
+    the driver.
     """
     rows = labelled.select("doc_id", "lang", "text").dropna()
-    there = rows.select(F.count("doc_id")).first()[0]
-    chosen = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < int((1 << 30) * min(1.0, max_rows / max(there, 1)))
-    return fit(Pieces.load(vocabulary), word_counts(rows.filter(chosen)).toPandas())
+    there = rows.groupBy("lang").agg(F.count("doc_id").alias("there"))
+    chosen = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < (1 << 30) * F.lit(float(max_rows)) / F.col("there")
+    return fit(Pieces.load(vocabulary), word_counts(rows.join(there, "lang").filter(chosen)).toPandas())
 
 
 class Scorer:
