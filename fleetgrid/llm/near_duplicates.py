@@ -34,6 +34,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetgrid.functions.stages import temp_name
 from fleetgrid.llm.components import connected_components, local_components
 from fleetgrid.llm.corpus import read_corpus
 from fleetgrid.sources.tables import stored
@@ -278,7 +279,7 @@ def link_documents(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
     sets = sketched.filter("n_shingles > 0").dropDuplicates(["node"])
     loose = connected_components(spark, candidate_edges(spark, sets, percent))
     clusters = loose.union(loose.select("root", "root").distinct())
-    where = sketched.filter("n_shingles > 0").groupBy("node").agg(F.min(F.struct("doc_id", "text_hash")).alias("at"))
+    where = sketched.filter("n_shingles > 0").groupBy("node").agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", "text_hash")).alias("at"))
     wanted = (_comparisons(clusters).join(where, "node")
               .select("task", "node", F.coalesce("at.doc_id", F.lit(-1)).alias("key"), F.col("at.text_hash").alias("hash")))
     texts = documents.select(F.coalesce("doc_id", F.lit(-1)).alias("key"), F.xxhash64("text").alias("hash"), "text")
@@ -296,10 +297,11 @@ def link_documents(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
 
 def without_near_duplicates(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
     """One row of ``documents`` for each group of near duplicates, that with the smallest doc_id."""
+    key, hash_ = temp_name("key"), temp_name("hash")
     kept = (link_documents(documents, percent).filter(F.col("doc_id").eqNullSafe(F.col("component_id")))
-            .select(F.coalesce("doc_id", F.lit(-1)).alias("kept_key"), F.col("text_hash").alias("kept_hash")))
-    keyed = documents.withColumns({"kept_key": F.coalesce("doc_id", F.lit(-1)), "kept_hash": F.xxhash64("text")})
-    return keyed.join(kept, ["kept_key", "kept_hash"], "left_semi").dropDuplicates(["kept_key", "kept_hash"]).select(documents.columns)
+            .select(F.coalesce("doc_id", F.lit(-1)).alias(key), F.col("text_hash").alias(hash_)))
+    keyed = documents.withColumns({key: F.coalesce("doc_id", F.lit(-1)), hash_: F.xxhash64("text")})
+    return keyed.join(kept, [key, hash_], "left_semi").dropDuplicates([key, hash_]).select(documents.columns)
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
