@@ -15,6 +15,7 @@ allowed. Repeated rows get equal verdicts.
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping, Sequence
+from pathlib import Path
 
 import ahocorasick
 import pandas as pd
@@ -31,18 +32,19 @@ HOST_RULES = (
     ("org", "/fr/", "allow"),
 )
 
-# Terms and their weights; an address is blocked from BLOCK_WEIGHT on.
-BLOCK_WEIGHT = 2
-TERMS = {
-    "adult": 2, "casino": 2, "escort": 2, "hentai": 2, "porn": 2, "viagra": 2, "xxx": 2,
-    "ads": 1, "bet": 1, "bets": 1, "bonus": 1, "cheap": 1, "farm": 1, "free": 1, "jackpot": 1, "loan": 1,
-    "pills": 1, "poker": 1, "sexy": 1, "spam": 1, "track": 1, "win": 1,
-}
+BLOCK_WEIGHT = 4  # an address is blocked from this weight on
+VOCABULARY = Path(__file__).with_name("url_terms.txt")
 
 VERDICT = "rule string, verdict string, terms array<string>"
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
+def read_vocabulary(path: str | Path = VOCABULARY) -> dict[str, int]:
+    """Terms and weights from a file with lines such as ``4 casino porn``; ``#`` begins a comment."""
+    lines = (line.partition("#")[0].split() for line in Path(path).read_text(encoding="utf-8").splitlines())
+    return {term: int(line[0]) for line in lines if line for term in line[1:]}
+
+
 def url_host(url: Column) -> Column:
     """The part between ``://`` and the next ``/``, ``?`` or ``#``, A-Z lower-cased; else empty."""
     return F.translate(F.coalesce(F.regexp_extract(url, r"^(?s:.*?)://([^/?#]*)", 1), F.lit("")), _UPPER, _LOWER)
@@ -83,12 +85,15 @@ def longest_rule(host: str, path: str, by_host: Mapping[str, list[tuple[str, str
 
 
 def judge(host: Column, path: Column, url: Column, rules: Sequence[tuple[str, str, str]] = HOST_RULES,
-          terms: Mapping[str, int] = TERMS, block_weight: int = BLOCK_WEIGHT) -> Column:
-    """A struct of the deciding rule (or null), the verdict and the distinct terms found."""
+          terms: Mapping[str, int] | None = None, block_weight: int = BLOCK_WEIGHT) -> Column:
+    """A struct of the deciding rule (or null), the verdict and the distinct terms found.
+
+    ``terms`` are weighted terms in lower case, those of the library's own list if not given.
+    """
     by_host: dict[str, list[tuple[str, str]]] = {}
     for name, prefix, says in rules:
         by_host.setdefault(name, []).append((prefix, says))
-    terms = dict(terms)
+    terms = read_vocabulary() if terms is None else dict(terms)
 
     @F.pandas_udf(VERDICT)
     def verdicts(batches: Iterator[tuple[pd.Series, pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
