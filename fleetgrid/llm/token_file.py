@@ -164,9 +164,9 @@ class ChunkEncoder:
         found = PART.findall("\n".join([*plain, ""]).lower())
         self._learn_parts(list(set(found).difference(self.parts)))
         ids = list(map(self.parts.__getitem__, found))
-        # Line breaks have no ids and end a chunk.
-        cuts = np.append(0, np.cumsum(np.fromiter(map(len, ids), np.int64, len(ids))))
-        cuts = [0, *cuts[[k for k, part in enumerate(found) if part == "\n"]].tolist()]
+        # Line breaks alone have no ids. They end a chunk.
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids))
+        cuts = [0, *np.cumsum(sizes)[sizes == 0].tolist()]
         joined = b"".join(ids)
         self.known.update(zip(plain, [joined[a:b] for a, b in zip(cuts, cuts[1:])]))
         if len(plain) < len(chunks):
@@ -194,6 +194,7 @@ class ChunkEncoder:
         """Little-endian unsigned 32-bit ids of each text."""
         if len(self.known) > CACHED_CHUNKS:
             self.known.clear()
+        if len(self.parts) > CACHED_CHUNKS:
             self.parts = {"\n": b""}
         chunks = [(t or "").replace("\n", " ").split(" ") for t in texts]
         self._learn(list(set().union(*chunks).difference(self.known)))
