@@ -41,7 +41,7 @@ COVERED_PERCENT = 100
 TOP = 2000
 # Bytes of text in a block, and those that a task holds until a language has enough for one.
 BLOCK_BYTES = 12_000_000
-HELD_BYTES = 48_000_000
+HELD_BYTES = 32_000_000
 ROWS_AT_ONCE = 10_000
 # Up to so many frequent phrases, some 30 bytes each, are sent to every executor. More are joined by shuffling.
 BROADCAST_PHRASES = 500_000
@@ -67,6 +67,7 @@ def unpack_places(packed: bytes) -> np.ndarray:
 
 
 def _block(block: int, lang: str, places: np.ndarray, **phrases: pa.Array) -> Iterator[pa.RecordBatch]:
+    pa.default_memory_pool().release_unused()  # else a worker keeps what its largest block took
     yield pa.RecordBatch.from_pylist([{"block": block, "lang": lang, "number": 0, "places": pack_places(places)}], schema=BLOCK_FIELDS)
     count = len(phrases["n"])
     for at in range(0, count, ROWS_AT_ONCE):
