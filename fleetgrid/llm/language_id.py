@@ -15,7 +15,6 @@ from __future__ import annotations
 
 import os
 import re
-import sys
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -31,9 +30,7 @@ from fleetgrid.llm.corpus import read_corpus
 UNKNOWN = "und"
 VOCABULARY = "piece_bpe_32k.model"
 START = "▁"  # the vocabulary's mark for the start of a word
-# Number signs such as one half are word characters, but no letters.
-_SIGNS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isalnum() and not c.isalpha() and not c.isdecimal())
-LETTERS = re.compile(rf"[^\W\d_{_SIGNS}]{{1,200}}")
+LETTERS = re.compile(r"[^\W\d_]{1,200}")
 # Every segmentation of a word covers the same letters, so a constant factor
 # per letter cancels out and keeps products of small probabilities in range.
 PER_LETTER = 10.0
@@ -187,7 +184,7 @@ def learn(labelled: DataFrame, vocabulary: str, max_rows: int = 1000) -> Model:
     rows = labelled.select("doc_id", "lang", "text").dropna()
     there = rows.groupBy("lang").agg(F.count("doc_id").alias("there"))
     chosen = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < (1 << 30) * F.lit(float(max_rows)) / F.col("there")
-    return fit(Pieces.load(vocabulary), word_counts(rows.join(there, "lang").filter(chosen)).toPandas())
+    return fit(Pieces.load(vocabulary), word_counts(rows.join(F.broadcast(there), "lang").filter(chosen)).toPandas())
 
 
 class Scorer:
@@ -216,7 +213,8 @@ class Scorer:
             rows = self._rows([w for ws in words for w in ws])
             ends = np.cumsum([len(ws) for ws in words])
             for ws, end in zip(words, ends):
-                if not ws or not self.model.languages:
+                # Number signs such as one half also form words, but are no letters.
+                if not self.model.languages or not any(c.isalpha() for w in ws for c in w):
                     out.append((UNKNOWN, 0.0))
                     continue
                 score = self.known[rows[end - len(ws):end]].sum(axis=0)
