@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 # share one parent, the epoch.
 LEVELS = ("raw", "minute", "hour", "day", "month", "year")
 _YEAR = len(LEVELS) - 1
+HOUR = LEVELS.index("hour")
 
 
 def _epoch() -> Column:
@@ -53,18 +54,19 @@ def _by_level(level: Column, per_level: Callable[[int], Column]) -> Column:
     return expr
 
 
-def fold(rows: DataFrame, keys: Sequence[str], merge: Callable[[Column], Column]) -> DataFrame:
+def fold(rows: DataFrame, keys: Sequence[str], merge: Callable[[Column], Column], top: int = _YEAR) -> DataFrame:
     """(keys..., level, parent, bucket, bucket_end, v): ``merge`` of v per bucket of every level.
 
     ``rows`` has the key columns, a time ``pt`` and a value ``v``; ``merge``
     (max, sum) is an ordinary aggregate, so Spark combines it map-side. The
-    raw level's bucket is the instant itself.
+    raw level's bucket is the instant itself. Levels above ``top`` are left
+    out; ranges shorter than one of their units never read them.
     """
     keys = list(keys)
     pt = F.col("pt")
     levels = F.array(*[F.struct(F.lit(i).alias("level"),
                                 (pt if i == 0 else F.date_trunc(LEVELS[i], pt)).alias("bucket"))
-                       for i in range(len(LEVELS))])
+                       for i in range(top + 1)])
     folded = rows.select(*keys, "v", F.inline(levels)).groupBy(*keys, "level", "bucket").agg(
         merge(F.col("v")).alias("v"))
     level, bucket = F.col("level"), F.col("bucket")
@@ -75,19 +77,21 @@ def fold(rows: DataFrame, keys: Sequence[str], merge: Callable[[Column], Column]
 
 
 def join_range(probes: DataFrame, folded: DataFrame, keys: Sequence[str], lo: Column | None,
-               hi: Column) -> DataFrame:
+               hi: Column, top: int = _YEAR) -> DataFrame:
     """Probe rows joined with the folded buckets that tile [lo, hi) exactly.
 
     ``lo`` None means no lower end. Probes with lo >= hi get no rows. Each
     probe row is expanded to its (level, parent) pairs: for each level below
     a year, the parents holding lo and the last instant before hi, unless
     that parent is itself wholly inside the range; for years, the epoch.
+    ``top`` is the one that ``folded`` was made with; below a year, no range
+    may hold a whole unit of the next level.
     """
     keys = list(keys)
     last = hi - F.expr("INTERVAL 1 MICROSECOND")
     live = probes if lo is None else probes.where(lo < hi)
     entries = []
-    for i in range(_YEAR):
+    for i in range(min(top + 1, _YEAR)):
         up = LEVELS[i + 1]
         for edge in ([last] if lo is None else [lo, last]):
             parent = F.date_trunc(up, edge)
@@ -95,7 +99,8 @@ def join_range(probes: DataFrame, folded: DataFrame, keys: Sequence[str], lo: Co
             if lo is not None:
                 whole = whole & (parent >= lo)
             entries.append(F.struct(F.lit(i).alias("level"), parent.alias("parent"), whole.alias("whole")))
-    entries.append(F.struct(F.lit(_YEAR).alias("level"), _epoch().alias("parent"), F.lit(False).alias("whole")))
+    if top == _YEAR:
+        entries.append(F.struct(F.lit(_YEAR).alias("level"), _epoch().alias("parent"), F.lit(False).alias("whole")))
     expanded = (live.select("*", F.inline(F.array_distinct(F.array(*entries))))
                 .where(~F.col("whole")).drop("whole"))
     joined = expanded.join(folded, [*keys, "level", "parent"])

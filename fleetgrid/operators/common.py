@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -20,6 +20,16 @@ def hour_of(ts: Column) -> Column:
     return F.date_trunc("hour", ts)
 
 
+def in_hours(pings: DataFrame, hours: DataFrame) -> DataFrame:
+    """The ``pings`` observed in one of the UTC hours that hold a time of ``hours`` (hour).
+
+    The distinct hours are broadcast: a year has 8,784 at most, however many
+    rows ask for them.
+    """
+    asked = hours.select(hour_of(F.col("hour")).alias("asked")).distinct()
+    return pings.join(F.broadcast(asked), hour_of(pings["observed_at"]) == asked["asked"], "left_semi")
+
+
 def vehicle_key(agency: Column, vehicle_id: Column) -> Column:
     """A (agency, vehicle_id) pair for distinct counts; NULL when the id is NULL.
 

@@ -11,7 +11,7 @@ from fleetgrid.functions import geohash
 from fleetgrid.functions import grid_sql as gsql
 from fleetgrid.operators import density as dens
 from fleetgrid.operators import ordered
-from fleetgrid.operators.common import distinct_vehicles, hour_of, ts_literal
+from fleetgrid.operators.common import distinct_vehicles, hour_of, in_hours, ts_literal
 from fleetgrid.operators.components import connected_components
 from fleetgrid.plans.docs_jobs import LOCATION_DOCS_TYPED_SQL
 from fleetgrid.plans.feed_jobs import LATE_AFTER_MINUTES, PINGS_SQL_CTE, previous_hour_bounds
@@ -273,23 +273,24 @@ def heatmap_for_hour(spark: SparkSession, data_dir: str, density_path: str | Non
                      cell_len: int = 7) -> DataFrame:
     """Answer heat-map requests from the stored density table.
 
-    The density table is (re)built first when no path is given. Each request's
-    ``datetime_param`` must read as ``yyyy-M-d H:m:s`` (one space, four-digit
+    When no path is given, a table of the requested hours is built first. Each
+    request's ``datetime_param`` must read as ``yyyy-M-d H:m:s`` (one space, four-digit
     year, one or two digits elsewhere, nothing around it); the request then
     matches the stored rows whose bucket starts exactly then.
     """
     from fleetgrid.sources.catalog import read_table
 
-    path = density_path
-    if path is None:
-        path = scratch_path(spark, "density")
-        tables.overwrite_density_windows(hourly_density(_pings12(spark, data_dir)), path)
     pattern = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2} [0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}$"
     req = read_table(spark, data_dir, "heatmap_requests").select("request_id", "datetime_param")
     param = F.col("datetime_param")
     req = req.select("request_id", F.when(param.rlike(pattern),
                                           F.try_to_timestamp(param, F.lit("yyyy-M-d H:m:s"))).alias("h"))
-    req = req.where(F.col("h").isNotNull()).select("request_id", F.unix_micros("h").alias(tables.DENSITY_PARTITION))
+    req = req.where(F.col("h").isNotNull()).select("request_id", F.unix_micros("h").alias(tables.DENSITY_PARTITION), "h")
+    path = density_path
+    if path is None:
+        path = scratch_path(spark, "density")
+        asked = in_hours(_pings12(spark, data_dir), req.select(F.col("h").alias("hour")))
+        tables.overwrite_density_windows(hourly_density(asked, (cell_len,)), path)
     dens_rows = tables.read_density(spark, path).where(F.col("cell_len") == cell_len)
     return (req.join(dens_rows, tables.DENSITY_PARTITION)
             .select("request_id", "cell", "lat", "lon",

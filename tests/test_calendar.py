@@ -66,6 +66,21 @@ def test_join_range_counts_match_brute_force(spark):
         assert got.get(probe_id, 0) == want, (probe_id, lo, hi)
 
 
+def test_short_ranges_need_no_level_above_hours(spark):
+    """Ranges of an hour at most, over rows folded to minutes and hours only."""
+    pings = _pings(random.Random(8))
+    hour = dt.timedelta(hours=1)
+    ranges = [(n, k, t + shift, t + shift + hour) for n, (k, t, shift) in enumerate(
+        (k, t, shift) for k in "ab" for t in EDGES for shift in (dt.timedelta(0), US, -US, -hour / 2))]
+    base = spark.createDataFrame(pings, PING_SCHEMA).withColumn("v", F.lit(1).cast("bigint"))
+    joined = calendar.join_range(spark.createDataFrame(ranges, RANGE_SCHEMA),
+                                 calendar.fold(base, ["k"], F.sum, calendar.HOUR), ["k"], F.col("lo"), F.col("hi"),
+                                 calendar.HOUR)
+    got = {r["probe_id"]: r["n"] for r in joined.groupBy("probe_id").agg(F.sum("v").alias("n")).collect()}
+    for probe_id, k, lo, hi in ranges:
+        assert got.get(probe_id, 0) == sum(1 for pk, t in pings if pk == k and lo <= t < hi), (probe_id, lo, hi)
+
+
 def test_each_instant_is_read_once(spark):
     """No bucket is read twice: the tiling's buckets are disjoint."""
     rng = random.Random(11)
