@@ -3,7 +3,7 @@
 The words of a source's documents form one stream, cut into blocks of equal
 length. Each output shard draws how many blocks it takes from every source,
 multinomially by what the sources still owe, so that the totals meet the
-targets. A source's slots run through a pseudorandom permutation of its block
+targets; inside a shard, the sources' blocks are interleaved. A source's slots run through a pseudorandom permutation of its block
 numbers, again from the start once all are used; a block therefore repeats at
 most as often as the target exceeds the source, rounded up. Everything depends
 on the seed and the data alone.
@@ -15,6 +15,7 @@ empty mix.
 
 from __future__ import annotations
 
+import re
 import zlib
 
 import numpy as np
@@ -30,6 +31,8 @@ WEIGHTS = (5, 2, 1)
 MOST_REPEATS = 3
 BLOCK_WORDS = 128
 SHARD_BLOCKS = 65_536
+OUTPUT_SHARDS = 64
+RUN_SLOTS = 65_536  # slots that are numbered in one go
 SEED = 17
 
 
@@ -98,21 +101,28 @@ def plan_mix(sizes: dict[str, int], weights: dict[str, float], block_words: int
     return plan
 
 
-def draw_blocks(spark: SparkSession, plan: pd.DataFrame, shard_blocks: int = SHARD_BLOCKS, seed: int = SEED) -> DataFrame:
-    """The mix: the block (source_key, block) in every slot of every output shard."""
-    @F.pandas_udf("long")
-    def block_of(slot: pd.Series, blocks: pd.Series, key: pd.Series) -> pd.Series:
-        return pd.Series(permute((slot % blocks).to_numpy(), blocks.to_numpy(), key.to_numpy()))
+def draw_blocks(spark: SparkSession, plan: pd.DataFrame, shards: int = OUTPUT_SHARDS, seed: int = SEED) -> DataFrame:
+    """The mix: the block (source_key, block) in every slot of every output shard.
 
-    counts = draw_counts(plan["owed"].to_numpy(), shard_blocks, seed)
-    starts = np.cumsum(counts, axis=0) - counts
-    rows = [(shard, s.source_key, int(s.blocks), int(s.permutation), int(starts[shard, k]), int(counts[shard, k]))
+    Slots count from 0 in each shard. The driver holds one row per shard and
+    source, whatever the size of the corpus.
+    """
+    @F.pandas_udf("long")
+    def permuted(index: pd.Series, size: pd.Series, key: pd.Series) -> pd.Series:
+        return pd.Series(permute((index % size).to_numpy(), size.to_numpy(), key.to_numpy()))
+
+    counts = draw_counts(plan["owed"].to_numpy(), max(1, -(-int(plan["owed"].sum()) // shards)), seed)
+    starts = np.cumsum(counts, axis=0) - counts  # by source, over the shards before
+    places = np.cumsum(counts, axis=1) - counts  # by shard, over the sources before
+    rows = [(shard, s.source_key, int(s.blocks), int(s.permutation), int(starts[shard, k]), int(counts[shard, k]),
+             int(places[shard, k]), int(counts[shard].sum()))
             for shard in range(len(counts)) for k, s in enumerate(plan.itertuples()) if counts[shard, k]]
-    runs = spark.createDataFrame(rows, "out_shard int, source_key string, blocks long, permutation long, first long, n long")
-    return (runs.repartition("out_shard", "source_key")
-            .select("out_shard", "source_key", "blocks", "permutation",
-                    F.explode(F.sequence("first", F.expr("first + n - 1"))).alias("slot"))
-            .select("out_shard", "source_key", "slot", block_of("slot", "blocks", "permutation").alias("block")))
+    runs = spark.createDataFrame(rows, "out_shard int, source_key string, blocks long, permutation long, first long, "
+                                       "n long, place long, shard_blocks long")
+    parts = runs.withColumn("from", F.explode(F.expr(f"sequence(0L, n - 1, {RUN_SLOTS}L)"))).repartition("out_shard", "source_key", "from")
+    drawn = parts.withColumn("k", F.explode(F.expr(f"sequence(from, least(from + {RUN_SLOTS}, n) - 1)")))
+    return drawn.select("out_shard", permuted(F.col("place") + F.col("k"), "shard_blocks", F.col("out_shard").cast("long")).alias("slot"),
+                        "source_key", permuted(F.col("first") + F.col("k"), "blocks", "permutation").alias("block"))
 
 
 def place_documents(documents: DataFrame, n_rows: int) -> DataFrame:
@@ -120,23 +130,65 @@ def place_documents(documents: DataFrame, n_rows: int) -> DataFrame:
     return running_total(documents, "source_key", ["doc_id", "text_hash"], F.col("size"), "first_word", n_rows)
 
 
+def _sized(documents: DataFrame, *more: str) -> DataFrame:
+    return documents.select(
+        "doc_id", source_key(F.col("source")).alias("source_key"), F.xxhash64("text").alias("text_hash"),
+        F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"), *more)
+
+
+def _planned(sized: DataFrame, weights: tuple[float, ...], block_words: int, seed: int) -> tuple[pd.DataFrame, int]:
+    """The plan of the mix and the number of documents. Only a total per source reaches the driver."""
+    totals = sized.groupBy("source_key").agg(F.sum("size").alias("size"), F.count("*").alias("n")).collect()
+    sizes = {r["source_key"]: r["size"] for r in totals}
+    by_source = {s: weights[k % len(weights)] for k, s in enumerate(sorted(sizes))}
+    return plan_mix(sizes, by_source, block_words, seed), sum(r["n"] for r in totals)
+
+
+def pack_blocks(placed: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
+    """The words of every block (source_key, block, words), from placed documents with their text."""
+    @F.pandas_udf("array<struct<block: long, at: int, words: string>>")
+    def cut(texts: pd.Series, first_words: pd.Series) -> pd.Series:
+        pieces = []
+        for text, first in zip(texts, first_words):
+            words, block, at = re.findall(WORD, text), first // block_words, first % block_words
+            ends = [0, *range(block_words - at, len(words), block_words), len(words)]
+            pieces.append([{"block": block + k, "at": 0 if k else at, "words": " ".join(words[a:b])}
+                           for k, (a, b) in enumerate(zip(ends, ends[1:]))])
+        return pd.Series(pieces)
+
+    pieces = placed.where("size > 0").select("source_key", F.inline(cut("text", "first_word")))
+    in_order = F.sort_array(F.collect_list(F.struct("at", "words")))  # no more pieces than a block has words
+    return pieces.groupBy("source_key", "block").agg(F.array_join(in_order["words"], " ").alias("words"))
+
+
+def mixed_blocks(spark: SparkSession, documents: DataFrame, weights: tuple[float, ...] = WEIGHTS,
+                 block_words: int = BLOCK_WORDS, shards: int = OUTPUT_SHARDS, seed: int = SEED) -> DataFrame:
+    """The mix itself: out_shard, slot, source and words of each block, the words joined by spaces."""
+    plan, n_rows = _planned(_sized(documents), weights, block_words, seed)
+    packed = pack_blocks(place_documents(_sized(documents, "text"), n_rows), block_words)
+    source = F.when(F.col("source_key") != "~", F.expr("substring(source_key, 2)"))
+    return (draw_blocks(spark, plan, shards, seed).hint("merge").join(packed, ["source_key", "block"])
+            .select("out_shard", "slot", source.alias("source"), "words"))
+
+
+def write_mix(mixed: DataFrame, path: str) -> None:
+    """Write a folder for each output shard, its files in the order of the slots."""
+    (mixed.repartitionByRange("out_shard", "slot").sortWithinPartitions("out_shard", "slot")
+     .write.partitionBy("out_shard").parquet(path))
+
+
 def mixed_words(spark: SparkSession, documents: DataFrame, weights: tuple[float, ...] = WEIGHTS,
                 block_words: int = BLOCK_WORDS, seed: int = SEED) -> DataFrame:
-    """How many words the mix takes from each document of ``documents`` (doc_id, source, text).
+    """How many words ``mixed_blocks`` takes from each document of ``documents`` (doc_id, source, text).
 
     Sources, in order of their names, take the ``weights`` in turn. Returns
     doc_id, text_hash, size, source_size, target and taken, one row per input row.
-    Only a total per source reaches the driver.
     """
-    sized = stored(spark, documents.select(
-        "doc_id", source_key(F.col("source")).alias("source_key"), F.xxhash64("text").alias("text_hash"),
-        F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size")), "document-sizes")
-    totals = sized.groupBy("source_key").agg(F.sum("size").alias("size"), F.count("*").alias("n")).collect()
-    sizes = {r["source_key"]: r["size"] for r in totals}
-    plan = plan_mix(sizes, {s: weights[k % len(weights)] for k, s in enumerate(sorted(sizes))}, block_words, seed)
+    sized = stored(spark, _sized(documents), "document-sizes")
+    plan, n_rows = _planned(sized, weights, block_words, seed)
     times = draw_blocks(spark, plan, seed=seed).groupBy("source_key", "block").agg(F.count("*").alias("times"))
 
-    placed = place_documents(sized, sum(r["n"] for r in totals))
+    placed = place_documents(sized, n_rows)
     last = F.greatest(F.col("first_word"), F.expr("first_word + size - 1"))
     pieces = placed.withColumn("block", F.explode(F.sequence(F.expr(f"first_word div {block_words}"),
                                                              F.floor(last / block_words))))
