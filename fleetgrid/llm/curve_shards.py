@@ -20,6 +20,7 @@ from pyspark.sql.types import StringType
 from fleetgrid.functions.stages import temp_name
 from fleetgrid.llm.corpus import read_corpus
 from fleetgrid.llm.running_total import running_total
+from fleetgrid.sources.tables import stored
 
 BITS = 4
 DIMENSIONS = ("lang", "source", "n_chars")
@@ -64,21 +65,41 @@ def curve_index(coordinates: list[Column], bits: int = BITS) -> Column:
     return F.floor(F.aggregate(levels, F.lit(0).cast("long"), descend) / states)
 
 
-def _as_number(rows: DataFrame, name: str) -> Column:
-    """A column as numbers in the same order; of texts, the first seven bytes count."""
-    if isinstance(rows.schema[name].dataType, StringType):
-        head = F.rpad(F.hex(F.substring(F.col(name).cast("binary"), 1, 7)), 14, "0")
-        return F.conv(head, 16, 10).cast("long")
-    return F.col(name).cast("double")
+def text_quantiles(rows: DataFrame, names: list[str], parts: int) -> dict[str, list[str]]:
+    """The values of each text column that end its first, second, ... of ``parts`` equal shares of rows.
+
+    Rows are counted per distinct value, and the counts are added up in the
+    values' order, each range of values in its own task. A value with several
+    shares is listed once for each; only the listed values reach the driver.
+    """
+    values = rows.select(F.inline(F.array(*[F.struct(F.lit(d).alias("name"), F.col(d).alias("value")) for d in names])))
+    counts = values.dropna().groupBy("name", "value").agg(F.count(F.lit(1)).alias("n"))
+    # Written once, so that every reader sees the same ranges.
+    counts = stored(rows.sparkSession, counts.repartitionByRange("name", "value")
+                    .withColumn("range", F.spark_partition_id()), "value-counts")
+    whole, earlier = Window.partitionBy("name"), Window.partitionBy("name").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = (counts.groupBy("name", "range").agg(F.sum("n").alias("in_range"))
+              .select("name", "range", F.sum("in_range").over(whole).alias("all"),
+                      F.coalesce(F.sum("in_range").over(earlier), F.lit(0)).alias("before")))
+    upto = F.col("before") + F.sum("n").over(Window.partitionBy("name", "range").orderBy("value"))
+    ends = (counts.join(ranges, ["name", "range"]).withColumn("upto", upto)
+            .select("name", "value", F.expr(f"upto * {parts} div all").alias("share"),
+                    F.expr(f"(upto - n) * {parts} div all").alias("last_share")).where("share > last_share"))
+    found: dict[str, list[str]] = {d: [] for d in names}
+    for r in ends.orderBy("name", "value").collect():
+        found[r["name"]] += [r["value"]] * (min(r["share"], parts - 1) - r["last_share"])
+    return found
 
 
 def _steps(rows: DataFrame, dimensions: tuple[str, ...], bits: int) -> tuple[int, list[Column]]:
     """The row count and each dimension's step, from quantiles of the whole table."""
-    cuts = [k / (1 << bits) for k in range(1, 1 << bits)]
-    found = rows.select(F.count(F.lit(1)), *[F.percentile_approx(_as_number(rows, d), cuts, 10_000) for d in dimensions]).first()
-    steps = [sum((F.when(_as_number(rows, d) >= cut, 1).otherwise(0) for cut in quantiles or []), F.lit(0))
-             for d, quantiles in zip(dimensions, found[1:])]
-    return found[0], steps
+    texts = [d for d in dimensions if isinstance(rows.schema[d].dataType, StringType)]
+    numbers = [d for d in dimensions if d not in texts]
+    shares = [k / (1 << bits) for k in range(1, 1 << bits)]
+    n, *found = rows.select(F.count(F.lit(1)), *[F.percentile_approx(F.col(d).cast("double"), shares, 10_000) for d in numbers]).first()
+    cuts = dict(zip(numbers, found)) | (text_quantiles(rows, texts, 1 << bits) if texts else {})
+    steps = [sum((F.when(F.col(d) >= F.lit(cut), 1).otherwise(0) for cut in cuts[d] or []), F.lit(0)) for d in dimensions]
+    return n, steps
 
 
 def shard_rows(rows: DataFrame, shards: int, key: str = "doc_id", dimensions: tuple[str, ...] = DIMENSIONS,
