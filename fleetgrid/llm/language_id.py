@@ -9,6 +9,10 @@ Words are runs of letters in lower case. A text that is null or has no letter
 is ``und`` with score 0, and so is every text when there is nothing to learn
 from. Equal scores go to the first language by code. Very long texts are
 scored whole; a run of over 200 letters counts as several words.
+
+The posterior nears 1 for almost any longer text, also in a language that was
+never learnt. Such texts show by their surprise: how much less likely a letter
+is than in the text that the predicted language was learnt from.
 """
 
 from __future__ import annotations
@@ -35,6 +39,9 @@ LETTERS = re.compile(r"[^\W\d_]{1,200}")
 # per letter cancels out and keeps products of small probabilities in range.
 PER_LETTER = 10.0
 CACHED_WORDS = 400_000
+# A text may be less likely by this many nats in all before it surprises, so a
+# rare word or name does not decide about a short one.
+FREE_NATS = 10.0
 FIT_WORDS = 8_000  # fitted at a time; bounds the driver's memory
 
 
@@ -121,6 +128,7 @@ class Model:
     pieces: Pieces
     languages: list[str]
     weights: np.ndarray  # piece probability times PER_LETTER per letter, by piece and language
+    usual: np.ndarray  # the mean word score per letter of the text that each language was learnt from
 
     def word_scores(self, words: list[str]) -> np.ndarray:
         """The log probability of each word in each language, up to a constant per letter."""
@@ -136,8 +144,10 @@ def fit(pieces: Pieces, counts: pd.DataFrame, rounds: int = 3, smoothing: float
     seen = np.zeros((len(words), len(languages)))
     np.add.at(seen, (pd.Index(words).get_indexer(counts["word"]), pd.Index(languages).get_indexer(counts["lang"])),
               counts["n"])
+    letters = seen.T @ np.array([len(START + w) for w in words], dtype=float) if words else np.zeros(len(languages))
     scale = PER_LETTER ** pieces.lengths[:, None].astype(float)
     used = np.zeros((len(pieces.lengths), len(languages)))
+    usual = np.zeros(len(languages))
 
     def weights() -> np.ndarray:
         smooth = used + smoothing
@@ -154,10 +164,12 @@ def fit(pieces: Pieces, counts: pd.DataFrame, rounds: int = 3, smoothing: float
             else:
                 ahead, behind = lattice.forward(now), lattice.backward(now)
                 total = np.maximum(ahead[lattice.first + lattice.lengths], 1e-300)
+                if step == rounds:
+                    usual += (part * np.log(total)).sum(axis=0) / np.maximum(letters, 1)
                 share = (part / total)[of_word] * ahead[lattice.source] * now[lattice.piece] * behind[lattice.target]
             for k in range(len(languages)):
                 used[:, k] += np.bincount(lattice.piece, share[:, k], minlength=len(used))
-    return Model(pieces, languages, weights())
+    return Model(pieces, languages, weights(), usual)
 
 
 def word_counts(labelled: DataFrame) -> DataFrame:
@@ -196,15 +208,17 @@ class Scorer:
 
     def clear(self) -> None:
         self.index: dict[str, int] = {}
-        self.known = np.zeros((0, len(self.model.languages)))
+        self.known = np.zeros((0, len(self.model.languages) + 1))  # the last column counts letters
 
     def _rows(self, words: list[str]) -> np.ndarray:
         if new := [w for w in dict.fromkeys(words) if w not in self.index]:
             self.index.update(zip(new, range(len(self.index), len(self.index) + len(new))))
-            self.known = np.vstack([self.known, self.model.word_scores(new)])
+            letters = np.array([len(START + w) for w in new])
+            self.known = np.vstack([self.known, np.column_stack([self.model.word_scores(new), letters])])
         return np.fromiter(map(self.index.__getitem__, words), dtype=np.int64, count=len(words))
 
-    def predict(self, texts: list[str | None]) -> list[tuple[str, float]]:
+    def predict(self, texts: list[str | None]) -> list[tuple[str, float, float | None]]:
+        """Language, posterior and surprise of each text."""
         out = []
         for at in range(0, len(texts), 256):
             words = [LETTERS.findall(t.lower()) if t else [] for t in texts[at:at + 256]]
@@ -215,26 +229,30 @@ class Scorer:
             for ws, end in zip(words, ends):
                 # Number signs such as one half also form words, but are no letters.
                 if not self.model.languages or not any(c.isalpha() for w in ws for c in w):
-                    out.append((UNKNOWN, 0.0))
+                    out.append((UNKNOWN, 0.0, None))
                     continue
-                score = self.known[rows[end - len(ws):end]].sum(axis=0)
+                *score, letters = self.known[rows[end - len(ws):end]].sum(axis=0)
+                score = np.array(score)
                 best = int(score.argmax())
-                out.append((self.model.languages[best], float(1 / np.exp(score - score[best]).sum())))
+                surprise = self.model.usual[best] - (score[best] + FREE_NATS) / letters
+                out.append((self.model.languages[best], float(1 / np.exp(score - score[best]).sum()), max(0.0, surprise)))
         return out
 
 
 def predict(spark: SparkSession, text: Column, model: Model) -> Column:
-    """A struct of the predicted language and its posterior probability.
+    """A struct of the predicted language, its posterior probability and the text's surprise.
+
+    The surprise is in nats per letter, null for a text without a language.
 
     The broadcast model is as large as the vocabulary times the number of languages.
     """
     shared = spark.sparkContext.broadcast(model)
 
-    @F.pandas_udf("lang_pred string, score double")
+    @F.pandas_udf("lang_pred string, score double, surprise double")
     def languages(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         scorer = Scorer(shared.value)
         for texts in batches:
-            yield pd.DataFrame(scorer.predict(list(texts)), columns=["lang_pred", "score"])
+            yield pd.DataFrame(scorer.predict(list(texts)), columns=["lang_pred", "score", "surprise"])
 
     return languages(text)
 

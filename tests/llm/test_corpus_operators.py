@@ -55,7 +55,7 @@ def test_language_of_held_out_text(spark, odd, none):
     found = documents(spark, fresh).select("lang", language_id.predict(spark, F.col("text"), model).alias("p")).collect()
     assert all(r["lang"] == r["p"]["lang_pred"] and 0.5 < r["p"]["score"] <= 1 for r in found)
     by_id = {r["doc_id"]: r["p"] for r in odd.select("doc_id", language_id.predict(spark, F.col("text"), model).alias("p")).collect()}
-    assert [tuple(by_id[k]) for k in (5, 6, 9)] == [("und", 0.0)] * 3
+    assert [tuple(by_id[k]) for k in (5, 6, 9)] == [("und", 0.0, None)] * 3
     nothing = language_id.learn(none, language_id.vocabulary_path())
     assert {r[0]["lang_pred"] for r in odd.select(language_id.predict(spark, F.col("text"), nothing)).collect()} == {"und"}
 
@@ -217,6 +217,22 @@ def test_mix_meets_targets(spark, odd, none):
     assert source_mix.mixed_words(spark, none).count() == 0
 
 
+def test_mix_holds_the_counted_words_in_blocks(spark, odd, none):
+    rows = [(k, " \n".join(f"{k}:{w}" for w in range(k % 50)), "en", ["a", "b", None][min(k % 7, 2)]) for k in range(300)]
+    made = documents(spark, rows)
+    mix = source_mix.mixed_blocks(spark, made, block_words=16, shards=5).toPandas()
+    assert sorted(mix["out_shard"].unique()) == list(range(5)) and mix["source"].isna().any()
+    for _, shard in mix.groupby("out_shard"):
+        assert sorted(shard["slot"]) == list(range(len(shard)))
+    assert mix["words"].str.split(" ").map(len).max() == 16
+    words = mix["words"].str.split(" ").explode()
+    assert words.value_counts().max() <= 3
+    found = words.str.split(":").str[0].astype(int).value_counts()
+    counted = source_mix.mixed_words(spark, made, block_words=16).toPandas().set_index("doc_id")["taken"]
+    assert {k: n for k, n in counted.items() if n} == found.to_dict()
+    assert source_mix.mixed_blocks(spark, odd).count() > 0 and source_mix.mixed_blocks(spark, none).count() == 0
+
+
 def test_targets_and_permutation():
     assert source_mix.targets({"a": 10, "b": 100, "c": 90}, {"a": 5, "b": 2, "c": 1}) == {"a": 30.0, "b": 170 * 2 / 3, "c": 170 / 3}
     for size in (1, 2, 3, 17, 1000):
@@ -335,6 +351,24 @@ def test_shards_are_even_and_gapless(spark, odd, none):
     assert curve_shards.shard_rows(none, 5).count() == 0
 
 
+def test_text_quantiles_equal_sorted_ranks(spark, none):
+    """Names that share a long beginning still get steps of their own."""
+    rng = random.Random(5)
+    names = [f"common_crawl_{min(rng.randrange(40), 25):02d}" for _ in range(500)] + [None] * 20
+    found = curve_shards.text_quantiles(documents(spark, [(k, "", None, s) for k, s in enumerate(names)]), ["source", "lang"], 16)
+    ordered = sorted(s for s in names if s)
+    assert found == {"source": [ordered[-(-k * len(ordered) // 16) - 1] for k in range(1, 16)], "lang": []}
+    assert curve_shards.text_quantiles(none, ["source"], 16) == {"source": []}
+
+
+def test_unlearnt_languages_surprise(spark):
+    rows = [(k, prose(k, 60, lang), lang, "a") for k in range(40) for lang in ("en", "de")]
+    more = [(100, "Wszyscy ludzie rodzą się wolni i równi pod względem swej godności", None, "a"), (101, "water", None, "a"),
+            (102, "xqzv kjhw qpzx mnbv wqrt zxcv kqjx", None, "a"), (103, "12 !", None, "a"), (104, None, None, "a")]
+    kept = corpus_pipeline.keep_known_languages(spark, documents(spark, rows + more), "")
+    assert sorted({r["doc_id"] for r in kept.collect()}) == [*range(40), 101]
+
+
 def test_curve_visits_neighbours(spark):
     grid = spark.range(512).select(*[F.expr(f"cast(id div {8 ** k} % 8 as int) c{k}") for k in range(3)])
     at = {r["h"]: tuple(r)[1:] for r in grid.select(curve_shards.curve_index([F.col(c) for c in grid.columns], 3).alias("h"), "*").collect()}
