@@ -14,15 +14,15 @@ from fleetgrid.llm import curve_shards, decontaminate, language_id, near_duplica
 from fleetgrid.llm.corpus import read_corpus
 from fleetgrid.sources.tables import stored
 
-LEAST_SCORE = 0.5
+MOST_SURPRISE = 2.0  # nats per letter
 NEAR_PERCENT = 80
 SHARDS = 8
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without letters and those whose language stays unclear."""
+    """Drop documents without letters and those in no language that the labels teach."""
     found = language_id.predict(spark, F.col("text"), language_id.learn_from_documents(docs))
-    return docs.filter((found["lang_pred"] != language_id.UNKNOWN) & (found["score"] >= LEAST_SCORE))
+    return docs.filter((found["lang_pred"] != language_id.UNKNOWN) & (found["surprise"] <= MOST_SURPRISE))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
