@@ -14,6 +14,7 @@ alone. Long texts are kept whole.
 
 from __future__ import annotations
 
+import itertools
 import os
 import re
 import zlib
@@ -22,6 +23,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -38,6 +40,7 @@ BLOCK = 1024
 END_ID = 1
 TOKENIZER = "word_bpe_49k.json"
 CACHED_CHUNKS = 1_000_000
+GROUP_BYTES = 4_000_000  # of text, encoded at once
 # Characters that Unicode normalisation leaves alone, and the parts into which the tokenizer cuts lines of them.
 PLAIN = re.compile(r"[!-~¡-˿]+")
 PART = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+|\n")
@@ -190,15 +193,24 @@ class ChunkEncoder:
             ids = np.array(found.ids, "<u4").tobytes()
             self.known.update((c, ids[4 * a:4 * b]) for c, a, b in zip(group, cuts, cuts[1:]))
 
-    def encode(self, texts: list[str | None]) -> list[bytes]:
+    def encode(self, texts: pa.StringArray) -> list[np.ndarray]:
         """Little-endian unsigned 32-bit ids of each text."""
         if len(self.known) > CACHED_CHUNKS:
             self.known.clear()
         if len(self.parts) > CACHED_CHUNKS:
             self.parts = {"\n": b""}
-        chunks = [(t or "").replace("\n", " ").split(" ") for t in texts]
-        self._learn(list(set().union(*chunks).difference(self.known)))
-        return [b"".join(map(self.known.__getitem__, cs)) for cs in chunks]
+        split = pc.split_pattern(pc.replace_substring(texts.fill_null(""), "\n", " "), " ")
+        coded = split.flatten().dictionary_encode()
+        # One string cut in Python takes a fraction of the time of a conversion value by value.
+        chunks = pc.binary_join(pa.ListArray.from_arrays([0, len(coded.dictionary)], coded.dictionary), " ")[0].as_py().split(" ")
+        self._learn([c for c in chunks if c not in self.known])
+        known = list(map(self.known.__getitem__, chunks))
+        ends = np.cumsum(np.fromiter(itertools.chain([0], map(len, known)), np.int64, len(known) + 1))
+        known = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(known), [None, pa.py_buffer(ends), pa.py_buffer(b"".join(known))])
+        _, ends, ids = known.take(coded.indices).buffers()
+        cuts = np.frombuffer(ends, np.int64)[split.offsets.to_numpy()] // 4
+        ids = np.frombuffer(ids or b"", "<u4", cuts[-1])
+        return [ids[a:b] for a, b in zip(cuts, cuts[1:])]
 
 
 @lru_cache(maxsize=1)
@@ -207,16 +219,21 @@ def chunk_encoder(path: str) -> ChunkEncoder:
     return ChunkEncoder(path)
 
 
+def text_groups(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Rows of a batch in groups of about ``GROUP_BYTES`` of text; a longer text ends its group."""
+    filled = np.cumsum(pc.binary_length(batch.column("text")).fill_null(0).to_numpy(), dtype=np.int64) // GROUP_BYTES
+    cuts = [0, *(np.flatnonzero(np.diff(filled)) + 1).tolist(), batch.num_rows]
+    return (batch.slice(a, b - a) for a, b in zip(cuts, cuts[1:]) if b > a)
+
+
 def write_token_file(documents: DataFrame, path: str, tokenizer: str, end_id: int = END_ID) -> None:
     """Tokenize ``documents`` (doc_id, text) and write them to ``path`` in ascending doc_id order."""
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, first = chunk_encoder(tokenizer), 0
-        tail = np.array([end_id], "<u4").tobytes()
         for batch in batches:
-            for at in range(0, batch.num_rows, 256):
-                part = batch.slice(at, 256)
+            for part in text_groups(batch):
                 rows: dict[str, list] = {k: [] for k in ("first", "n_tokens", "words", "block_offsets", "escapes")}
-                found = [np.frombuffer(raw + tail, "<u4") for raw in encoder.encode(part.column("text").to_pylist())]
+                found = [np.append(ids, np.uint32(end_id)) for ids in encoder.encode(part.column("text"))]
                 for ids, coded in zip(found, encode_documents(found)):
                     for key, value in zip(rows, (first, len(ids), *coded)):
                         rows[key].append(value)
