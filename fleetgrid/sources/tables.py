@@ -68,8 +68,14 @@ LOCATION_SCHEMA = ("msg_id bigint, agency string, vehicle_id string, route_tag s
 
 
 def read_locations(spark: SparkSession, path: str) -> DataFrame:
-    """The location table; filter on ``day`` to prune to days."""
-    return spark.read.schema(LOCATION_SCHEMA).parquet(path)
+    """The location table without rejected messages; filter on ``day`` to prune to days."""
+    return spark.read.schema(LOCATION_SCHEMA).parquet(path).where("day IS NOT NULL")
+
+
+def read_rejected(spark: SparkSession, path: str) -> DataFrame:
+    """The messages that the ingest set aside in the location table, each with its reason."""
+    rows = spark.read.schema("msg_id bigint, reason string, day date").parquet(path)
+    return rows.where("day IS NULL").select("msg_id", "reason")
 
 
 # The folders that ``stored`` has made in this process, by the table read from each.

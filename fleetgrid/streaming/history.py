@@ -53,17 +53,15 @@ def snapshots_to_location_history(spark: SparkSession, data_dir: str, out_dir: s
 
     With the same ``out_dir``, a further call goes on where the last one ended.
     Unreadable snapshots and vehicles are records of the ``positions-rejected``
-    topic, unreadable messages are in ``quarantine``, each with a reason.
+    topic, ``tables.read_rejected`` lists unreadable messages, each with a reason.
     """
     prepare(spark)
     base = out_dir or scratch_path(spark, "history")
-    topics, table, quarantine, publisher, ingest = (
-        os.path.join(base, name) for name in ("topics", "locations", "quarantine", "publisher", "ingest"))
+    topics, table, publisher, ingest = (os.path.join(base, name) for name in ("topics", "locations", "publisher", "ingest"))
     polled = read_table(spark, data_dir, "agencies").where("polled").select("agency_tag").distinct()
     # As a pattern, the path may name a single file or a folder of part files.
     publish_once(spark, os.path.join(data_dir, "feed_snapshots.parque[t]"), polled, topics, publisher)
-    for query in start_ingest(messages_from_records(topic_records(spark, topics)), table, quarantine, ingest, trigger=None):
-        query.awaitTermination()
+    start_ingest(messages_from_records(topic_records(spark, topics)), table, ingest, trigger=None).awaitTermination()
     return read_locations(spark, table).select(*LOCATION_COLUMNS)
 
 

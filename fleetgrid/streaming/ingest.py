@@ -1,9 +1,10 @@
 """Stream ingest: validate messages, tag pings with cells, store the location history.
 
-One pass over the stream feeds two file sinks, each with its own checkpoint:
-the location table (partitioned by UTC day) and the quarantine of rejected
-messages. File sinks commit each micro-batch through their own log, so a
-replayed batch is never stored twice and readers see only committed files.
+One query parses each message once and writes every outcome to the location
+table, which is partitioned by UTC day. Rejected messages have no day, so they
+lie in a partition of their own with the reason. The file sink commits each
+micro-batch through its log: a replayed batch is never stored twice, and
+readers see a batch's pings and rejects together or not at all.
 """
 
 from __future__ import annotations
@@ -24,48 +25,36 @@ LOCATION_COLUMNS = ("msg_id", "agency", "vehicle_id", "route_tag", "direction_ta
                     "heading", "geohash5", "geohash6", "geohash7", "geohash8", "observed_at", "day")
 
 
-def location_records(pings: DataFrame) -> DataFrame:
-    """Stored location rows: point as [lat, lon], cells of lengths 5-8, UTC day."""
+def location_records(pings: DataFrame, *more: str) -> DataFrame:
+    """Stored location rows: point as [lat, lon], cells of lengths 5-8, UTC day; then the columns ``more``."""
     p = geohash.with_cell12(pings, "lat", "lon", "__fg_c12")
     return p.select(
         "msg_id", "agency", "vehicle_id", "route_tag", "direction_tag", "lat", "lon",
         F.struct(F.lit("Point").alias("type"), F.array("lat", "lon").alias("coordinates")).alias("loc"),
         "heading", *[geohash.prefix(F.col("__fg_c12"), n).alias(f"geohash{n}") for n in (5, 6, 7, 8)],
-        "observed_at", F.to_date("observed_at").alias("day"))
+        "observed_at", F.to_date("observed_at").alias("day"), *more)
 
 
-def _trigger(writer, trigger: str | None):
-    return writer.trigger(availableNow=True) if trigger is None else writer.trigger(processingTime=trigger)
+def start_ingest(stream: DataFrame, table_path: str, checkpoint: str, trigger: str | None = "5 seconds") -> StreamingQuery:
+    """Start the ingest. ``trigger=None`` processes what is there and stops."""
+    rows = location_records(messages.with_parsed(stream.select("msg_id", "value")), "reason")
+    rows = rows.withColumn("day", F.when(F.col("reason").isNull(), F.col("day")))
+    writer = (rows.writeStream.format("parquet").partitionBy("day").option("path", table_path)
+              .option("checkpointLocation", checkpoint))
+    writer = writer.trigger(availableNow=True) if trigger is None else writer.trigger(processingTime=trigger)
+    return writer.start()
 
 
-def start_ingest(stream: DataFrame, table_path: str, quarantine_path: str, checkpoint: str,
-                 trigger: str | None = "5 seconds") -> list[StreamingQuery]:
-    """Start the two sinks of the ingest. ``trigger=None`` processes what is there and stops."""
-    parsed = messages.with_parsed(stream.select("msg_id", "value"))
-    good = location_records(parsed.where(F.col("reason").isNull()))
-    bad = parsed.where(F.col("reason").isNotNull()).select("msg_id", "reason")
-    q1 = _trigger(good.select(*LOCATION_COLUMNS).writeStream.format("parquet").partitionBy("day")
-                  .option("checkpointLocation", os.path.join(checkpoint, "locations"))
-                  .option("path", table_path), trigger).start()
-    q2 = _trigger(bad.writeStream.format("parquet")
-                  .option("checkpointLocation", os.path.join(checkpoint, "quarantine"))
-                  .option("path", quarantine_path), trigger).start()
-    return [q1, q2]
-
-
-def run_ingest_once(spark: SparkSession, source_folder: str, table_path: str, quarantine_path: str,
-                    checkpoint: str, glob: str = "*.parquet") -> None:
+def run_ingest_once(spark: SparkSession, source_folder: str, table_path: str, checkpoint: str,
+                    glob: str = "*.parquet") -> None:
     """Process every message file now in ``source_folder`` and stop (resumable)."""
-    for q in start_ingest(message_stream(spark, source_folder, glob), table_path, quarantine_path,
-                          checkpoint, trigger=None):
-        q.awaitTermination()
+    start_ingest(message_stream(spark, source_folder, glob), table_path, checkpoint, trigger=None).awaitTermination()
 
 
 def message_stream_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Ingest the stored messages as a stream and return the location table it wrote."""
+    """Ingest the stored messages as a stream and return the locations it wrote."""
     prepare(spark)
     base = out_dir or scratch_path(spark, "ingest")
-    table, quarantine, checkpoint = (os.path.join(base, n) for n in ("locations", "quarantine", "checkpoint"))
-    for q in start_ingest(data_dir_stream(spark, data_dir), table, quarantine, checkpoint, trigger=None):
-        q.awaitTermination()
+    table, checkpoint = (os.path.join(base, n) for n in ("locations", "checkpoint"))
+    start_ingest(data_dir_stream(spark, data_dir), table, checkpoint, trigger=None).awaitTermination()
     return read_locations(spark, table).select(*LOCATION_COLUMNS)

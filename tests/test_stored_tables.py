@@ -39,11 +39,11 @@ def usable_vehicles(data_dir: str) -> dict[tuple[int, int], tuple]:
 
 
 def test_published_snapshots_can_be_ingested(spark, tiny, scratch):
-    topic, rejects, table, bad, checkpoint = (os.path.join(scratch, n) for n in "trlbc")
+    topic, rejects, table, checkpoint = (os.path.join(scratch, n) for n in "trlc")
     published = snapshot_jobs.snapshot_feed_publish(spark, tiny, topic, rejects)
     want = usable_vehicles(tiny)
     assert {(r.snapshot_id, r.pos) for r in published.collect()} == set(want)
-    ingest.run_ingest_once(spark, topic, table, bad, checkpoint)
+    ingest.run_ingest_once(spark, topic, table, checkpoint)
     stored = [r.msg_id for r in ingest.read_locations(spark, table).select("msg_id").collect()]
     in_range = [key for key, (_, lat, _) in want.items() if -90 <= lat < 90]
     assert Counter(stored) == Counter((snapshot << 28) + pos for snapshot, pos in in_range)

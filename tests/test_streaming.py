@@ -32,14 +32,15 @@ def test_ingest_equals_batch_and_survives_restarts(spark, tiny, scratch):
     assert once.select("msg_id").distinct().count() == once.count()
     row = once.where("geohash8 is not null").first()
     assert row.geohash8.startswith(row.geohash7) and row.loc.coordinates == [row.lat, row.lon]
-    src, table, quarantine, ckpt = (os.path.join(scratch, n) for n in ("src", "t", "q", "c"))
+    src, table, ckpt = (os.path.join(scratch, n) for n in ("src", "t", "c"))
     for _ in _grow(spark, tiny, src, 3):
-        ingest.run_ingest_once(spark, src, table, quarantine, ckpt)
+        ingest.run_ingest_once(spark, src, table, ckpt)
     again = ingest.read_locations(spark, table)
     assert again.count() == pings.count()
     assert again.exceptAll(once.select(*again.columns)).count() == 0
-    rejected = spark.read.parquet(quarantine)
-    assert rejected.count() == feed_jobs.message_quarantine(spark, tiny).count()
+    rejected, want = tables.read_rejected(spark, table), feed_jobs.message_quarantine(spark, tiny).select("msg_id", "reason")
+    assert rejected.count() == want.count() > 0
+    assert rejected.exceptAll(want).isEmpty()
 
 
 def test_stream_density_emits_closed_hours_once(spark, small, scratch):
