@@ -220,3 +220,28 @@ def test_time_buckets_split_a_flooded_minute(spark):
     assert len({b for _, b in flood}) > 50
     calm = {(r["b"], r["earliest"]) for r in out if r["unit"] == "calm"}
     assert calm == {(base, False), (None, True)}
+
+
+@pytest.mark.parametrize("bucket_rows", [7, 100, 1000])
+def test_running_sum_over_many_buckets(spark, bucket_rows):
+    rng = random.Random(5)
+    # Half of the rows share one key, some have none.
+    keys = [rng.choice([None, 3.5, 3.5, 3.5, rng.uniform(-1e6, 1e6), rng.uniform(-1e-6, 1e16)]) for _ in range(900)]
+    rows = [(i, k, rng.randrange(-5, 50)) for i, k in enumerate(keys)]
+    df = spark.createDataFrame(rows, "rid int, k double, n int")
+    out = ordered.running_sum(df, ["k", "rid"], F.col("n"), "total", F.col("k"), bucket_rows)
+    total, want = 0, {}
+    for rid, _, n in sorted(rows, key=lambda r: (r[1] is not None, r[1] or 0, r[0])):
+        total += n
+        want[rid] = total
+    assert out.columns == ["rid", "k", "n", "total"]
+    assert {r["rid"]: r["total"] for r in out.collect()} == want
+    assert ordered.running_sum(df.limit(0), ["k", "rid"], F.col("n"), "total", F.col("k"), bucket_rows).isEmpty()
+
+
+@pytest.mark.parametrize("size", [0, 1, 2, 3, 8, 9, 10, 50])
+def test_count_reached_equals_counting(spark, size):
+    cuts = [float(c) for c in range(0, 3 * size, 3)]
+    df = spark.range(-2, 3 * size + 3).select(F.col("id").cast("double").alias("k"))
+    got = df.select("k", ordered.count_reached(cuts, F.col("k")).alias("n")).collect()
+    assert [r["n"] for r in got] == [sum(c <= r["k"] for c in cuts) for r in got]
