@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from fleetgrid.functions import geohash
 from fleetgrid.functions.coords import wrap_lon
 from fleetgrid.functions.distance import EARTH_RADIUS_M, great_circle_m
-from fleetgrid.operators.ordered import earlier_max
+from fleetgrid.operators.positions import with_replaced
 from fleetgrid.sources.tables import stored
 
 VEHICLE = ("agency", "vehicle_id")
@@ -38,10 +38,9 @@ def standing(pings: DataFrame, max_age: str) -> DataFrame:
     """
     seen = F.unix_micros("observed_at")
     rows = pings.where(F.col("vehicle_id").isNotNull()).withColumn("since", F.greatest(seen + 1, F.unix_micros("published_at")))
-    rows = rows.withColumn("__fg_neg", -F.col("since"))
-    rows = earlier_max(rows, list(VEHICLE), -F.floor(seen / MINUTE_US), [F.desc("observed_at"), F.desc("msg_id")], "__fg_neg", "__fg_next")
+    rows = with_replaced(rows, "since", "replaced")
     too_old = F.unix_micros(F.col("observed_at") + F.expr(f"INTERVAL {max_age}")) + 1
-    return (rows.withColumn("until", F.least(too_old, -F.col("__fg_next"))).drop("__fg_neg", "__fg_next")
+    return (rows.withColumn("until", F.least(too_old, "replaced")).drop("replaced")
             .where(F.col("since") < F.col("until")))
 
 
