@@ -58,12 +58,17 @@ PREPARED = bytes(10 if chr(b) in ".,;:!?\n\v\f\r" else 32 if b == 9 else ord(chr
 
 
 def pack_places(places: np.ndarray) -> bytes:
-    """First the lowest byte of each place, then the next: high bytes are mostly 0 and are compressed away."""
-    return places.astype("<i4").view(np.uint8).reshape(-1, 4).T.tobytes()
+    """The number of bytes, then compressed the lowest byte of each place, the next of each, and so on.
+
+    High bytes are mostly 0, and frequent phrases repeat the same low ones.
+    """
+    planes = places.astype("<i4").view(np.uint8).reshape(-1, 4).T.tobytes()
+    return len(planes).to_bytes(8, "little") + pa.compress(planes, "zstd", asbytes=True)
 
 
 def unpack_places(packed: bytes) -> np.ndarray:
-    return np.frombuffer(packed, np.uint8).reshape(4, -1).T.copy().view("<i4").ravel()
+    planes = pa.decompress(packed[8:], int.from_bytes(packed[:8], "little"), "zstd")
+    return np.frombuffer(planes, np.uint8).reshape(4, -1).T.copy().view("<i4").ravel()
 
 
 def _block(block: int, lang: str, places: np.ndarray, **phrases: pa.Array) -> Iterator[pa.RecordBatch]:
@@ -155,29 +160,34 @@ def frequent_phrases(spark: SparkSession, documents: DataFrame, longest: int = L
     texts = documents.select(F.coalesce("lang", F.lit(UNKNOWN)).alias("lang"), "text")
     blocks = stored(spark, texts.mapInArrow(_word_blocks, BLOCKS), "phrase-places")
     sizes = stored(spark, blocks.filter("number > 0").groupBy("lang").agg(F.sum("n").alias("n")), "phrase-words")
-    frequent = []
-    for length in range(1, longest + 1):
-        own, key = blocks.filter("number > 0"), ["left", "right"] if frequent else ["lang", "word"]
+    # A word has a row in nearly every block, so its rows are counted and numbered where they meet instead of being joined again.
+    same = Window.partitionBy("lang", "word")
+    words = blocks.filter("number > 0").select("lang", "word", "block", "number", "n", F.monotonically_increasing_id().alias("row"))
+    words = words.withColumns({"count": F.sum("n").over(same), "id": F.min("row").over(same)}).filter(F.col("count") >= least_count)
+    words = marked = stored(spark, words.drop("n"), "phrase-places")
+    found = words.filter("row = id").select("lang", F.lit(1).alias("length"), F.col("word").alias("phrase"), "count", "id")
+    frequent = [stored(spark, found, "phrase-counts")]
+    for length in range(2, longest + 1):
+        kept = marked.groupBy("block").agg(F.collect_list(F.struct("number", "id")).alias("kept"))
+        joined = blocks.filter("number = 0").select("block", "lang", "places").join(kept, "block")
+        joined = joined.select("block", "lang", "places", F.col("kept.number").alias("frequent"), F.col("kept.id").alias("ids"))
+        longer = stored(spark, joined.mapInArrow(_longer_blocks, BLOCKS), "phrase-places")
+        discard(blocks)
+        blocks = longer
+
+        own, key = blocks.filter("number > 0"), ["left", "right"]
         counted = own.groupBy(*key).agg(F.sum("n").alias("count")).filter(F.col("count") >= least_count)
-        if frequent:
-            left, right = (frequent[-1].select(F.col("id").alias(side), F.col("phrase").alias(f"{side}_phrase"), *more)
-                           for side, more in (("left", ["lang"]), ("right", [])))
-            phrase = F.concat_ws(" ", "left_phrase", F.substring_index("right_phrase", " ", -1))
-            counted = counted.join(left, "left").join(right, "right").withColumn("phrase", phrase)
-        else:
-            counted = counted.withColumn("phrase", F.col("word"))
-        counted = counted.select(*{"lang", *key}, F.lit(length).alias("length"), "phrase", "count", F.monotonically_increasing_id().alias("id"))
+        left, right = (frequent[-1].select(F.col("id").alias(side), F.col("phrase").alias(f"{side}_phrase"), *more)
+                       for side, more in (("left", ["lang"]), ("right", [])))
+        phrase = F.concat_ws(" ", "left_phrase", F.substring_index("right_phrase", " ", -1))
+        counted = counted.join(left, "left").join(right, "right").select(
+            "lang", *key, F.lit(length).alias("length"), phrase.alias("phrase"), "count", F.monotonically_increasing_id().alias("id"))
         frequent.append(stored(spark, counted, "phrase-counts"))
         if length < longest:
             known = frequent[-1].select(*key, "id")
-            known = F.broadcast(known) if known.count() <= BROADCAST_PHRASES else known
-            kept = own.join(known, key).groupBy("block").agg(F.collect_list(F.struct("number", "id")).alias("kept"))
-            joined = blocks.filter("number = 0").select("block", "lang", "places").join(kept, "block")
-            joined = joined.select("block", "lang", "places", F.col("kept.number").alias("frequent"), F.col("kept.id").alias("ids"))
-            longer = stored(spark, joined.mapInArrow(_longer_blocks, BLOCKS), "phrase-places")
-            discard(blocks)
-            blocks = longer
+            marked = own.join(F.broadcast(known) if known.count() <= BROADCAST_PHRASES else known, key)
     discard(blocks)
+    discard(words)
     return reduce(DataFrame.unionByName, [f.select("lang", "length", "phrase", "count") for f in frequent]), sizes
 
 

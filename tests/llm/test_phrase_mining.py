@@ -97,3 +97,12 @@ def test_scores_stay_exact_beyond_64_bits(spark):
 
 def test_no_documents_give_no_phrases(spark):
     assert phrase_mining.collocations(spark, spark.createDataFrame([], DOCUMENT)).isEmpty()
+
+
+def test_places_take_less_than_a_byte_each():
+    rng = random.Random(6)
+    # Made-up text in which few words are frequent, as in any language.
+    text = " ".join(f"w{int(rng.paretovariate(0.9))}" for _ in range(200_000))
+    (_, _, places), = phrase_mining.word_places([text])
+    packed = phrase_mining.pack_places(places)
+    assert (phrase_mining.unpack_places(packed) == places).all() and len(packed) < len(places)
