@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from fleetgrid.plans import feed_jobs, grid_jobs
 from fleetgrid.streaming import alerts, fleet_now, live, vehicle_state
-from fleetgrid.streaming.source import message_stream
+from fleetgrid.streaming.source import data_dir_stream, message_stream
 
 
 def grown(spark, data_dir, folder, parts):
@@ -63,6 +63,18 @@ def test_alerts_are_sent_once_across_restarts(spark, tiny, scratch, monkeypatch)
     assert got and sorted((r.watch_id, r.msg_id, r.event) for r in got) == expected_alerts(spark, tiny, ["topic_offset", "topic_partition"])
 
 
+def test_cells_saved_often_take_no_more_room_for_alerts(spark, tiny, scratch):
+    watchlist, rows = spark.read.parquet(f"{tiny}/cell_watchlist.parquet"), []
+    for copies in (1, 50):
+        out = os.path.join(scratch, f"alerts{copies}")
+        saved = watchlist.crossJoin(spark.range(copies)).withColumn("watch_id", F.col("watch_id") * copies + F.col("id"))
+        alerts.start_alerts(spark, data_dir_stream(spark, tiny), saved, out, trigger=None).awaitTermination()
+        files = spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet")
+        stored = sum(files.parquet(os.path.join(out, name)).count() for name in os.listdir(out) if name not in ("checkpoint", "watchers"))
+        rows.append((stored, alerts.read_alerts(spark, out).count()))
+    assert rows[0][0] == rows[1][0] and 50 * rows[0][1] == rows[1][1] > 0
+
+
 def test_a_new_client_gets_new_messages_only(spark, tiny, scratch):
     at = "2026-03-03 12:00:00"
     everything = live.live_position_feed(spark, tiny).toPandas()
