@@ -56,19 +56,22 @@ def cell_counts(placed: DataFrame) -> DataFrame:
     ``sure`` counts the vehicles that are known all through the minute and
     never leave the cell in it, so they are there at any moment of it.
     """
-    def cells(of: Column, upto: Column, sure: int) -> Column:
-        return F.inline(F.transform(F.sequence(F.lit(1), upto), lambda n: F.struct(F.substr(of, F.lit(1), n).alias("cell"),
-                                                                                   F.lit(sure).alias("sure"))))
     start = F.col("minute") * MINUTE_US
+    stands = (F.col("since") <= start) & (F.col("until") >= start + MINUTE_US)
+    touched = placed.select("minute", F.substring("cell12", 1, FINEST).alias("cell"), stands.cast("int").alias("sure"))
+    # Only vehicles that sent several positions in a minute, or were not known all through it, have to be looked at as a whole.
     known = F.least("until", start + MINUTE_US) - F.greatest("since", start)
-    stays = placed.groupBy("minute", *VEHICLE).agg(F.min("cell12").alias("low"), F.max("cell12").alias("high"), F.sum(known).alias("known"))
+    stays = placed.where(~stands).groupBy("minute", *VEHICLE).agg(
+        F.min("cell12").alias("low"), F.max("cell12").alias("high"), F.sum(known).alias("known"))
     # The first and the last cell in text order share exactly the characters that all cells share.
     shared = F.size(F.filter(F.sequence(F.lit(1), F.lit(FINEST)),
                              lambda n: F.substr("low", F.lit(1), n) == F.substr("high", F.lit(1), n)))
     stays = stays.withColumn("shared", shared).where((F.col("known") == MINUTE_US) & (F.col("shared") > 0))
-    touched = placed.select("minute", cells(F.col("cell12"), F.lit(FINEST), 0))
-    return touched.unionByName(stays.select("minute", cells(F.col("low"), F.col("shared"), 1))).groupBy("minute", "cell").agg(
-        F.sum("sure").alias("sure"))
+    stays = stays.select("minute", F.substr("low", F.lit(1), F.col("shared")).alias("cell"), F.lit(1).alias("sure"))
+    # Vehicles are summed up first, so that the cells around theirs are listed once per cell, not once per vehicle.
+    own = touched.unionByName(stays).groupBy("minute", "cell").agg(F.sum("sure").alias("sure"))
+    around = F.transform(F.sequence(F.lit(1), F.length("cell")), lambda n: F.substr("cell", F.lit(1), n))
+    return own.select("minute", F.explode(around).alias("cell"), "sure").groupBy("minute", "cell").agg(F.sum("sure").alias("sure"))
 
 
 def _within_reach(found: DataFrame, k: int) -> DataFrame:

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetgrid.functions import geohash
-from fleetgrid.operators.nearest import nearest
+from fleetgrid.operators.nearest import MINUTE_US, cell_counts, nearest
 from fleetgrid.plans import density_jobs
 from fleetgrid.sources import feed
 
@@ -88,3 +88,17 @@ def test_nearest_vehicles_equal_a_full_search(spark):
                 last[agency or "", vehicle] = (metres(lat, lon, vlat, vlon), agency or "", vehicle, m)
         want += [(probe, rank, *row) for rank, row in enumerate(sorted(last.values())[:7], 1)]
     assert sorted((r.probe_id, r.rank, r.distance_m, r.agency or "", r.vehicle_id, r.msg_id) for r in got) == want
+
+
+def test_cells_are_counted_before_the_cells_around_them_are_listed(spark):
+    """One vehicle stands still, one moves within 9q8yy, one leaves 9q8, and one is not known all through the minute."""
+    minute, half = MINUTE_US, MINUTE_US // 2
+    rows = [("still", -5, 3 * minute, "9q8yyk000000"), ("moves", 0, half, "9q8yyk000000"), ("moves", half, minute, "9q8yym000000"),
+            ("leaves", 0, half, "9q8yyk000000"), ("leaves", half, minute, "9q5000000000"), ("late", half, minute, "9q8yyk000000")]
+    placed = spark.createDataFrame([(0, None, *r) for r in rows],
+                                   "minute long, agency string, vehicle_id string, since long, until long, cell12 string")
+    counts = cell_counts(placed)
+    assert {r.cell: r.sure for r in counts.collect()} == {
+        "9": 3, "9q": 3, "9q8": 2, "9q8y": 2, "9q8yy": 2, "9q8yyk": 1, "9q8yym": 0, "9q5": 0, "9q50": 0, "9q500": 0, "9q5000": 0}
+    plan = counts._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Generate") < plan.index("Union")  # upper steps come first in the text
