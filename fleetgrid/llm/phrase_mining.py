@@ -43,6 +43,8 @@ TOP = 2000
 BLOCK_BYTES = 12_000_000
 HELD_BYTES = 32_000_000
 ROWS_AT_ONCE = 10_000
+# Blocks are stored with differences of successive numbers, which take far less space than the numbers.
+COMPACT = {"parquet.writer.version": "v2", "compression": "zstd"}
 # Up to so many frequent phrases, some 30 bytes each, are sent to every executor. More are joined by shuffling.
 BROADCAST_PHRASES = 500_000
 
@@ -151,6 +153,19 @@ def _longer_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
                                   n=pa.array(counts, pa.int64()))
 
 
+def _frequent(blocks: DataFrame, key: list[str], least_count: int) -> DataFrame:
+    """The rows of ``blocks`` whose phrase occurs ``least_count`` times in all, with its ``count`` and ``id``.
+
+    Rows of one phrase, which ``key`` tells apart, meet once to be counted and
+    numbered, instead of being joined with the counts again. In one row of
+    each phrase ``row`` equals ``id``.
+    """
+    same = Window.partitionBy(*key)
+    rows = blocks.filter("number > 0").select(*key, "block", "number", "n").withColumn("count", F.sum("n").over(same))
+    rows = rows.filter(F.col("count") >= least_count).drop("n").withColumn("row", F.monotonically_increasing_id())
+    return rows.withColumn("id", F.min("row").over(same))
+
+
 def frequent_phrases(spark: SparkSession, documents: DataFrame, longest: int = LONGEST,
                      least_count: int = LEAST_COUNT) -> tuple[DataFrame, DataFrame]:
     """All phrases of up to ``longest`` words with their counts, and the number of words per language.
@@ -158,36 +173,31 @@ def frequent_phrases(spark: SparkSession, documents: DataFrame, longest: int = L
     Phrases (lang, length, phrase, count) occur at least ``least_count`` times.
     """
     texts = documents.select(F.coalesce("lang", F.lit(UNKNOWN)).alias("lang"), "text")
-    blocks = stored(spark, texts.mapInArrow(_word_blocks, BLOCKS), "phrase-places")
+    blocks = stored(spark, texts.mapInArrow(_word_blocks, BLOCKS), "phrase-places", **COMPACT)
     sizes = stored(spark, blocks.filter("number > 0").groupBy("lang").agg(F.sum("n").alias("n")), "phrase-words")
-    # A word has a row in nearly every block, so its rows are counted and numbered where they meet instead of being joined again.
-    same = Window.partitionBy("lang", "word")
-    words = blocks.filter("number > 0").select("lang", "word", "block", "number", "n", F.monotonically_increasing_id().alias("row"))
-    words = words.withColumns({"count": F.sum("n").over(same), "id": F.min("row").over(same)}).filter(F.col("count") >= least_count)
-    words = marked = stored(spark, words.drop("n"), "phrase-places")
-    found = words.filter("row = id").select("lang", F.lit(1).alias("length"), F.col("word").alias("phrase"), "count", "id")
+    marked = stored(spark, _frequent(blocks, ["lang", "word"], least_count), "phrase-places")
+    found = marked.filter("row = id").select("lang", F.lit(1).alias("length"), F.col("word").alias("phrase"), "count", "id")
     frequent = [stored(spark, found, "phrase-counts")]
     for length in range(2, longest + 1):
         kept = marked.groupBy("block").agg(F.collect_list(F.struct("number", "id")).alias("kept"))
         joined = blocks.filter("number = 0").select("block", "lang", "places").join(kept, "block")
         joined = joined.select("block", "lang", "places", F.col("kept.number").alias("frequent"), F.col("kept.id").alias("ids"))
-        longer = stored(spark, joined.mapInArrow(_longer_blocks, BLOCKS), "phrase-places")
+        longer = stored(spark, joined.mapInArrow(_longer_blocks, BLOCKS), "phrase-places", **COMPACT)
         discard(blocks)
+        discard(marked)
         blocks = longer
 
-        own, key = blocks.filter("number > 0"), ["left", "right"]
-        counted = own.groupBy(*key).agg(F.sum("n").alias("count")).filter(F.col("count") >= least_count)
-        left, right = (frequent[-1].select(F.col("id").alias(side), F.col("phrase").alias(f"{side}_phrase"), *more)
-                       for side, more in (("left", ["lang"]), ("right", [])))
+        marked = stored(spark, _frequent(blocks, ["left", "right"], least_count), "phrase-places")
+        few = frequent[-1].count() <= BROADCAST_PHRASES
+        parts = [frequent[-1].select(F.col("id").alias(side), F.col("phrase").alias(f"{side}_phrase"), *more)
+                 for side, more in (("left", ["lang"]), ("right", []))]
+        left, right = (F.broadcast(part) if few else part for part in parts)
         phrase = F.concat_ws(" ", "left_phrase", F.substring_index("right_phrase", " ", -1))
-        counted = counted.join(left, "left").join(right, "right").select(
-            "lang", *key, F.lit(length).alias("length"), phrase.alias("phrase"), "count", F.monotonically_increasing_id().alias("id"))
-        frequent.append(stored(spark, counted, "phrase-counts"))
-        if length < longest:
-            known = frequent[-1].select(*key, "id")
-            marked = own.join(F.broadcast(known) if known.count() <= BROADCAST_PHRASES else known, key)
+        found = marked.filter("row = id").join(left, "left").join(right, "right").select(
+            "lang", F.lit(length).alias("length"), phrase.alias("phrase"), "count", "id")
+        frequent.append(stored(spark, found, "phrase-counts"))
     discard(blocks)
-    discard(words)
+    discard(marked)
     return reduce(DataFrame.unionByName, [f.select("lang", "length", "phrase", "count") for f in frequent]), sizes
 
 
