@@ -75,6 +75,26 @@ def test_phrases_joined_by_shuffling_are_the_same(spark, monkeypatch):
     assert {(r["lang"], r["phrase"]): tuple(r)[2:] for r in found} == brute_force(rows, 3, 100)
 
 
+def test_phrases_counted_in_many_parts_are_the_same(spark, monkeypatch):
+    monkeypatch.setattr(phrase_mining, "PART_WORDS", 100)
+    rows = chatter(8, 60)
+    found = phrase_mining.collocations(spark, documents(spark, rows), least_count=3).collect()
+    assert {(r["lang"], r["phrase"]): tuple(r)[2:] for r in found} == brute_force(rows, 3, 100)
+
+
+def test_blocks_are_not_joined_with_the_counts_of_their_phrases(spark, monkeypatch):
+    """Such a join has a row for each frequent phrase of each block. One for each block and part is enough."""
+    tables, stored = [], phrase_mining.stored
+    monkeypatch.setattr(phrase_mining, "stored", lambda spark, df, name: tables.append((df, stored(spark, df, name))) or tables[-1][1])
+    monkeypatch.setattr(phrase_mining, "discard", lambda table: None)
+    phrase_mining.frequent_phrases(spark, documents(spark, chatter(9, 80)), longest=3, least_count=2)
+    pairs = next(table for _, table in tables if "part" in table.columns)
+    blocks = pairs.filter("places IS NOT NULL").count()
+    assert blocks > 3 and pairs.count() == 2 * blocks
+    counted = [df for df, _ in tables if "kept" in df.columns]
+    assert len(counted) == 2 and not any("Join" in df._jdf.queryExecution().executedPlan().toString() for df in counted)
+
+
 def test_ranks_of_stored_documents(spark, scratch):
     rows = chatter(5, 80) * 40
     documents(spark, rows).write.parquet(os.path.join(scratch, "documents.parquet"))
