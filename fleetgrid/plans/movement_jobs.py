route_headways: parse and shuffle pings once to find the previous one

Symptom: route_headways shuffled about eight times the size of its input and parsed every message twice.
Evidence: over 950,000 messages it read 1,900,000 rows; both sides of the join in earlier_max computed the pings, and one-minute chunks left 739,422 summary rows for 936,534 pings.
Fix: earlier_max reads the summary of each chunk from the rows it has already shuffled, rows carry each column once, and vehicles and places are ordered hour by hour.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1676 -> 897 s, shuffle 2.99 -> 1.08 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.33 GB, longest task 59 -> 41 s, peak JVM execution memory of a task 319 -> 239 MB; at 6 GB of input CPU 7495 -> 3367 s, shuffle 17.78 -> 5.81 GB, spill 0.00 -> 0.00 GB, read 3.95 -> 1.97 GB, longest task 95 -> 81 s, peak JVM execution memory of a task 403 -> 340 MB; with hot keys, at 1 GB of input CPU 1368 -> 874 s, shuffle 2.99 -> 1.08 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.33 GB, longest task 47 -> 47 s, peak JVM execution memory of a task 319 -> 239 MB.

@@ -2,7 +2,7 @@
 
 Each ping is compared with the one before it from the same vehicle, by
 observation time and then message id. ``ordered.earlier_max`` finds that ping
-minute by minute, so a vehicle that sends a large share of all messages is
+hour by hour, so a vehicle that sends a large share of all messages is
 never ordered in one task.
 """
 
@@ -27,10 +27,15 @@ def _seconds(later: Column, earlier: Column) -> Column:
 
 
 def with_previous(rows: DataFrame, group: list[str], fields: list[str]) -> DataFrame:
-    """Add ``previous``: observed_at, msg_id and ``fields`` of the row before in its group; NULL for the first."""
+    """The ``group``, observed_at, msg_id and ``fields`` of each row, and as ``previous`` those of the row before in its group.
+
+    ``previous`` is NULL for the first row of a group.
+    """
     value = "__fg_row"
-    keyed = rows.withColumn(value, F.struct(*ORDER, *fields))
-    return earlier_max(keyed, group, F.date_trunc("minute", "observed_at"), list(ORDER), value, "previous").drop(value)
+    packed = rows.select(*group, F.struct(*ORDER, *fields).alias(value))
+    order = [f"{value}.{c}" for c in ORDER]
+    found = earlier_max(packed, group, F.date_trunc("hour", order[0]), order, value, "previous")
+    return found.select(*group, f"{value}.*", "previous")
 
 
 def vehicle_steps(spark: SparkSession, data_dir: str, cell_len: int, *fields: str) -> DataFrame:
