@@ -65,3 +65,9 @@ def test_odd_table_parses(spark, data_root):
     got = feed_jobs.pings_from_messages(spark, odd).toPandas()
     want = duck(odd, feed_jobs.PINGS_FROM_MESSAGES_SQL, ["feed_messages"])
     assert sorted(got["msg_id"]) == sorted(want["msg_id"])
+
+
+def test_fields_nobody_reads_are_not_computed(spark):
+    df = spark.range(3).selectExpr("id AS msg_id", "concat('{\"id\": ', id, '}') AS value")
+    plan = messages.pings(df).select("lat", "lon", "observed_at")._jdf.queryExecution().executedPlan().toString()
+    assert "from_json" in plan and "variant_get" not in plan and "to_json" not in plan
